@@ -70,9 +70,9 @@ def in_universe(rows: DataFrame, universe: DataFrame) -> DataFrame:
     return rows.join(universe.select("ticker"), "ticker", "left_semi")
 
 
-def with_listing(rows: DataFrame, universe: DataFrame) -> DataFrame:
-    """As :func:`in_universe`, and add each ticker's ``country`` and ``ordinal``."""
-    return rows.join(universe, "ticker")
+def with_listing(rows: DataFrame, universe: DataFrame, keep_unlisted: bool = False) -> DataFrame:
+    """Add each configured ticker's ``country`` and ``ordinal``; other tickers are dropped or get nulls."""
+    return rows.join(universe, "ticker", "left" if keep_unlisted else "inner")
 
 
 def ingest_status(deliveries: DataFrame, universe: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def ticker_history(bars: DataFrame, ticker: str) -> DataFrame:
     return with_formulas(own, {"position": f"{bar_number()} + 1"})
 
 
-def union_panels(panels: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack panels by column name, with each one's name in ``panel``. Columns it lacks are null."""
-    named = [panel.select(F.lit(name).alias("panel"), "*") for name, panel in panels.items()]
+def union_panels(panels: Mapping[str, DataFrame], label: str = "panel") -> DataFrame:
+    """Stack panels by column name, with each one's name in the ``label`` column. Columns it lacks are null."""
+    named = [panel.select(F.lit(name).alias(label), "*") for name, panel in panels.items()]
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.functions.formulas import quoted
 from quotemill.sources.folders import Folder
 
 MARKER = "_COMMITTED"
@@ -31,14 +32,18 @@ class NotStoredError(LookupError):
 
 @dataclass(frozen=True)
 class Draft:
-    """A written version that readers do not see yet."""
+    """A written version of a table that readers do not see yet."""
 
     folder: Folder
-    description: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """The rows that were written."""
+        return _scan(self.folder, self.schema)
 
     def commit(self) -> None:
         """Make the version current."""
-        self.folder.publish_text(MARKER, self.description)
+        self.folder.publish_text(MARKER, self.schema.json())
 
 
 @dataclass(frozen=True)
@@ -89,7 +94,7 @@ class StoredTable:
     """A Parquet table that can be replaced whole or upserted by ``key``.
 
     An upsert writes only the changed rows and reading merges them in. After ``max_patches`` upserts the
-    next one rewrites the table, which keeps reads cheap.
+    next one first folds them into a full version, which keeps reads cheap.
     """
 
     folder: Folder
@@ -110,37 +115,36 @@ class StoredTable:
         """The rows as of now. Later writes do not change what the DataFrame returns."""
         full, *patches = self.versions.require_current()
         schema = StructType.fromJson(json.loads(full.read_text(MARKER)))
-        rows, *changes = [self._scan(version, schema) for version in (full, *patches)]
+        rows, *changes = [_scan(version, schema) for version in (full, *patches)]
         return overlay(rows, self._newest(changes), self.key) if changes else rows
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write a replacement without making it current, so that several tables can switch together."""
-        return self._write(rows, FULL, self.partition_by)
-
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the table."""
-        self.draft(rows).commit()
+        self.draft_replacement(rows).commit()
 
     def upsert(self, changes: DataFrame) -> None:
         """Replace the rows that share a key with ``changes`` and add the others. Keys must not repeat."""
+        self.draft_upsert(changes).commit()
+
+    def draft_replacement(self, rows: DataFrame) -> Draft:
+        """Write a :meth:`replace` but leave it to the caller to commit, once related writes are safe."""
+        return self._write(rows, FULL)
+
+    def draft_upsert(self, changes: DataFrame) -> Draft:
+        """Write an :meth:`upsert` but leave it to the caller to commit."""
         if not self.key:
             raise ValueError(f"{self.folder.path} has no key to upsert by.")
         current = self.versions.current()
         if not current:
-            self.replace(changes)
-        elif len(current) > self.max_patches:
-            self.replace(overlay(self.read(), changes, self.key))
-        else:
-            self._write(changes, PATCH, partition_by=()).commit()
+            return self.draft_replacement(changes)
+        if len(current) > self.max_patches:
+            self.replace(self.read())
+        return self._write(changes, PATCH)
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str]) -> Draft:
+    def _write(self, rows: DataFrame, kind: str) -> Draft:
         target = self.versions.next(kind)
-        rows.write.parquet(target.path, partitionBy=list(partition_by), compression=self.compression)
-        return Draft(target, rows.schema.json())
-
-    def _scan(self, version: Folder, schema: StructType) -> DataFrame:
-        rows = self.folder.spark.read.schema(schema).parquet(version.path)
-        return rows if rows.columns == schema.names else rows.select(schema.names)
+        rows.write.parquet(target.path, partitionBy=list(self.partition_by), compression=self.compression)
+        return Draft(target, rows.schema)
 
     def _newest(self, patches: Sequence[DataFrame]) -> DataFrame:
         if len(patches) == 1:
@@ -152,5 +156,11 @@ class StoredTable:
 
 
 def overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``changes``, plus those ``rows`` whose key they do not hold."""
-    return changes.unionByName(rows.join(changes.select(*key), list(key), "left_anti"))
+    """``changes``, plus those ``rows`` whose key they do not hold, in the column order of ``rows``."""
+    untouched = rows.join(changes.select(*key), list(key), "left_anti")
+    return untouched.selectExpr(*map(quoted, rows.columns)).unionByName(changes)
+
+
+def _scan(version: Folder, schema: StructType) -> DataFrame:
+    rows = version.spark.read.schema(schema).parquet(version.path)
+    return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
