@@ -45,12 +45,19 @@ class Folder:
         if not self._file_system.rename(draft, self._hadoop_path(name)):
             raise OSError(f"Could not create {self.path}/{name}")
 
+    def new_child(self, name: str) -> "Folder":
+        """Create a subfolder that must not exist yet."""
+        if self._file_system.exists(self._hadoop_path(name)):
+            raise FileExistsError(f"{self.path}/{name}")
+        self._file_system.mkdirs(self._hadoop_path(name))
+        return self / name
+
     def new_temporary_child(self, prefix: str) -> "Folder":
         """Create a uniquely named subfolder that is removed when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(self._hadoop_path(name))
+        child = self.new_child(name)
         self._file_system.deleteOnExit(self._hadoop_path(name))
-        return self / name
+        return child
 
     @cached_property
     def _path_class(self):

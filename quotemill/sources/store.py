@@ -65,11 +65,11 @@ class Versions:
             raise NotStoredError(f"Nothing is stored in {self.folder.path}.")
         return current
 
-    def next(self, kind: str = FULL) -> Folder:
-        """The folder for the next write. Numbers of unfinished writes are not used again."""
+    def start(self, kind: str = FULL) -> Folder:
+        """Create the folder for the next write. Numbers of unfinished writes are not used again."""
         started = self._started()
         number = int(started[-1].split("-")[0]) + 1 if started else 1
-        return self.folder / f"{number:08d}-{kind}"
+        return self.folder.new_child(f"{number:08d}-{kind}")
 
     def last_write_finished(self) -> bool:
         """False if nothing was ever written, or if the newest write was stopped."""
@@ -142,8 +142,8 @@ class StoredTable:
         return self._write(changes, PATCH)
 
     def _write(self, rows: DataFrame, kind: str) -> Draft:
-        target = self.versions.next(kind)
-        rows.write.parquet(target.path, partitionBy=list(self.partition_by), compression=self.compression)
+        target = self.versions.start(kind)
+        rows.write.parquet(target.path, "append", list(self.partition_by), self.compression)
         return Draft(target, rows.schema)
 
     def _newest(self, patches: Sequence[DataFrame]) -> DataFrame:
