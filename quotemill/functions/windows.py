@@ -13,9 +13,9 @@ def bar_number() -> str:
     return f"(row_number() OVER ({HISTORY}) - 1)"
 
 
-def lag(value: str, bars: int = 1, series: str = HISTORY) -> str:
-    """The value that many bars earlier."""
-    return f"lag({value}, {bars}) OVER ({series})"
+def lag(value: str, bars: int = 1, series: str = HISTORY, default: str = "NULL") -> str:
+    """The value that many bars earlier; ``default`` if there is no such bar."""
+    return f"lag({value}, {bars}, {default}) OVER ({series})"
 
 
 def lead(value: str, bars: int = 1) -> str:
@@ -34,6 +34,11 @@ def rolling(function: str, value: str, bars: int) -> str:
     return f"if({complete}, {trailing(f'{function}({value})', bars)}, NULL)"
 
 
+def rolling_mean(value: str, bars: int) -> str:
+    """The mean of the last ``bars`` values; null unless all of them are there."""
+    return f"({rolling('sum', value, bars)} / {bars})"
+
+
 def running(aggregate: str, until: int = 0) -> str:
     """An aggregate from the first bar up to the one ``until`` bars ahead (behind, if negative)."""
     return f"{aggregate} OVER ({HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND {_bound(until)})"

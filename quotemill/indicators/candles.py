@@ -1,10 +1,11 @@
 """Sixty-one candlestick patterns, after Nison, *Japanese Candlestick Charting Techniques* (1991).
 
-Each bar is measured once, into a struct with the fields of :data:`CANDLE`. A rule is a condition on ``b0``,
-the current bar, and ``b1``, ``b2`` and so on before it. A pattern's column holds 100 for a bullish match,
-−100 for a bearish one and otherwise 0, also while a price is missing from the bars it depends on.
+A rule is a SQL condition on the :data:`MEASURES` and :data:`FLAGS` of a few bars: ``b0.close`` is this bar's
+close, ``b2.long`` says that the bar two back is long. A pattern's column holds 100 for a bullish match, −100
+for a bearish one and otherwise 0, also while a price is missing from the bars that it depends on.
 """
 
+import re
 from collections.abc import Iterable, Mapping
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,13 +18,16 @@ _BODY, _UPPER, _LOWER = "abs(close - open)", "(high - greatest(open, close))", "
 
 # What counts as long, short or near is relative to the bars before the one that is judged.
 _YARDSTICKS = {
-    "_usual_body": trailing(f"avg({_BODY})", 10, ending=1),
-    "_usual_shadows": trailing(f"avg({_UPPER} + {_LOWER})", 10, ending=1),
-    "_usual_range": trailing("avg(high - low)", 10, ending=1),
-    "_latest_range": trailing("avg(high - low)", 5, ending=1),
+    name: f"{trailing(f'sum({measure})', bars, ending=1)} / {bars}"
+    for name, measure, bars in (
+        ("_usual_body", _BODY, 10),
+        ("_usual_shadows", f"{_UPPER} + {_LOWER}", 10),
+        ("_usual_range", "high - low", 10),
+        ("_latest_range", "high - low", 5),
+    )
 }
 
-CANDLE = {
+MEASURES = {
     "open": "open",
     "high": "high",
     "low": "low",
@@ -33,19 +37,21 @@ CANDLE = {
     "body": _BODY,
     "upper": _UPPER,
     "lower": _LOWER,
-    "white": "close >= open",
-    "black": "close < open",
     "sign": "if(close >= open, 1, -1)",
-    "long": f"{_BODY} > _usual_body",
-    "short": f"{_BODY} < _usual_body",
-    "doji": f"{_BODY} <= 0.1D * _usual_range",
     "tiny": "0.1D * _usual_range",
     "modest": "0.5D * _usual_shadows",
     "equal": "0.05D * _latest_range",
     "near": "0.2D * _latest_range",
     "far": "0.6D * _latest_range",
 }
-DEEPEST_BAR = 6
+FLAGS = {
+    "white": "close >= open",
+    "black": "close < open",
+    "long": f"{_BODY} > _usual_body",
+    "short": f"{_BODY} < _usual_body",
+    "doji": f"{_BODY} <= {MEASURES['tiny']}",
+}
+_BAR_FIELD = re.compile(r"\bb(?P<back>\d)\.(?P<field>\w+)")
 
 BULLISH, BEARISH = "100", "-100"
 
@@ -63,18 +69,17 @@ Patterns = Mapping[str, Pattern]
 
 def candle_patterns(patterns: Patterns | None = None) -> Indicator:
     """An indicator with one integer column per pattern; by default, :func:`all_patterns`."""
-    candle = "struct(" + ", ".join(f"{formula} AS {field}" for field, formula in CANDLE.items()) + ")"
-    last_gap = running("max(if(open + high + low IS NULL, _bar, -1))")
-    bars = {
-        "b0": candle,
-        **{f"b{back}": lag(candle, back) for back in range(1, DEEPEST_BAR + 1)},
-        "_complete_bars": f"_bar - {last_gap}",
-    }
-    outputs = {
-        name: f"if(_complete_bars > {pattern.lookback} AND {_all(pattern.conditions)}, {pattern.signal}, 0)"
-        for name, pattern in (all_patterns() if patterns is None else patterns).items()
-    }
-    return Indicator(helpers=[{**BAR_NUMBER, **_YARDSTICKS}, bars], outputs=outputs)
+    looked_up = {"_complete_bars": f"_bar - {running('max(if(open + high + low IS NULL, _bar, -1))')}"}
+
+    def column(mention: re.Match) -> str:
+        name = f"_candle_{mention['field']}_{mention['back']}"
+        looked_up[name] = _field(mention["field"], int(mention["back"]))
+        return name
+
+    outputs = {}
+    for name, (lookback, signal, conditions) in (all_patterns() if patterns is None else patterns).items():
+        outputs[name] = _BAR_FIELD.sub(column, f"if({_all(conditions)} AND _complete_bars > {lookback}, {signal}, 0)")
+    return Indicator(helpers=[{**BAR_NUMBER, **_YARDSTICKS}, looked_up], outputs=outputs)
 
 
 def all_patterns(penetration: float = 0.0) -> Patterns:
@@ -468,6 +473,13 @@ def hikkakes() -> Patterns:
     return {"cdlhikkake": _rule(5, signal(modified=False)), "cdlhikkakemod": _rule(10, signal(modified=True))}
 
 
+def _field(field: str, back: int) -> str:
+    """A bar's measure or flag, never null: the lookback hides gaps anyway, and rules then need no null checks."""
+    formula, blank = (FLAGS[field], "false") if field in FLAGS else (MEASURES[field], "0")
+    value = f"coalesce({formula}, {blank})"
+    return lag(value, back, default=blank) if back else value
+
+
 def _rule(lookback: int, signal: str, *conditions: str) -> Pattern:
     return Pattern(lookback, signal, conditions)
 

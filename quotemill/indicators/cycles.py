@@ -4,14 +4,14 @@ The period measured on one bar tunes the filters of the next, so the measurement
 series is 0 before the bar on which the measurement starts. Angles are degrees.
 """
 
-import math
+from collections.abc import Callable
 
 import numpy as np
 
 from quotemill.functions.numeric import only_if
 from quotemill.functions.windows import lag
 from quotemill.indicators.panel import Indicator
-from quotemill.indicators.recurrences import Derivation, earlier, recent
+from quotemill.indicators.recurrences import Derivation, earlier
 from quotemill.indicators.windowed import BAR_NUMBER
 
 # The bars on which each measurement starts, and those from which it has settled enough to be reported.
@@ -39,7 +39,7 @@ def cycle_period() -> Indicator:
     measured = ("_period", "_in_phase", "_quadrature")
     return Indicator(
         helpers=[_WEIGHTED_CLOSE],
-        steps=[Derivation(measured, _measure_period, ("_weighted", "_bar"), (PERIOD_START,))],
+        steps=[Derivation(measured, _measure_period, ("_weighted",), (PERIOD_START,))],
         outputs={
             "ht_dcperiod": only_if(reported, "_period"),
             "ht_phasor_inphase": only_if(reported, "_in_phase"),
@@ -82,77 +82,85 @@ def trend_mode() -> Indicator:
 
 
 def _phase_step() -> Derivation:
-    return Derivation(("_phase", "_phase_period"), _measure_phase, ("_weighted", "_bar"))
+    return Derivation(("_phase", "_phase_period"), _measure_phase, ("_weighted",))
 
 
-def _quarter_turn(series: list[float]) -> float:
-    """The Hilbert transform at the end of the series, before it is tuned to the period."""
-    return OUTER_TAP * series[-1] + INNER_TAP * series[-3] - INNER_TAP * series[-5] - OUTER_TAP * series[-7]
+def _quarter_turn(series: np.ndarray, bar: int) -> np.ndarray:
+    """The Hilbert transform of the series on that bar, before it is tuned to the period."""
+    return (
+        OUTER_TAP * series[bar] + INNER_TAP * series[bar - 2] - INNER_TAP * series[bar - 4] - OUTER_TAP * series[bar - 6]
+    )
 
 
-def _measure_period(prices: np.ndarray, bar: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
+def _measure_period(prices: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
     """The homodyne discriminator: the period follows from how far the phasor turned since the last bar."""
-    seen, detrended, in_phase, quadrature = ([0.0] * 6 for _ in range(4))
-    i = q = real = imaginary = period = smoothed = 0.0
-    periods = []
-    for price in prices[bar >= start].tolist():
+    prices = _zero_before(prices, start)
+    detrended, in_phase, quadrature, smoothed = np.zeros((4, *prices.shape))
+    i = q = real = imaginary = period = np.zeros(prices.shape[1])
+    for bar in range(start, len(prices)):
         gain = 0.075 * period + 0.54
-        seen.append(price)
-        detrended.append(_quarter_turn(seen) * gain)
-        quadrature.append(_quarter_turn(detrended) * gain)
-        in_phase.append(detrended[-4])
+        detrended[bar] = _quarter_turn(prices, bar) * gain
+        quadrature[bar] = _quarter_turn(detrended, bar) * gain
+        in_phase[bar] = detrended[bar - 3]
 
         last_i, last_q = i, q
-        i = 0.2 * (in_phase[-1] - _quarter_turn(quadrature) * gain) + 0.8 * i
-        q = 0.2 * (quadrature[-1] + _quarter_turn(in_phase) * gain) + 0.8 * q
+        i = 0.2 * (in_phase[bar] - _quarter_turn(quadrature, bar) * gain) + 0.8 * i
+        q = 0.2 * (quadrature[bar] + _quarter_turn(in_phase, bar) * gain) + 0.8 * q
         real = 0.2 * (i * last_i + q * last_q) + 0.8 * real
         imaginary = 0.2 * (i * last_q - q * last_i) + 0.8 * imaginary
 
-        turn = math.degrees(math.atan(imaginary / real)) if real else 0.0
-        estimate = 360 / turn if turn else period
-        estimate = min(max(estimate, MIN_CHANGE * period), MAX_CHANGE * period)
-        period = 0.2 * min(max(estimate, MIN_PERIOD), MAX_PERIOD) + 0.8 * period
-        smoothed = 0.33 * period + 0.67 * smoothed
-        periods.append(smoothed)
-
-    measured = np.zeros((3, len(prices)))
-    measured[:, bar >= start] = periods, in_phase[6:], quadrature[6:]
-    return tuple(measured)
+        estimate = np.where(np.logical_and(real, imaginary), 360 / np.degrees(np.arctan(imaginary / real)), period)
+        estimate = np.minimum(np.maximum(estimate, MIN_CHANGE * period), MAX_CHANGE * period)
+        period = 0.2 * np.minimum(np.maximum(estimate, MIN_PERIOD), MAX_PERIOD) + 0.8 * period
+        smoothed[bar] = 0.33 * period + 0.67 * smoothed[bar - 1]
+    return smoothed, in_phase, quadrature
 
 
-def _measure_phase(prices: np.ndarray, bar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _measure_phase(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The phase of the Fourier component that spans the last full cycle, and that cycle's period."""
-    started = bar >= PHASE_START
-    period = _measure_period(prices, bar, PHASE_START)[0]
-    prices = np.where(started, prices, 0.0)
+    period = _measure_period(prices, PHASE_START)[0]
+    prices = _zero_before(prices, PHASE_START)
 
-    lengths, offsets = np.ogrid[: MAX_PERIOD + 1, :MAX_PERIOD]
-    angles = np.radians(360 * offsets / np.maximum(lengths, 1))
-    frames, length = recent(prices, MAX_PERIOD, 0.0), _whole_bars(period)
-    sums = [np.einsum("ij,ij->i", frames, (wave(angles) * (offsets < lengths))[length]) for wave in (np.sin, np.cos)]
-    sine, cosine = (np.where(np.abs(total) <= NOISE * np.abs(prices), 0.0, total) for total in sums)
+    def fourier_sum(wave: np.ufunc) -> np.ndarray:
+        total = _cycle_sum(prices, period, lambda back, length: wave(np.radians(360 * back / length)))
+        return np.where(np.abs(total) <= NOISE * np.abs(prices), 0.0, total)
 
+    sine, cosine = fourier_sum(np.sin), fourier_sum(np.cos)
     correction = 90 + 360 / period + np.where(cosine < 0, 180, 0)
-    phase = np.where(started, _wrapped(np.degrees(np.arctan(sine / cosine)) + correction), 0.0)
-    for flat in np.flatnonzero(started & (cosine == 0)):
-        phase[flat] = _wrapped(phase[flat - 1] + 90 * np.sign(sine[flat]) + correction[flat])
+    phase = _zero_before(_wrapped(np.degrees(np.arctan(sine / cosine)) + correction), PHASE_START)
+    undefined = _zero_before(cosine == 0, PHASE_START)
+    for bar in np.flatnonzero(undefined.any(axis=1)):
+        continued = _wrapped(phase[bar - 1] + 90 * np.sign(sine[bar]) + correction[bar])
+        np.copyto(phase[bar], continued, where=undefined[bar])
     return phase, period
 
 
 def _trend_context(close: np.ndarray, phase: np.ndarray, period: np.ndarray) -> tuple[np.ndarray, ...]:
     """The trend line, the number of bars since the sine lines crossed, and the phase's last step."""
-    length = _whole_bars(period)
-    in_cycle = np.arange(MAX_PERIOD) < length[:, None]
-    mean = np.einsum("ij,ij->i", recent(close, MAX_PERIOD, 0.0), in_cycle) / np.maximum(length, 1)
+    mean = _cycle_sum(close, period, lambda back, length: 1.0) / np.maximum(_whole_bars(period), 1)
     line = (4 * mean + 3 * earlier(mean, 1, 0.0) + 2 * earlier(mean, 2, 0.0) + earlier(mean, 3, 0.0)) / 10
 
     side = np.sign(np.sin(np.radians(phase)) - np.sin(np.radians(phase + 45)))
     crossed = (side != 0) & (side != earlier(side, 1, 0.0))
-    bar = np.arange(len(close))
+    bar = np.arange(len(close))[:, None]
     since_crossing = bar - np.maximum.accumulate(np.where(crossed, bar, 0)) + 1.0
     return line, since_crossing, phase - earlier(phase, 1, 0.0)
 
 
+def _cycle_sum(values: np.ndarray, period: np.ndarray, weight: Callable) -> np.ndarray:
+    """The sum over each bar's last full cycle of the values times ``weight(bars back, cycle length)``."""
+    length, possible = _whole_bars(period), np.arange(MAX_PERIOD + 1)
+    total = np.zeros_like(values)
+    for back in range(min(length.max(), len(values))):
+        weights = np.where(back < possible, weight(back, possible), 0.0)
+        total[back:] += weights[length[back:]] * values[: len(values) - back]
+    return total
+
+
+def _zero_before(values: np.ndarray, start: int) -> np.ndarray:
+    return np.concatenate([np.zeros_like(values[:start]), values[start:]])
+
+
 def _whole_bars(period: np.ndarray) -> np.ndarray:
     return np.floor(np.nan_to_num(period) + 0.5).astype(int)
 

@@ -1,5 +1,6 @@
 """Evaluating any number of indicators together, on one shuffle by ticker."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -8,7 +9,8 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 
 from quotemill.functions.formulas import Formulas, quoted, with_formulas
-from quotemill.indicators.recurrences import Smoothing, Step, with_recurrences
+from quotemill.indicators.lockstep import with_recurrences
+from quotemill.indicators.recurrences import Smoothing, Step
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ def with_indicators(bars: DataFrame, indicators: Sequence[Indicator], resume_if:
     """Add the indicators' columns to ``bars``, which has one row per ticker and date and no null close.
 
     Layers of equal depth share one window operator, shared helpers and steps are computed once, and all
-    recurrences run in one grouped pass at the end, where it reuses the windows' partitioning.
+    recurrences run in one Arrow pass at the end, where it reuses the windows' partitioning.
 
     ``resume_if`` names a boolean column. A ticker whose first row has it set continues from the values of
     that row's :func:`state_columns` instead of warming up; ``bars`` must hold these, and gets them updated.
@@ -61,7 +63,8 @@ def with_indicators(bars: DataFrame, indicators: Sequence[Indicator], resume_if:
     last = {name: formula for each in indicators if each.steps for name, formula in each.outputs.items()}
     steps = _distinct_steps(indicators)
     if steps:
-        needed = {*bars.columns, *outputs, *(name for step in steps for name in step.inputs)}
+        mentioned = re.findall(r"\w+", " ".join(last.values()))
+        needed = {*bars.columns, *outputs, *mentioned, *(name for step in steps for name in step.inputs)}
         rows = with_recurrences(rows.drop(*(set(rows.columns) - needed)), steps, resume_if)
     return rows.selectExpr(
         *(f"{last[name]} AS {name}" if name in last else quoted(name) for name in (*bars.columns, *outputs))

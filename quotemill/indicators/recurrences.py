@@ -1,18 +1,14 @@
-"""The one grouped Arrow pass for values that depend on their own previous value.
+"""Steps for values that depend on their own previous value.
 
 An exponential average looks back over a ticker's whole history, so no window frame can give it exactly.
-Spark prepares the inputs and finishes the outputs; only the recurrence itself runs here.
+Spark prepares the inputs and finishes the outputs; only the recurrence itself is a step. Steps work on
+matrices with a row per bar and a column per ticker, in which NaN marks a missing value.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -27,10 +23,10 @@ class Exponential:
         """The usual average over ``bars``, whose rate is 2 / (bars + 1)."""
         return cls(seed_bars or bars, 2 / (bars + 1))
 
-    def seed(self, total: float) -> float:
+    def seed(self, total: np.ndarray) -> np.ndarray:
         return total / self.seed_bars
 
-    def advance(self, previous: float, value: float) -> float:
+    def advance(self, previous: np.ndarray, value: np.ndarray) -> np.ndarray:
         return previous + self.rate * (value - previous)
 
 
@@ -40,10 +36,10 @@ class WilderMean:
 
     seed_bars: int
 
-    def seed(self, total: float) -> float:
+    def seed(self, total: np.ndarray) -> np.ndarray:
         return total / self.seed_bars
 
-    def advance(self, previous: float, value: float) -> float:
+    def advance(self, previous: np.ndarray, value: np.ndarray) -> np.ndarray:
         return ((self.seed_bars - 1) * previous + value) / self.seed_bars
 
 
@@ -57,10 +53,10 @@ class WilderSum:
     def seed_bars(self) -> int:
         return self.bars - 1
 
-    def seed(self, total: float) -> float:
+    def seed(self, total: np.ndarray) -> np.ndarray:
         return total
 
-    def advance(self, previous: float, value: float) -> float:
+    def advance(self, previous: np.ndarray, value: np.ndarray) -> np.ndarray:
         return previous * (self.bars - 1) / self.bars + value
 
 
@@ -84,72 +80,46 @@ class Smoothing:
     def outputs(self) -> tuple[str, ...]:
         return (self.output,)
 
+    def evaluate(self, series: Mapping[str, np.ndarray], resumed: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """The average is NaN until it is seeded from the first values present, and for good after a gap.
+
+        A ``resumed`` ticker is instead seeded with what its output column holds on its first bar.
+        """
+        values = series[self.source]
+        lanes = np.arange(values.shape[1])
+        seed_rows = np.argmax(~np.isnan(values), axis=0) + self.skip + np.arange(self.average.seed_bars)[:, None]
+        seed = self.average.seed(sum(values[np.minimum(seed_rows, len(values) - 1), lanes]))
+        seeded_on = seed_rows[-1]
+        if resumed is not None:
+            seed, seeded_on = np.where(resumed, series[self.output][0], seed), np.where(resumed, 0, seeded_on)
+
+        seeding_bars = set(seeded_on.tolist())
+        result = np.full_like(values, np.nan)
+        for bar, value in enumerate(values):
+            result[bar] = self.average.advance(result[max(bar - 1, 0)], value)
+            if bar in seeding_bars:
+                np.copyto(result[bar], seed, where=seeded_on == bar)
+        return (result,)
+
 
 @dataclass(frozen=True)
 class Derivation:
-    """A step that calls ``function`` with a history's ``inputs`` and then ``arguments``."""
+    """A step that calls ``function`` with the ``inputs`` series and then ``arguments``."""
 
     outputs: tuple[str, ...]
     function: Callable[..., np.ndarray | tuple[np.ndarray, ...]]
     inputs: tuple[str, ...]
     arguments: tuple[float, ...] = ()
 
+    def evaluate(self, series: Mapping[str, np.ndarray], resumed: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """The function's results. It has no state of its own to resume from."""
+        result = self.function(*(series[name] for name in self.inputs), *self.arguments)
+        return result if isinstance(result, tuple) else (result,)
 
-Step = Smoothing | Derivation
-
-
-def smooth(values: np.ndarray, average: Average, skip: int = 0) -> np.ndarray:
-    """The running average: NaN until it is seeded from the first values present, and for good after a gap."""
-    result = np.full(len(values), np.nan)
-    first = int(np.argmax(~np.isnan(values))) + skip
-    seeded = first + average.seed_bars - 1
-    if seeded < len(values):
-        total = float(np.cumsum(values[first : seeded + 1])[-1])
-        result[seeded:] = carry_forward(values[seeded:], average, average.seed(total))
-    return result
-
-
-def carry_forward(values: np.ndarray, average: Average, state: float) -> np.ndarray:
-    """The running average, given that it is ``state`` on the first bar."""
-    return np.fromiter(accumulate(values[1:].tolist(), average.advance, initial=state), float, len(values))
 
-
-def recent(values: np.ndarray, bars: int, before_start: float = np.nan) -> np.ndarray:
-    """A view with a row per bar, whose column k holds the value k bars back."""
-    padded = np.concatenate([np.full(bars - 1, before_start), values])
-    return sliding_window_view(padded, bars)[:, ::-1]
+Step = Smoothing | Derivation
 
 
 def earlier(values: np.ndarray, bars: int, before_start: float = np.nan) -> np.ndarray:
     """The value that many bars back."""
-    return np.concatenate([np.full(bars, before_start), values])[: len(values)]
-
-
-def with_recurrences(bars: DataFrame, steps: Sequence[Step], resume_if: str | None = None) -> DataFrame:
-    """Run the steps on each ticker's history and add or replace their outputs, with NaN as null."""
-    outputs = [name for step in steps for name in step.outputs]
-    used = [name for name in bars.columns if any(name in (*step.inputs, *step.outputs) for step in steps)]
-    kept = [field for field in bars.schema if field.name not in outputs]
-    schema = StructType([*kept, *(StructField(name, DoubleType()) for name in outputs)])
-    kept_names = [field.name for field in kept]
-
-    def run(history: pa.Table) -> pa.Table:
-        history = history.sort_by("date")
-        resume = resume_if is not None and history[resume_if][0].as_py()
-        columns = {name: history[name].to_numpy().astype(float, copy=False) for name in used}
-        for step in steps:
-            columns.update(zip(step.outputs, _evaluate(step, columns, resume), strict=True))
-        added = [pa.array(columns[name], pa.float64(), from_pandas=True) for name in outputs]
-        return pa.table([*history.select(kept_names).columns, *added], names=[*kept_names, *outputs])
-
-    return bars.groupBy("ticker").applyInArrow(run, schema)
-
-
-def _evaluate(step: Step, columns: dict[str, np.ndarray], resume: bool) -> Sequence[np.ndarray]:
-    if isinstance(step, Derivation):
-        with np.errstate(divide="ignore", invalid="ignore"):
-            result = step.function(*(columns[name] for name in step.inputs), *step.arguments)
-        return result if isinstance(result, tuple) else [result]
-    if resume:
-        return [carry_forward(columns[step.source], step.average, float(columns[step.output][0]))]
-    return [smooth(columns[step.source], step.average, step.skip)]
+    return np.concatenate([np.full((bars, values.shape[1]), before_start), values])[: len(values)]

@@ -9,15 +9,7 @@ import numpy as np
 from quotemill.functions.numeric import only_if, ratio_or_zero
 from quotemill.functions.windows import lag, running, unbroken
 from quotemill.indicators.panel import Indicator
-from quotemill.indicators.recurrences import (
-    Derivation,
-    Exponential,
-    Smoothing,
-    WilderMean,
-    WilderSum,
-    earlier,
-    recent,
-)
+from quotemill.indicators.recurrences import Derivation, Exponential, Smoothing, WilderMean, WilderSum, earlier
 from quotemill.indicators.windowed import PREVIOUS_CLOSE, TRUE_RANGE
 
 # In a trading halt the relative strength index moves by rounding noise only; a smaller range counts as none.
@@ -176,8 +168,8 @@ def _directional_index(up: np.ndarray, down: np.ndarray) -> np.ndarray:
 
 def _rsi_position(gain: np.ndarray, loss: np.ndarray, span: int, signal: int) -> tuple[np.ndarray, np.ndarray]:
     rsi = _percentage(gain, gain + loss)
-    frame = recent(rsi, span)
-    lowest = frame.min(axis=1)
-    spread = frame.max(axis=1) - lowest
+    frame = [earlier(rsi, back) for back in range(span)]
+    lowest = np.min(frame, axis=0)
+    spread = np.max(frame, axis=0) - lowest
     position = np.where(spread < FLAT_RSI_RANGE, 0.0, 100 * (rsi - lowest) / spread)
-    return position, recent(position, signal).mean(axis=1)
+    return position, sum(earlier(position, back) for back in range(signal)) / signal

@@ -4,7 +4,7 @@ A value is null during warm-up and while a price that it uses is missing from it
 """
 
 from quotemill.functions.numeric import only_if, ratio_or_zero
-from quotemill.functions.windows import bar_number, lag, rolling, running, trailing, unbroken
+from quotemill.functions.windows import bar_number, lag, rolling, rolling_mean, running, trailing, unbroken
 from quotemill.indicators.panel import Indicator
 
 TYPICAL_PRICE = "((high + low + close) / 3)"
@@ -49,8 +49,8 @@ def price_oscillators(fast: int = 12, slow: int = 26, signal: int = 9) -> Indica
     gap = "(_fast_mean - _slow_mean)"
     return Indicator(
         helpers=[
-            {"_fast_mean": rolling("avg", "close", fast), "_slow_mean": rolling("avg", "close", slow)},
-            {"_gap_mean": rolling("avg", gap, signal)},
+            {"_fast_mean": rolling_mean("close", fast), "_slow_mean": rolling_mean("close", slow)},
+            {"_gap_mean": rolling_mean(gap, signal)},
         ],
         outputs={
             "apo": gap,
@@ -90,7 +90,7 @@ def commodity_channel(bars: int = 14) -> Indicator:
         helpers=[
             {
                 "_typicals": trailing(f"collect_list({TYPICAL_PRICE})", bars),
-                "_typical_mean": rolling("avg", TYPICAL_PRICE, bars),
+                "_typical_mean": rolling_mean(TYPICAL_PRICE, bars),
             }
         ],
         outputs={"cci": only_if("_typical_mean IS NOT NULL", f"if({flat}, 0D, {index})")},
@@ -116,14 +116,19 @@ def stochastic(bars: int = 5, smoothing: int = 3, signal: int = 3) -> Indicator:
     """
     highest, lowest = f"_highest_{bars}", f"_lowest_{bars}"
     raw = ratio_or_zero(f"100 * (close - {lowest})", f"{highest} - {lowest}")
+    history = {f"_k_{back}": lag(raw, back) if back else raw for back in range(smoothing + signal - 1)}
+
+    def smoothed(back: int) -> str:
+        return _mean([f"_k_{back + further}" for further in range(smoothing)])
+
     fast_start = bars + smoothing - 2
     return Indicator(
-        helpers=[{**BAR_NUMBER, **_price_range(bars)}, {"_k": raw, "_k_mean": rolling("avg", raw, smoothing)}],
+        helpers=[{**BAR_NUMBER, **_price_range(bars)}, history],
         outputs={
-            "fastk": only_if(f"_bar >= {fast_start}", "_k"),
-            "fastd": "_k_mean",
-            "slowk": only_if(f"_bar >= {fast_start + signal - 1}", "_k_mean"),
-            "slowd": rolling("avg", "_k_mean", signal),
+            "fastk": only_if(f"_bar >= {fast_start}", "_k_0"),
+            "fastd": smoothed(0),
+            "slowk": only_if(f"_bar >= {fast_start + signal - 1}", smoothed(0)),
+            "slowd": _mean([smoothed(back) for back in range(signal)]),
         },
     )
 
@@ -160,5 +165,9 @@ def on_balance_volume() -> Indicator:
     )
 
 
+def _mean(newest_first: list[str]) -> str:
+    return f"(({' + '.join(reversed(newest_first))}) / {len(newest_first)})"
+
+
 def _price_range(bars: int) -> dict[str, str]:
     return {f"_highest_{bars}": rolling("max", "high", bars), f"_lowest_{bars}": rolling("min", "low", bars)}

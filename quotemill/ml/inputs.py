@@ -1,15 +1,11 @@
-"""From the feature table to labelled feature vectors."""
+"""From the feature table to labelled rows of plain numbers."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from quotemill.functions.formulas import quoted, with_formulas
 from quotemill.functions.numeric import finite_or_zero, log_volume
-from quotemill.ml.dummies import Levels
 from quotemill.ml.roles import numeric_features
 from quotemill.ml.split import with_split
 from quotemill.operators.bars import BAR_KEY
@@ -32,41 +28,3 @@ def model_input(features: DataFrame) -> DataFrame:
     """Ticker, date, close, ``split``, ``label`` and the zero-filled numeric features of every bar."""
     labelled = with_split(features).withColumnRenamed(LABEL, "label")
     return zero_filled_features(labelled, keep=[*BAR_KEY, "close", "split", "label"])
-
-
-@dataclass(frozen=True)
-class Encoder:
-    """Lays out a ``features`` vector: the numeric features in a fixed order, then one dummy per level.
-
-    Spark's tree learner holds four bytes per row and vector slot, so the width must have a bound. In a
-    category with more than ``max_dummies`` levels, levels share slots in rotation.
-    """
-
-    numeric: Sequence[str]
-    levels: Levels
-    max_dummies: int = 4096
-
-    @classmethod
-    def for_input(cls, inputs: DataFrame) -> "Encoder":
-        """The encoder for the numeric features and levels of a :func:`model_input`."""
-        return cls(numeric_features(inputs.columns), Levels.found_in(inputs))
-
-    def encode(self, inputs: DataFrame) -> DataFrame:
-        """Replace the numeric features with ``features``. An unknown level sets no dummy."""
-        widths = {name: min(size, self.max_dummies) for name, size in self.levels.sizes.items()}
-        places = [f"{name}_place" for name in widths]
-        dummies = [f"{name}_dummies" for name in widths]
-        placed = self.levels.with_places(inputs).withColumns(
-            {
-                place: nominal(F.coalesce(F.col(place) % width, F.lit(width)), place, width + 1)
-                for place, width in zip(places, widths.values(), strict=True)
-            }
-        )
-        one_hot = OneHotEncoder(inputCols=places, outputCols=dummies, dropLast=True).fit(placed)
-        assembler = VectorAssembler(inputCols=[*self.numeric, *dummies], outputCol="features")
-        return assembler.transform(one_hot.transform(placed)).drop(*self.numeric, *places, *dummies)
-
-
-def nominal(value: Column, name: str, levels: int) -> Column:
-    """Declare that a column holds 0 to ``levels`` − 1, which saves Spark ML a pass to find out."""
-    return value.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": levels}})

@@ -17,12 +17,9 @@ def with_market_context(rows: DataFrame, indices: DataFrame, macro: DataFrame) -
 
     Fails if either table repeats a date.
     """
-    with_macro = validated_left_join(rows, macro.drop("month"), ["date"])
-    return validated_left_join(with_macro, indices, ["date"])
+    return validated_left_join(rows, macro.drop("month").join(indices, "date", "full"), ["date"])
 
 
 def feature_table(prices: DataFrame, indices: DataFrame, macro: DataFrame) -> DataFrame:
     """The stock table with indicators, candle patterns, macro measures and index growth on every bar."""
-    return with_market_context(with_technical_features(prices), indices, macro).selectExpr(
-        "ticker", "* EXCEPT (ticker)"
-    )
+    return with_market_context(with_technical_features(prices), indices, macro)

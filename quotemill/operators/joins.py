@@ -57,7 +57,8 @@ def validated_left_join(
     row_count = require_unique(right, on, "right side")
     fixed_width = all(isinstance(f.dataType, (NumericType, DateType, BooleanType)) for f in right.schema)
     small = fixed_width and row_count * len(right.columns) <= MAX_BROADCAST_CELLS
-    return left.join(F.broadcast(right) if small else right, list(on), "left")
+    joined = left.join(F.broadcast(right) if small else right, list(on), "left")
+    return joined.selectExpr(*map(quoted, dict.fromkeys([*left.columns, *right.columns])))
 
 
 def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.dates import calendar_parts
 from quotemill.functions.formulas import Formulas, with_formulas
-from quotemill.functions.windows import HISTORY, lag, lead, rolling
+from quotemill.functions.windows import HISTORY, lag, lead, rolling, rolling_mean
 from quotemill.operators.bars import START, since
 
 GROWTH_PERIODS = (1, 3, 7, 30, 90, 365)
@@ -40,7 +40,7 @@ def growth_label(horizon: int = HORIZON, threshold: float = 1.0, keep_unknown: b
 
 def moving_averages(periods: Sequence[int] = (10, 20)) -> Formulas:
     """``sma{n}``: the mean of the last n closes."""
-    return {f"sma{bars}": rolling("avg", "close", bars) for bars in periods}
+    return {f"sma{bars}": rolling_mean("close", bars) for bars in periods}
 
 
 def moving_average_trend(fast: int = 10, slow: int = 20) -> Formulas:

@@ -1,16 +1,14 @@
 """Queries that give one family of technical indicators for every ticker and date."""
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.indicators import Indicator, cycles, smoothed, windowed, with_indicators
-from quotemill.indicators.recurrences import Exponential, smooth
 from quotemill.operators import per_ticker
 from quotemill.operators.bars import BAR_KEY, OHLCV
 from quotemill.queries.panels import all_bars
 
-# Spark cannot prune columns through a grouped pass, so queries that have one name the measures they need.
+# Spark cannot prune columns through a Python pass, so queries that have one name the measures they need.
 CLOSE = ("close",)
 RANGE = ("high", "low", "close")
 
@@ -106,8 +104,10 @@ def apply_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's own series function at work: it numbers each ticker's bars and adds a 30-bar average."""
 
     def numbered_average(history: pd.DataFrame) -> pd.DataFrame:
-        average = smooth(history["close"].to_numpy(), Exponential.over(30))
-        return history[list(BAR_KEY)].assign(bar_number=np.arange(len(history)), ema30=average)
+        close = history["close"]
+        seeded = close.where(history.index >= 30, close.rolling(30).mean())
+        average = seeded.ewm(span=30, adjust=False).mean()
+        return history[list(BAR_KEY)].assign(bar_number=history.index, ema30=average)
 
     schema = "ticker STRING, date DATE, bar_number INT, ema30 DOUBLE"
     return per_ticker.apply_per_ticker(all_bars(spark, data_dir, CLOSE), numbered_average, schema)

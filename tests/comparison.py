@@ -1,19 +1,19 @@
 """Comparing a query's result with the SQL statement of what it should be."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 
 from quotemill.queries.expected import expected_sql
 
-LANDED_TABLES = ("bars", "bar_lines", "universe", "index_bars", "macro_obs")
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement over the landed tables of a folder."""
     with duckdb.connect() as connection:
-        for table in LANDED_TABLES:
-            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
