@@ -62,15 +62,23 @@ def test_anything_not_finite_becomes_zero(spark):
     assert tuple(zero_filled_features(table, keep=[]).first()) == (0, 0, 0, 0)
 
 
-def test_vectors_slots_and_named_dummies_agree(planted):
-    encoded = Encoder.for_input(planted).encode(with_dummy_columns(with_dummy_slots(planted)))
-    for row in encoded.where(F.col("date") == day(40)).collect():
-        slots = [row.month_slot, row.weekday_slot, row.ticker_slot]
+def test_vectors_hold_their_ones_in_the_dummy_slots(planted):
+    encoded = Encoder.for_input(planted).encode(with_dummy_slots(planted))
+    for row in encoded.collect():
         dummies = row.features.toArray()[2:]
         assert len(dummies) == row.slot_count == 7 + 7 + 6
-        assert np.flatnonzero(dummies).tolist() == slots
-        assert list(row[-21:-1]) == dummies.tolist()
-        assert row["month_February"] == row[f"ticker_{row.ticker}"] == 1
+        assert np.flatnonzero(dummies).tolist() == [row.month_slot, row.weekday_slot, row.ticker_slot]
+
+
+def test_named_dummies_are_made_only_while_they_are_few_and_distinct(planted):
+    keys = planted.select("ticker", "date")
+    row = with_dummy_columns(keys.where("ticker != 'a'")).where(f"ticker = 'A.B' AND date = '{day(40)}'").first()
+    assert len(row) == 2 + 7 + 7 + 5
+    assert [name for name, value in row.asDict().items() if value == 1] == ["month_February", "weekday_5", "ticker_A.B"]
+    with pytest.raises(ValueError, match="ignore case"):
+        with_dummy_columns(keys)
+    with pytest.raises(ValueError, match="more than 19 levels"):
+        with_dummy_columns(keys, max_columns=19)
 
 
 def test_an_unknown_ticker_sets_no_dummy(planted):

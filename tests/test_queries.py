@@ -3,12 +3,11 @@
 import pytest
 
 from quotemill.plans.exploration import explore
-from quotemill.queries import candles, exploration, indicators, ingest, modelling, ranking, streams, updates
+from quotemill.queries import exploration
+from quotemill.queries.catalog import all_queries
 from quotemill.queries.expected import queries_with_sql
 from tests.comparison import assert_same_rows, expected_rows, run_sql
 
-MODULES = (ingest, indicators, candles, exploration, ranking, modelling, updates, streams)
-
 # The feature table and its reports, tested below, already take the other queries' logic through the odd rows.
 NOT_IN_FEATURE_TABLE = (
     "ingest_bar_files",
@@ -38,23 +37,14 @@ NOT_IN_FEATURE_TABLE = (
 )
 
 
-def query(name):
-    (function,) = [
-        getattr(module, name)
-        for module in MODULES
-        if getattr(getattr(module, name, None), "__module__", None) == module.__name__
-    ]
-    return function
-
-
 @pytest.mark.parametrize("name", queries_with_sql())
 def test_query_matches_its_sql(spark, small_dir, name):
-    assert_same_rows(query(name)(spark, small_dir).toArrow(), expected_rows(name, small_dir))
+    assert_same_rows(all_queries()[name](spark, small_dir).toArrow(), expected_rows(name, small_dir))
 
 
 @pytest.mark.parametrize("name", NOT_IN_FEATURE_TABLE)
 def test_query_matches_its_sql_on_odd_rows(spark, odd_dir, name):
-    assert_same_rows(query(name)(spark, odd_dir).toArrow(), expected_rows(name, odd_dir))
+    assert_same_rows(all_queries()[name](spark, odd_dir).toArrow(), expected_rows(name, odd_dir))
 
 
 def test_feature_table_matches_its_sql_on_odd_rows(odd_warehouse, odd_dir):
