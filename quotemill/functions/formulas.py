@@ -22,4 +22,6 @@ def with_formulas(df: DataFrame, formulas: Formulas) -> DataFrame:
     """Add or replace one column per formula, all in a single projection."""
     if not formulas:
         return df
+    if formulas.keys().isdisjoint(df.columns):
+        return df.selectExpr("*", *(f"{formula} AS {quoted(name)}" for name, formula in formulas.items()))
     return df.withColumns({name: F.expr(formula) for name, formula in formulas.items()})

@@ -51,6 +51,11 @@ def unbroken(value: str) -> str:
     return f"({value} IS NOT NULL AND coalesce({last_absent} < {first_present}, true))"
 
 
+def has_window(formula: str) -> bool:
+    """Whether a formula was built with one of the functions above."""
+    return " OVER (" in formula
+
+
 def _bound(offset: int) -> str:
     if offset == 0:
         return "CURRENT ROW"

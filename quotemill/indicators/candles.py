@@ -69,17 +69,22 @@ Patterns = Mapping[str, Pattern]
 
 def candle_patterns(patterns: Patterns | None = None) -> Indicator:
     """An indicator with one integer column per pattern; by default, :func:`all_patterns`."""
-    looked_up = {"_complete_bars": f"_bar - {running('max(if(open + high + low IS NULL, _bar, -1))')}"}
+    measured, looked_up = {}, {"_last_gap": running("max(if(open + high + low IS NULL, _bar, -1))")}
 
     def column(mention: re.Match) -> str:
-        name = f"_candle_{mention['field']}_{mention['back']}"
-        looked_up[name] = _field(mention["field"], int(mention["back"]))
+        """Columns are never null: the lookback hides gaps anyway, and rules then need no null checks."""
+        field, back = mention["field"], int(mention["back"])
+        formula, blank = (FLAGS[field], "false") if field in FLAGS else (MEASURES[field], "0")
+        current, name = f"_candle_{field}_0", f"_candle_{field}_{back}"
+        measured[current] = f"coalesce({formula}, {blank})"
+        if back:
+            looked_up[name] = lag(current, back, default=blank)
         return name
 
     outputs = {}
     for name, (lookback, signal, conditions) in (all_patterns() if patterns is None else patterns).items():
-        outputs[name] = _BAR_FIELD.sub(column, f"if({_all(conditions)} AND _complete_bars > {lookback}, {signal}, 0)")
-    return Indicator(helpers=[{**BAR_NUMBER, **_YARDSTICKS}, looked_up], outputs=outputs)
+        outputs[name] = _BAR_FIELD.sub(column, f"if({_all(conditions)} AND _bar - _last_gap > {lookback}, {signal}, 0)")
+    return Indicator(helpers=[{**BAR_NUMBER, **_YARDSTICKS}, measured, looked_up], outputs=outputs)
 
 
 def all_patterns(penetration: float = 0.0) -> Patterns:
@@ -473,13 +478,6 @@ def hikkakes() -> Patterns:
     return {"cdlhikkake": _rule(5, signal(modified=False)), "cdlhikkakemod": _rule(10, signal(modified=True))}
 
 
-def _field(field: str, back: int) -> str:
-    """A bar's measure or flag, never null: the lookback hides gaps anyway, and rules then need no null checks."""
-    formula, blank = (FLAGS[field], "false") if field in FLAGS else (MEASURES[field], "0")
-    value = f"coalesce({formula}, {blank})"
-    return lag(value, back, default=blank) if back else value
-
-
 def _rule(lookback: int, signal: str, *conditions: str) -> Pattern:
     return Pattern(lookback, signal, conditions)
 

@@ -33,6 +33,7 @@ def with_recurrences(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, lengths in _whole_histories(batches, max_cells):
             lane = np.repeat(np.arange(len(lengths)), lengths)
+            _require_one_bar_per_date(block, lane)
             firsts = np.cumsum(lengths) - lengths
             cell = (np.arange(len(lane)) - firsts[lane]) * len(lengths) + lane
 
@@ -50,6 +51,13 @@ def with_recurrences(
     return bars.repartition("ticker").sortWithinPartitions("ticker", "date").mapInArrow(run, schema)
 
 
+def _require_one_bar_per_date(block: pa.Table, lane: np.ndarray) -> None:
+    dates = block["date"].to_numpy()
+    repeated = np.flatnonzero((lane[1:] == lane[:-1]) & (dates[1:] == dates[:-1]))
+    if len(repeated):
+        raise ValueError(f"{block['ticker'][repeated[0]]} has more than one bar on {dates[repeated[0]]}.")
+
+
 def _whole_histories(batches: Iterable[pa.RecordBatch], max_cells: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Regroup rows sorted by ticker into blocks of whole histories, each with the lengths of its histories."""
     waiting: list[pa.RecordBatch] = []

@@ -9,6 +9,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 
 from quotemill.functions.formulas import Formulas, quoted, with_formulas
+from quotemill.functions.windows import has_window
 from quotemill.indicators.lockstep import with_recurrences
 from quotemill.indicators.recurrences import Smoothing, Step
 
@@ -17,7 +18,7 @@ from quotemill.indicators.recurrences import Smoothing, Step
 class Indicator:
     """A group of related columns, described by what they are computed from.
 
-    ``helpers`` are layers of window formulas, each of which may use the layers before it. ``steps`` are the
+    ``helpers`` are layers of formulas, each of which may use the layers before it. ``steps`` are the
     recurrences that no window frame can express; most indicators have none. ``outputs`` are formulas over
     both. Those of an indicator with steps must not hold a window, which would cost a second shuffle.
     """
@@ -74,7 +75,7 @@ def with_indicators(bars: DataFrame, indicators: Sequence[Indicator], resume_if:
 def _merged_layers(stacks: Sequence[Sequence[Formulas]]) -> list[Formulas]:
     defined: dict[str, str] = {}
     merged = []
-    for layers in zip_longest(*stacks, fillvalue={}):
+    for layers in zip_longest(*map(_windows_on_odd_levels, stacks), fillvalue={}):
         added = {}
         for name, formula in (item for layer in layers for item in layer.items()):
             if name not in defined:
@@ -85,6 +86,16 @@ def _merged_layers(stacks: Sequence[Sequence[Formulas]]) -> list[Formulas]:
     return merged
 
 
+def _windows_on_odd_levels(stack: Sequence[Formulas]) -> list[Formulas]:
+    """Pads a stack so that its first, second, ... layer of windows lines up with that of every other."""
+    padded: list[Formulas] = []
+    for layer in stack:
+        if len(padded) % 2 == 0 and any(map(has_window, layer.values())):
+            padded.append({})
+        padded.append(layer)
+    return padded
+
+
 def _distinct_steps(indicators: Iterable[Indicator]) -> list[Step]:
     steps = list(dict.fromkeys(step for indicator in indicators for step in indicator.steps))
     outputs = Counter(name for step in steps for name in step.outputs)

@@ -3,28 +3,28 @@
 A value is null during warm-up and while a price that it uses is missing from its frame.
 """
 
+from quotemill.functions.formulas import Formulas
 from quotemill.functions.numeric import only_if, ratio_or_zero
-from quotemill.functions.windows import bar_number, lag, rolling, rolling_mean, running, trailing, unbroken
+from quotemill.functions.windows import bar_number, lag, rolling, running, trailing, unbroken
 from quotemill.indicators.panel import Indicator
 
-TYPICAL_PRICE = "((high + low + close) / 3)"
 BAR_NUMBER = {"_bar": bar_number()}
 PREVIOUS_CLOSE = {"_close_1": lag("close")}
-TRUE_RANGE = only_if(
-    "high + low + _close_1 IS NOT NULL", "greatest(high - low, abs(high - _close_1), abs(low - _close_1))"
-)
+TRUE_RANGE = "greatest(high - low, abs(high - _close_1), abs(low - _close_1))"
+_TYPICAL_PRICE = {"_typical": "(high + low + close) / 3"}
 
 
 def bar_prices() -> Indicator:
     """Average, median, typical and close-weighted price, and the balance of power."""
     return Indicator(
+        helpers=[_TYPICAL_PRICE],
         outputs={
             "avgprice": "(open + high + low + close) / 4",
             "medprice": "(high + low) / 2",
-            "typprice": TYPICAL_PRICE,
+            "typprice": "_typical",
             "wclprice": "(high + low + 2 * close) / 4",
             "bop": only_if("open + high + low IS NOT NULL", "if(high > low, (close - open) / (high - low), 0D)"),
-        }
+        },
     )
 
 
@@ -46,18 +46,21 @@ def rate_of_change(bars: int = 10) -> Indicator:
 
 def price_oscillators(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
     """The gap between two simple averages: absolute, in percent, and as a line with signal and histogram."""
-    gap = "(_fast_mean - _slow_mean)"
+    slow_mean, gap_mean = f"_slow_sum / {slow}", f"_gap_sum / {signal}"
+    first_gap = max(fast, slow) - 1
+    has_signal = f"_bar >= {first_gap + signal - 1}"
     return Indicator(
         helpers=[
-            {"_fast_mean": rolling_mean("close", fast), "_slow_mean": rolling_mean("close", slow)},
-            {"_gap_mean": rolling_mean(gap, signal)},
+            {**BAR_NUMBER, "_fast_sum": trailing("sum(close)", fast), "_slow_sum": trailing("sum(close)", slow)},
+            {"_gap": only_if(f"_bar >= {first_gap}", f"_fast_sum / {fast} - {slow_mean}")},
+            {"_gap_sum": trailing("sum(_gap)", signal)},
         ],
         outputs={
-            "apo": gap,
-            "ppo": ratio_or_zero(f"100 * {gap}", "_slow_mean"),
-            "macd_ext": only_if("_gap_mean IS NOT NULL", gap),
-            "macdsignal_ext": "_gap_mean",
-            "macdhist_ext": f"{gap} - _gap_mean",
+            "apo": "_gap",
+            "ppo": only_if("_gap IS NOT NULL", ratio_or_zero("100 * _gap", slow_mean)),
+            "macd_ext": only_if(has_signal, "_gap"),
+            "macdsignal_ext": only_if(has_signal, gap_mean),
+            "macdhist_ext": only_if(has_signal, f"_gap - {gap_mean}"),
         },
     )
 
@@ -83,29 +86,37 @@ def aroon(bars: int = 14) -> Indicator:
 
 def commodity_channel(bars: int = 14) -> Indicator:
     """How far the typical price is from its mean, in units of 1.5 % of its mean absolute deviation."""
-    deviation = f"aggregate(_typicals, 0D, (total, price) -> total + abs(price - _typical_mean)) / {bars}"
-    index = ratio_or_zero(f"{TYPICAL_PRICE} - _typical_mean", f"0.015D * ({deviation})")
+    mean = f"_typical_sum / {bars}"
+    deviation = f"aggregate(_typicals, 0D, (total, price) -> total + abs(price - {mean})) / {bars}"
+    index = f"try_divide(_typical - {mean}, 0.015D * ({deviation}))"
     flat = "array_min(_typicals) = array_max(_typicals)"
     return Indicator(
         helpers=[
-            {
-                "_typicals": trailing(f"collect_list({TYPICAL_PRICE})", bars),
-                "_typical_mean": rolling_mean(TYPICAL_PRICE, bars),
-            }
+            _TYPICAL_PRICE,
+            {"_typicals": trailing("collect_list(_typical)", bars), "_typical_sum": trailing("sum(_typical)", bars)},
         ],
-        outputs={"cci": only_if("_typical_mean IS NOT NULL", f"if({flat}, 0D, {index})")},
+        outputs={"cci": only_if(f"size(_typicals) = {bars}", f"if({flat}, 0D, {index})")},
     )
 
 
 def money_flow(bars: int = 14) -> Indicator:
     """The percentage of traded value that changed hands on a rising typical price; 0 if next to none did."""
-
-    def flow(comparison: str) -> str:
-        return rolling("sum", f"{TYPICAL_PRICE} * volume * int({TYPICAL_PRICE} {comparison} _typical_1)", bars)
-
+    index = "if(_inflows + _outflows < 1, 0D, 100 * _inflows / (_inflows + _outflows))"
     return Indicator(
-        helpers=[{"_typical_1": lag(TYPICAL_PRICE)}, {"_inflow": flow(">"), "_outflow": flow("<")}],
-        outputs={"mfi": "if(_inflow + _outflow < 1, 0D, 100 * _inflow / (_inflow + _outflow))"},
+        helpers=[
+            _TYPICAL_PRICE,
+            {"_typical_1": lag("_typical")},
+            {
+                "_inflow": "_typical * volume * int(_typical > _typical_1)",
+                "_outflow": "_typical * volume * int(_typical < _typical_1)",
+            },
+            {
+                "_inflows": trailing("sum(_inflow)", bars),
+                "_outflows": trailing("sum(_outflow)", bars),
+                "_known_flows": trailing("count(_inflow)", bars),
+            },
+        ],
+        outputs={"mfi": only_if(f"_known_flows = {bars}", index)},
     )
 
 
@@ -115,15 +126,17 @@ def stochastic(bars: int = 5, smoothing: int = 3, signal: int = 3) -> Indicator:
     The fast pair starts together on the first bar that can have both, and so does the slow pair.
     """
     highest, lowest = f"_highest_{bars}", f"_lowest_{bars}"
-    raw = ratio_or_zero(f"100 * (close - {lowest})", f"{highest} - {lowest}")
-    history = {f"_k_{back}": lag(raw, back) if back else raw for back in range(smoothing + signal - 1)}
+    fast_start = bars + smoothing - 2
 
     def smoothed(back: int) -> str:
         return _mean([f"_k_{back + further}" for further in range(smoothing)])
 
-    fast_start = bars + smoothing - 2
     return Indicator(
-        helpers=[{**BAR_NUMBER, **_price_range(bars)}, history],
+        helpers=[
+            {**BAR_NUMBER, **_price_range(bars)},
+            {"_k_0": ratio_or_zero(f"100 * (close - {lowest})", f"{highest} - {lowest}")},
+            {f"_k_{back}": lag("_k_0", back) for back in range(1, smoothing + signal - 1)},
+        ],
         outputs={
             "fastk": only_if(f"_bar >= {fast_start}", "_k_0"),
             "fastd": smoothed(0),
@@ -144,13 +157,23 @@ def percent_range(bars: int = 14) -> Indicator:
 
 def ultimate_oscillator(short: int = 7, medium: int = 14, long: int = 28) -> Indicator:
     """Buying pressure as a share of the true range over three spans, weighted 4 : 2 : 1."""
-    sums, shares = {}, []
+    longest = max(short, medium, long)
+    sums, shares = {"_known_movements": trailing("count(_movement)", longest)}, []
     for weight, bars in ((4, short), (2, medium), (1, long)):
-        pressure, movement = f"_pressure_{bars}", f"_movement_{bars}"
-        sums[pressure] = trailing("sum(close - least(low, _close_1))", bars)
-        sums[movement] = rolling("sum", TRUE_RANGE, bars)
-        shares.append(f"{weight} * {ratio_or_zero(pressure, movement)}")
-    return Indicator(helpers=[PREVIOUS_CLOSE, sums], outputs={"ultosc": f"100 * ({' + '.join(shares)}) / 7"})
+        sums[f"_pressure_{bars}"] = trailing("sum(_pressure)", bars)
+        sums[f"_movement_{bars}"] = trailing("sum(_movement)", bars)
+        shares.append(f"{weight} * {ratio_or_zero(f'_pressure_{bars}', f'_movement_{bars}')}")
+    return Indicator(
+        helpers=[
+            PREVIOUS_CLOSE,
+            {
+                "_pressure": "close - least(low, _close_1)",
+                "_movement": only_if("high + low + _close_1 IS NOT NULL", TRUE_RANGE),
+            },
+            sums,
+        ],
+        outputs={"ultosc": only_if(f"_known_movements = {longest}", f"100 * ({' + '.join(shares)}) / 7")},
+    )
 
 
 def on_balance_volume() -> Indicator:
@@ -169,5 +192,5 @@ def _mean(newest_first: list[str]) -> str:
     return f"(({' + '.join(reversed(newest_first))}) / {len(newest_first)})"
 
 
-def _price_range(bars: int) -> dict[str, str]:
+def _price_range(bars: int) -> Formulas:
     return {f"_highest_{bars}": rolling("max", "high", bars), f"_lowest_{bars}": rolling("min", "low", bars)}

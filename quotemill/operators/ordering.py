@@ -3,8 +3,12 @@
 A window puts a whole group in one task. These operators instead cut the sorted rows into even slices, work
 within each slice, and add what the group's earlier slices hold. Range boundaries come from a random sample,
 so the sliced rows are written out once: a task that is retried then sees the same slices.
+
+A caller who has checked how large a group can be passes that as ``largest_group``. Up to
+:data:`MAX_WINDOW_ROWS`, a plain window is safe and saves the write.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +18,15 @@ from quotemill.sources.folders import materialize
 
 Order = Sequence[str | Column]
 
+MAX_WINDOW_ROWS = 1_000_000
+
 
-def with_row_number(rows: DataFrame, name: str, by: Sequence[str], order: Order) -> DataFrame:
+def with_row_number(
+    rows: DataFrame, name: str, by: Sequence[str], order: Order, largest_group: float = math.inf
+) -> DataFrame:
     """Number each group's rows from 1. The columns in ``by`` must not be null."""
+    if largest_group <= MAX_WINDOW_ROWS:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     in_order = _sliced(rows, by, order).sortWithinPartitions(*by, *order)
     placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()), "order")
     slices = placed.groupBy(*by, "_slice").agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
@@ -27,14 +37,21 @@ def with_row_number(rows: DataFrame, name: str, by: Sequence[str], order: Order)
     )
 
 
-def with_running_total(rows: DataFrame, name: str, value: str, by: Sequence[str], order: Order) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, name: str, value: str, by: Sequence[str], order: Order, largest_group: float = math.inf
+) -> DataFrame:
     """Add up ``value`` within each group, this row included. The columns in ``by`` must not be null."""
+
+    def total_within(*key: str) -> Column:
+        return F.sum(value).over(Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+
+    if largest_group <= MAX_WINDOW_ROWS:
+        return rows.withColumn(name, total_within(*by))
     placed = materialize(_sliced(rows, by, order), "order")
     slices = placed.groupBy(*by, "_slice").agg(F.sum(value).alias("_size"))
-    so_far = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         placed.join(_with_earlier_total(slices, by), [*by, "_slice"])
-        .withColumn(name, F.col("_earlier") + F.sum(value).over(so_far))
+        .withColumn(name, F.col("_earlier") + total_within(*by, "_slice"))
         .select(*rows.columns, name)
     )
 

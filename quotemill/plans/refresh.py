@@ -13,13 +13,11 @@ from quotemill.ml.inputs import model_input
 from quotemill.operators.bars import current_bars, in_universe, union_panels, with_listing
 from quotemill.operators.features import feature_table
 from quotemill.operators.indices import index_features
-from quotemill.operators.joins import require_unique
 from quotemill.operators.macro import macro_features
 from quotemill.operators.prices import price_features
 from quotemill.operators.ranking import bottom_picks, daily_rank, top_picks
 from quotemill.plans.parallel import run_side_by_side
 from quotemill.plans.warehouse import Warehouse
-from quotemill.sources.folders import materialize
 from quotemill.sources.landed import LandedData
 from quotemill.sources.store import Draft, NotStoredError, StoredTable
 
@@ -83,9 +81,8 @@ def source_status(warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_features(warehouse: Warehouse) -> None:
-    """Rebuild the feature table from the stored sources, after checking that their keys are unique."""
+    """Rebuild the feature table from the stored sources. A repeated key in any of them stops the job."""
     prices, indices, macro = (table.read() for table in _source_tables(warehouse).values())
-    require_unique(prices, warehouse.price_features.key, "stock table")
     warehouse.feature_table.replace(feature_table(prices, indices, macro))
 
 
@@ -98,8 +95,9 @@ def refresh_model(warehouse: Warehouse, settings: ForestSettings = ForestSetting
 
 def refresh_scores(warehouse: Warehouse, model: BuyModel) -> None:
     """Score every bar of the stored feature table, rank the tickers of each date, and store the result."""
-    scored = materialize(model.score(model_input(warehouse.feature_table.read())), "scores")
-    warehouse.scores.replace(daily_rank(with_listing(scored, warehouse.universe.read(), keep_unlisted=True)))
+    features = warehouse.feature_table.read()
+    scored = with_listing(model.score(model_input(features)), warehouse.universe.read(), keep_unlisted=True)
+    warehouse.scores.replace(daily_rank(scored, ticker_count=features.select("ticker").distinct().count()))
 
 
 def latest_picks(warehouse: Warehouse) -> DataFrame:

@@ -52,7 +52,7 @@ class Warehouse:
 
     @property
     def feature_table(self) -> StoredTable:
-        return self.table("feature_table", BAR_KEY, partition_by=["year"])
+        return self.table("feature_table", BAR_KEY)
 
     @property
     def model(self) -> Folder:

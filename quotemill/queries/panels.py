@@ -3,9 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators.bars import BAR_KEY, OHLCV, current_bars, in_universe, since
-from quotemill.operators.features import feature_table
-from quotemill.operators.indices import index_features
-from quotemill.operators.macro import macro_features
 from quotemill.plans.refresh import refresh_features, refresh_sources, stock_table
 from quotemill.plans.warehouse import Warehouse
 from quotemill.sources.landed import LandedData
@@ -26,12 +23,6 @@ def stock_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_table(LandedData(spark, data_dir))
 
 
-def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, not stored, for a query that reads it once."""
-    landed = LandedData(spark, data_dir)
-    return feature_table(stock_table(landed), index_features(landed.index_bars()), macro_features(landed.macro_obs()))
-
-
 def warehouse_with_features(spark: SparkSession, data_dir: str) -> Warehouse:
     """A temporary warehouse that holds the source tables and the feature table."""
     warehouse = Warehouse.temporary(spark)

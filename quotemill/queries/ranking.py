@@ -12,7 +12,8 @@ REPORT_COLUMNS = ("position", "date", "score_rank", "ticker", "close", "score")
 
 def daily_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank of every bar within its date."""
-    return ranking.daily_rank(_momentum_scores(spark, data_dir)).drop("ordinal")
+    ticker_count = LandedData(spark, data_dir).universe().count()
+    return ranking.daily_rank(_momentum_scores(spark, data_dir), ticker_count=ticker_count).drop("ordinal")
 
 
 def top_picks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,22 @@
-"""Spark session settings for the command line and for tests."""
+"""Spark sessions for the command line and for tests. The library itself works in any session."""
 
 from pyspark.sql import SparkSession
 
+# Building the feature table generates more classes than Spark keeps by default, and each one that it drops
+# has to be compiled and warmed up again.
+SETTINGS = {"spark.sql.codegen.cache.maxEntries": 2000}
+
 
 def cluster_session(app_name: str = "quotemill") -> SparkSession:
     """A session that takes its master, memory and parallelism from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def local_session(cores: int = 8, memory: str = "16g", app_name: str = "quotemill") -> SparkSession:
     """A single-machine session with one shuffle partition per core."""
     return (
         SparkSession.builder.appName(app_name)
+        .config(map=SETTINGS)
         .master(f"local[{cores}]")
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cores)

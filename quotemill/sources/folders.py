@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -84,6 +85,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, shared).new_temporary_child(f"quotemill-{purpose}")
 
 
+def write_parquet(rows: DataFrame, target: Folder, partition_by: Sequence[str] = (), compression: str = "zstd") -> None:
+    """Add the rows to a folder. Doubles hardly ever repeat, so building dictionaries for them only costs time."""
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+    rows.write.options(**plain).parquet(target.path, "append", list(partition_by), compression)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
@@ -91,6 +98,6 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     they need.
     """
     spark = df.sparkSession
-    target = scratch_folder(spark, purpose) / "rows"
-    df.write.parquet(target.path)
+    target = scratch_folder(spark, purpose)
+    write_parquet(df, target)
     return spark.read.schema(df.schema).parquet(target.path)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.formulas import quoted
-from quotemill.sources.folders import Folder
+from quotemill.sources.folders import Folder, write_parquet
 
 MARKER = "_COMMITTED"
 FULL, PATCH = "full", "patch"
@@ -143,7 +143,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str) -> Draft:
         target = self.versions.start(kind)
-        rows.write.parquet(target.path, "append", list(self.partition_by), self.compression)
+        write_parquet(rows, target, self.partition_by, self.compression)
         return Draft(target, rows.schema)
 
     def _newest(self, patches: Sequence[DataFrame]) -> DataFrame:
