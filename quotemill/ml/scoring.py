@@ -1,0 +1,82 @@
+"""Applying a stored Spark ML forest to feature vectors.
+
+Spark's own ``transform`` ships the forest as an object graph inside every task. For 150 deep trees each task
+then spends longer unpacking the model than scoring its rows. Here the stored nodes are broadcast once, as a
+few flat arrays, and give the same probabilities.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quotemill.sources.folders import Folder
+
+
+class Nodes(NamedTuple):
+    """All nodes of a forest. A row goes to ``children[node, 1]`` if its feature exceeds the threshold."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    children: np.ndarray
+    probability: np.ndarray
+
+
+def broadcast_nodes(saved_forest: Folder) -> Broadcast[Nodes]:
+    """The nodes of a saved forest: fewer than trees × 2^(depth + 1), however much data it was fitted on.
+
+    A leaf leads to itself, and a split on a 0/1 dummy becomes a threshold of 0.5.
+    """
+    stored = saved_forest.spark.read.parquet((saved_forest / "data").path).selectExpr(
+        "treeID AS tree",
+        "nodeData.*",
+        "nodeData.leftChild < 0 AS is_leaf",
+        "nodeData.split.numCategories > 0 AS on_dummy",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS goes_left",
+    )
+    table = stored.selectExpr(
+        "tree",
+        "id",
+        "if(is_leaf, 0, split.featureIndex) AS feature",
+        "if(is_leaf OR on_dummy, 0.5D, goes_left) AS threshold",
+        "CASE WHEN is_leaf THEN id WHEN on_dummy AND goes_left = 1 THEN rightChild ELSE leftChild END AS below",
+        "CASE WHEN is_leaf THEN id WHEN on_dummy AND goes_left = 1 THEN leftChild ELSE rightChild END AS above",
+        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D) AS probability",
+    ).toArrow()
+    ordered = table.sort_by([("tree", "ascending"), ("id", "ascending")])
+    _, place, feature, threshold, below, above, probability = (column.to_numpy() for column in ordered.columns)
+    root_of = np.arange(len(place), dtype=np.int32) - place
+    children = np.column_stack([root_of + below, root_of + above])
+    nodes = Nodes(np.flatnonzero(place == 0), feature, threshold, children, probability)
+    return saved_forest.spark.sparkContext.broadcast(nodes)
+
+
+def probabilities(forest: Broadcast[Nodes], depths: Sequence[int], sizes: Sequence[int]) -> Column:
+    """The probability of label 1 for ``features`` from the first n trees cut at depth d: each depth, then size."""
+
+    @F.arrow_udf("array<double>")
+    def vote(vectors: pa.Array) -> pa.Array:
+        nodes, rows = forest.value, len(vectors)
+        values = vectors.flatten().to_numpy()
+        row_starts = np.arange(rows) * (len(values) // rows)
+        totals, means = np.zeros((len(depths), rows)), {}
+        for size, root in enumerate(nodes.roots[: max(sizes)], start=1):
+            reached = np.full(rows, root)
+            for depth in range(max(depths) + 1):
+                if depth:
+                    above = values.take(row_starts + nodes.feature.take(reached)) > nodes.threshold.take(reached)
+                    reached = nodes.children.take(2 * reached + above)
+                if depth in depths:
+                    totals[depths.index(depth)] += nodes.probability.take(reached)
+            if size in sizes:
+                means[size] = totals.T / size
+        cells = np.stack([means[size] for size in sizes], axis=-1)
+        return pa.ListArray.from_arrays(np.arange(rows + 1) * len(depths) * len(sizes), cells.ravel())
+
+    return vote(vector_to_array("features"))

@@ -88,9 +88,7 @@ def refresh_features(warehouse: Warehouse) -> None:
 
 def refresh_model(warehouse: Warehouse, settings: ForestSettings = ForestSettings()) -> BuyModel:
     """Fit the forest on the train and validation periods of the stored feature table, and store it."""
-    model = BuyModel.fit(model_input(warehouse.feature_table.read()), settings)
-    model.save(warehouse.model)
-    return model
+    return BuyModel.train(model_input(warehouse.feature_table.read()), settings, folder=warehouse.model)
 
 
 def refresh_scores(warehouse: Warehouse, model: BuyModel) -> None:

@@ -10,8 +10,9 @@ from quotemill.ml import roles, split, tuning
 from quotemill.ml.dummies import with_dummy_columns, with_dummy_slots
 from quotemill.ml.encoder import Encoder
 from quotemill.ml.evaluation import precision_report, with_prediction
-from quotemill.ml.forest import BuyModel, ForestSettings
+from quotemill.ml.forest import BuyModel, ForestSettings, fit_forest
 from quotemill.ml.inputs import model_input, zero_filled_features
+from quotemill.ml.scoring import probabilities
 from quotemill.sources.store import NotStoredError
 from tests.samples import INF, NAN, day
 
@@ -33,7 +34,7 @@ def planted(spark):
 
 @pytest.fixture(scope="module")
 def model(planted):
-    return BuyModel.fit(planted, SETTINGS)
+    return BuyModel.train(planted, SETTINGS)
 
 
 def scores(model, inputs):
@@ -101,26 +102,33 @@ def test_the_forest_finds_a_planted_signal_in_held_out_rows(model, planted):
 
 def test_test_labels_do_not_reach_the_forest(model, planted):
     flipped = planted.withColumn("label", F.expr("if(split = 'test', 1 - label, label)"))
-    assert scores(BuyModel.fit(flipped, SETTINGS), planted) == scores(model, planted)
+    assert scores(BuyModel.train(flipped, SETTINGS), planted) == scores(model, planted)
 
 
-def test_a_loaded_model_scores_the_same_whatever_the_column_order(model, planted, warehouse):
+def test_a_loaded_model_scores_like_the_forest_before_it_was_stored(planted, warehouse):
     with pytest.raises(NotStoredError):
         BuyModel.load(warehouse.model)
-    model.save(warehouse.model)
-    assert scores(BuyModel.load(warehouse.model), planted.select(planted.columns[::-1])) == scores(model, planted)
+    BuyModel.train(planted, ForestSettings(trees=2, max_depth=1), folder=warehouse.model)
+    BuyModel.train(planted, SETTINGS, folder=warehouse.model)
+    loaded = BuyModel.load(warehouse.model)
+
+    encoded = loaded.encoder.encode(planted)
+    unstored = fit_forest(split.select_splits(encoded, *split.FITTED), SETTINGS).transform(encoded)
+    expected = [row.probability[1] for row in unstored.orderBy("ticker", "date").collect()]
+    assert scores(loaded, planted.select(planted.columns[::-1])) == pytest.approx(expected, abs=1e-12)
 
 
 def test_a_history_without_any_rise_scores_zero(planted):
     falling = planted.withColumn("label", F.lit(0))
-    scored = BuyModel.fit(falling, ForestSettings(trees=2, max_depth=2)).score(falling)
+    scored = BuyModel.train(falling, ForestSettings(trees=2, max_depth=2)).score(falling)
     assert {(row.predicted_positives, row.precision) for row in precision_report(with_prediction(scored)).collect()} == {
         (0, 0.0)
     }
 
 
 def test_grid_scores_equal_walking_the_first_trees_to_each_depth(spark, model, planted, tmp_path):
-    model.forest.save(str(tmp_path / "forest"))
+    fitted = model.encoder.encode(split.select_splits(planted, *split.FITTED))
+    fit_forest(fitted, SETTINGS).save(str(tmp_path / "forest"))
     stored = spark.read.parquet(str(tmp_path / "forest" / "data")).collect()
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in stored}
 
@@ -133,15 +141,10 @@ def test_grid_scores_equal_walking_the_first_trees_to_each_depth(spark, model, p
         return node.impurityStats[1] / sum(node.impurityStats)
 
     depths, sizes = (1, 3, 6), (1, 5, 12)
-    held_out = split.select_splits(planted, "test")
-    vectors = [row.features for row in model.encoder.encode(held_out).orderBy("ticker", "date").collect()]
-    expected = [
-        [np.mean([walk(tree, features, depth) for tree in range(size)]) for depth in depths for size in sizes]
-        for features in vectors
-    ]
-    found = tuning.with_grid_scores(model, held_out, depths, sizes).orderBy("ticker", "date").collect()
-    np.testing.assert_allclose([row.grid_scores for row in found], expected, atol=1e-12)
-    np.testing.assert_allclose([row.grid_scores[-1] for row in found], scores(model, held_out), atol=1e-12)
+    held_out = model.encoder.encode(split.select_splits(planted, "test"))
+    for features, found in held_out.select("features", probabilities(model.nodes, depths, sizes)).collect():
+        votes = {depth: [walk(tree, features, depth) for tree in range(SETTINGS.trees)] for depth in depths}
+        assert found == pytest.approx([np.mean(votes[depth][:size]) for depth in depths for size in sizes], abs=1e-12)
 
 
 def test_the_grid_ends_in_the_full_forest_and_pivots_to_a_matrix(model, planted):
