@@ -20,8 +20,8 @@ def trading_date(instant: str, zone: str) -> str:
 
 
 def period_start(period: str, date: str = "date") -> str:
-    """The first day of the date's ``month`` or ``quarter``."""
-    return f"trunc({date}, '{period}')"
+    """The first day of the date's ``day``, ``month`` or ``quarter``."""
+    return date if period == "day" else f"trunc({date}, '{period}')"
 
 
 def month_name(date: str = "date") -> str:

@@ -6,7 +6,7 @@ few flat arrays, and give the same probabilities.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import TypedDict
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotemill.sources.folders import Folder
 
 
-class Nodes(NamedTuple):
+class Nodes(TypedDict):
     """All nodes of a forest. A row goes to ``children[node, 1]`` if its feature exceeds the threshold."""
 
     roots: np.ndarray
@@ -53,7 +53,8 @@ def broadcast_nodes(saved_forest: Folder) -> Broadcast[Nodes]:
     _, place, feature, threshold, below, above, probability = (column.to_numpy() for column in ordered.columns)
     root_of = np.arange(len(place), dtype=np.int32) - place
     children = np.column_stack([root_of + below, root_of + above])
-    nodes = Nodes(np.flatnonzero(place == 0), feature, threshold, children, probability)
+    roots = np.flatnonzero(place == 0)
+    nodes = Nodes(roots=roots, feature=feature, threshold=threshold, children=children, probability=probability)
     return saved_forest.spark.sparkContext.broadcast(nodes)
 
 
@@ -65,15 +66,17 @@ def probabilities(forest: Broadcast[Nodes], depths: Sequence[int], sizes: Sequen
         nodes, rows = forest.value, len(vectors)
         values = vectors.flatten().to_numpy()
         row_starts = np.arange(rows) * (len(values) // rows)
+
+        def descend(node: np.ndarray) -> np.ndarray:
+            above = values.take(row_starts + nodes["feature"].take(node)) > nodes["threshold"].take(node)
+            return nodes["children"].take(2 * node + above)
+
         totals, means = np.zeros((len(depths), rows)), {}
-        for size, root in enumerate(nodes.roots[: max(sizes)], start=1):
-            reached = np.full(rows, root)
-            for depth in range(max(depths) + 1):
-                if depth:
-                    above = values.take(row_starts + nodes.feature.take(reached)) > nodes.threshold.take(reached)
-                    reached = nodes.children.take(2 * reached + above)
-                if depth in depths:
-                    totals[depths.index(depth)] += nodes.probability.take(reached)
+        for size, root in enumerate(nodes["roots"][: max(sizes)], start=1):
+            path = [np.full(rows, root)]
+            while len(path) <= max(depths):
+                path.append(descend(path[-1]))
+            totals += [nodes["probability"].take(path[depth]) for depth in depths]
             if size in sizes:
                 means[size] = totals.T / size
         cells = np.stack([means[size] for size in sizes], axis=-1)

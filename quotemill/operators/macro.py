@@ -4,36 +4,37 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import period_start
-from quotemill.functions.formulas import text, with_formulas
-from quotemill.functions.numeric import finite, only_if
+from quotemill.functions.formulas import quoted, text, with_formulas
+from quotemill.functions.numeric import finite
 from quotemill.functions.windows import lag
 from quotemill.operators.bars import START, since
 
 
 class Measure(NamedTuple):
-    """A series as it is, or its relative change over that many observations."""
+    """A series with one value per ``day``, ``month`` or ``quarter``: as it is, or as a relative change."""
 
     series_id: str
+    period: str
     change_over: int | None = None
-
-
-# Treasury yields, the federal funds rate, core consumer prices and potential GDP, by their series codes.
-DAILY = {"dgs1": Measure("DGS1"), "dgs5": Measure("DGS5"), "dgs10": Measure("DGS10")}
-MONTHLY = {
-    "fedfunds": Measure("FEDFUNDS"),
-    "cpi_core_yoy": Measure("CPILFESL", change_over=12),
-    "cpi_core_mom": Measure("CPILFESL", change_over=1),
+    fill_forward: bool = True
+
+
+# Treasury yields, the federal funds rate, potential GDP and core consumer prices, by their series codes.
+MEASURES = {
+    "dgs1": Measure("DGS1", "day"),
+    "dgs5": Measure("DGS5", "day"),
+    "dgs10": Measure("DGS10", "day"),
+    "fedfunds": Measure("FEDFUNDS", "month"),
+    "gdppot_us_yoy": Measure("GDPPOT", "quarter", change_over=4, fill_forward=False),
+    "gdppot_us_qoq": Measure("GDPPOT", "quarter", change_over=1, fill_forward=False),
+    "cpi_core_yoy": Measure("CPILFESL", "month", change_over=12),
+    "cpi_core_mom": Measure("CPILFESL", "month", change_over=1),
 }
-QUARTERLY = {
-    "gdppot_us_yoy": Measure("GDPPOT", change_over=4),
-    "gdppot_us_qoq": Measure("GDPPOT", change_over=1),
-}
-MEASURES = {**DAILY, **MONTHLY, **QUARTERLY}
-MACRO_COLUMNS = (*DAILY, "fedfunds", *QUARTERLY, "cpi_core_yoy", "cpi_core_mom")
+MACRO_COLUMNS = tuple(MEASURES)
 CALENDAR_SERIES = "DGS1"
 
 
@@ -47,52 +48,63 @@ def distinct_observations(observations: DataFrame) -> DataFrame:
     return bounds.selectExpr("series_id", "date", f"if(lowest < highest, {conflict}, lowest) AS value")
 
 
-def measures_by_date(observations: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    """One row per observed date, with a column per measure and the observed series in ``series_ids``.
+def measure_values(observations: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    """One ``value`` per ``measure`` and observed date.
 
-    Changes count observations of the series itself; a null observation keeps its place.
+    A change counts observations of its own series, in which a null observation keeps its place.
     """
 
     def formula(measure: Measure) -> str:
-        value = "value"
-        if measure.change_over is not None:
-            earlier = lag("value", measure.change_over, series="PARTITION BY series_id ORDER BY date")
-            value = f"try_divide(value, {earlier}) - 1"
-        return only_if(f"series_id = {text(measure.series_id)}", value)
+        if measure.change_over is None:
+            return "value"
+        return f"try_divide(value, {lag('value', measure.change_over, 'PARTITION BY series_id ORDER BY date')}) - 1"
 
-    spread = with_formulas(observations, {name: formula(measure) for name, measure in measures.items()})
-    columns = [F.expr(f"max({name}) AS {name}") for name in measures]
-    return spread.groupBy("date").agg(F.collect_set("series_id").alias("series_ids"), *columns)
+    candidates = ", ".join(
+        f"struct({text(name)} AS measure, {text(measure.series_id)} AS source, {formula(measure)} AS value)"
+        for name, measure in measures.items()
+    )
+    return (
+        observations.selectExpr("series_id", "date", f"array({candidates}) AS candidates")
+        .selectExpr("series_id", "date", "inline(candidates)")
+        .where("source = series_id")
+        .select("measure", "date", "value")
+    )
 
 
-def join_by_period(days: DataFrame, dated: DataFrame, period: str) -> DataFrame:
-    """Give every day the row of ``dated`` for the first day of its ``month`` or ``quarter``.
+def on_calendar(values: DataFrame, days: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    """For every day and measure, the value dated on the first day of that period; null if there is none.
 
     A period's figure thus applies from its first day, which is before it is published.
     """
-    keyed = with_formulas(days, {period: period_start(period)})
-    return keyed.join(dated.withColumnRenamed("date", period), period, "left")
-
+    periods = ", ".join(f"{text(name)}, {period_start(measure.period)}" for name, measure in measures.items())
+    wanted = days.selectExpr("date", f"stack({len(measures)}, {periods}) AS (measure, dated)")
+    return wanted.join(values.withColumnRenamed("date", "dated"), ["measure", "dated"], "left").drop("dated")
 
-def forward_fill(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Replace each null with its column's latest earlier value, however old.
 
-    ``rows`` has one row per date within ``by``, so a window partition is bounded by the calendar.
-    """
-    earlier = Window.partitionBy(*by).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in columns})
+def filled_forward(column: str, by: Sequence[str]) -> Column:
+    """The column's latest non-null value up to this date, however old, within a series of one row per date."""
+    so_far = Window.partitionBy(*by).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return F.last(column, ignorenulls=True).over(so_far)
 
 
-def macro_features(macro_obs: DataFrame, start: dt.date = START) -> DataFrame:
-    """The macro table: yields, policy rate, inflation and GDP growth on each date of the one-year yield.
+def macro_features(
+    macro_obs: DataFrame,
+    measures: Mapping[str, Measure] = MEASURES,
+    calendar_series: str = CALENDAR_SERIES,
+    start: dt.date = START,
+) -> DataFrame:
+    """The macro table: a column per measure, on each date of the calendar series.
 
-    Only observations from ``start`` are used, so yearly changes are missing in the first year. Gaps are
-    filled forward, except in the GDP columns.
+    Only observations from ``start`` are used, so yearly changes are missing in the first year.
     """
-    series_ids = sorted({measure.series_id for measure in MEASURES.values()})
-    wanted = since(macro_obs, start).where(F.col("series_id").isin(series_ids))
-    dated = measures_by_date(distinct_observations(wanted), MEASURES)
-    days = dated.where(F.array_contains("series_ids", CALENDAR_SERIES)).select("date", *DAILY)
-    days = join_by_period(days, dated.select("date", *QUARTERLY), "quarter")
-    days = join_by_period(days, dated.select("date", *MONTHLY), "month")
-    return forward_fill(days, [*DAILY, *MONTHLY]).select("date", "quarter", "month", *MACRO_COLUMNS)
+    observations = since(macro_obs, start)
+    used = observations.where(F.col("series_id").isin([measure.series_id for measure in measures.values()]))
+    days = observations.where(F.col("series_id") == calendar_series).select("date").distinct()
+    daily = on_calendar(measure_values(distinct_observations(used), measures), days, measures)
+    columns = [
+        F.expr(f"max(if(measure = {text(name)}, {'filled' if measure.fill_forward else 'value'}, NULL))").alias(name)
+        for name, measure in measures.items()
+    ]
+    table = daily.withColumn("filled", filled_forward("value", by=["measure"])).groupBy("date").agg(*columns)
+    periods = {period: period_start(period) for period in ("quarter", "month")}
+    return with_formulas(table, periods).select("date", *periods, *map(quoted, measures))

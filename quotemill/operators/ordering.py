@@ -26,13 +26,13 @@ def with_row_number(
 ) -> DataFrame:
     """Number each group's rows from 1. The columns in ``by`` must not be null."""
     if largest_group <= MAX_WINDOW_ROWS:
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
     in_order = _sliced(rows, by, order).sortWithinPartitions(*by, *order)
     placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()), "order")
     slices = placed.groupBy(*by, "_slice").agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
     return (
         placed.join(_with_earlier_total(slices, by), [*by, "_slice"])
-        .withColumn(name, F.expr("int(_earlier + _place - _first + 1)"))
+        .withColumn(name, F.expr("_earlier + _place - _first + 1"))
         .select(*rows.columns, name)
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from quotemill.functions.dates import calendar_parts
 from quotemill.functions.formulas import Formulas, with_formulas
 from quotemill.functions.windows import HISTORY, lag, lead, rolling, rolling_mean
-from quotemill.operators.bars import START, since
+from quotemill.operators.bars import START, current_bars, in_universe, since
 
 GROWTH_PERIODS = (1, 3, 7, 30, 90, 365)
 HORIZON = 30
@@ -64,7 +64,7 @@ def with_outcomes(bars: DataFrame) -> DataFrame:
 
 
 def price_features(bars: DataFrame, start: dt.date = START) -> DataFrame:
-    """The stock table: every bar from ``start`` with its calendar parts, price features and label.
+    """Every bar from ``start`` with its calendar parts, price features and label.
 
     ``bars`` has one row per ticker and date; its other columns pass through. The cutoff comes last, so bars
     before it still feed the look-backs.
@@ -83,3 +83,8 @@ def price_features(bars: DataFrame, start: dt.date = START) -> DataFrame:
     flags = {**trend, **label}
     measured = with_formulas(bars, {name: formulas[name] for name in formulas if name not in flags})
     return since(with_formulas(measured, flags), start).select(*bars.columns, *formulas)
+
+
+def stock_table(deliveries: DataFrame, universe: DataFrame, start: dt.date = START) -> DataFrame:
+    """The :func:`price_features` of the current bars of every configured ticker."""
+    return price_features(in_universe(current_bars(deliveries), universe).drop("bar_id"), start)

@@ -1,7 +1,9 @@
 """The daily run: ingest, transform, train, then score and pick, with every stage stored."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,15 +12,15 @@ from pyspark.sql import functions as F
 
 from quotemill.ml.forest import BuyModel, ForestSettings
 from quotemill.ml.inputs import model_input
-from quotemill.operators.bars import current_bars, in_universe, union_panels, with_listing
+from quotemill.operators.bars import union_panels, with_listing
 from quotemill.operators.features import feature_table
 from quotemill.operators.indices import index_features
 from quotemill.operators.macro import macro_features
-from quotemill.operators.prices import price_features
+from quotemill.operators.prices import stock_table
 from quotemill.operators.ranking import bottom_picks, daily_rank, top_picks
 from quotemill.plans.parallel import run_side_by_side
 from quotemill.plans.warehouse import Warehouse
-from quotemill.sources.landed import LandedData
+from quotemill.sources.landed import BARS_SCHEMA, INDEX_BARS_SCHEMA, MACRO_OBS_SCHEMA, UNIVERSE_SCHEMA, LandedData
 from quotemill.sources.store import Draft, NotStoredError, StoredTable
 
 log = logging.getLogger(__name__)
@@ -33,11 +35,6 @@ class Stages:
     train: bool = True
 
 
-def stock_table(landed: LandedData) -> DataFrame:
-    """The price features of the current bars of every configured ticker."""
-    return price_features(in_universe(current_bars(landed.bars()), landed.universe()).drop("bar_id"))
-
-
 def refresh_sources(landed: LandedData, warehouse: Warehouse) -> None:
     """Rebuild the stock, index and macro tables and keep a copy of the universe.
 
@@ -45,7 +42,7 @@ def refresh_sources(landed: LandedData, warehouse: Warehouse) -> None:
     A table that comes out empty keeps its older copy.
     """
     rebuilt = [
-        (warehouse.price_features, stock_table(landed)),
+        (warehouse.price_features, stock_table(landed.bars(), landed.universe())),
         (warehouse.index_features, index_features(landed.index_bars())),
         (warehouse.macro_features, macro_features(landed.macro_obs())),
         (warehouse.universe, landed.universe()),
@@ -76,13 +73,30 @@ def source_status(warehouse: Warehouse) -> DataFrame:
             F.max("date").alias("last_date"),
         )
 
-    statuses = {name: status(table) for name, table in _source_tables(warehouse).items()}
+    statuses = {
+        "price_features": status(warehouse.price_features),
+        "index_features": status(warehouse.index_features),
+        "macro_features": status(warehouse.macro_features),
+    }
     return union_panels(statuses, label="table_name")
 
 
 def refresh_features(warehouse: Warehouse) -> None:
-    """Rebuild the feature table from the stored sources. A repeated key in any of them stops the job."""
-    prices, indices, macro = (table.read() for table in _source_tables(warehouse).values())
+    """Rebuild the feature table from the stored sources. A repeated key in any of them stops the job.
+
+    A source that has never had a row counts as empty, so that, for instance, all macro columns are null.
+    """
+    nothing = partial(warehouse.folder.spark.createDataFrame, [])
+
+    def stored(table: StoredTable, empty: Callable[[], DataFrame]) -> DataFrame:
+        if table.exists():
+            return table.read()
+        log.warning("Nothing is stored in %s; going on without it.", table.folder.path)
+        return empty()
+
+    prices = stored(warehouse.price_features, lambda: stock_table(nothing(BARS_SCHEMA), nothing(UNIVERSE_SCHEMA)))
+    indices = stored(warehouse.index_features, lambda: index_features(nothing(INDEX_BARS_SCHEMA)))
+    macro = stored(warehouse.macro_features, lambda: macro_features(nothing(MACRO_OBS_SCHEMA)))
     warehouse.feature_table.replace(feature_table(prices, indices, macro))
 
 
@@ -121,10 +135,9 @@ def run(
         except (PySparkException, Py4JJavaError) as error:
             log.warning("The ingest failed; falling back to the stored sources: %s", error)
             ingest_error = error
-    missing = [name for name, table in _source_tables(warehouse).items() if not table.exists()]
-    if missing:
+    if not warehouse.price_features.exists():
         raise NotStoredError(
-            f"There is neither fresh nor stored data for {', '.join(missing)} in {warehouse.folder.path}. "
+            f"There is neither fresh nor stored data for any ticker in {warehouse.folder.path}. "
             f"Check the tables in {landed.folder} and run again with the ingest switched on."
         ) from ingest_error
 
@@ -135,11 +148,3 @@ def run(
     model = refresh_model(warehouse, settings) if stages.train else BuyModel.load(warehouse.model)
     refresh_scores(warehouse, model)
     return latest_picks(warehouse)
-
-
-def _source_tables(warehouse: Warehouse) -> dict[str, StoredTable]:
-    return {
-        "price_features": warehouse.price_features,
-        "index_features": warehouse.index_features,
-        "macro_features": warehouse.macro_features,
-    }

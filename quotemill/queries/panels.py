@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators.bars import BAR_KEY, OHLCV, current_bars, in_universe, since
-from quotemill.plans.refresh import refresh_features, refresh_sources, stock_table
+from quotemill.operators.prices import stock_table
+from quotemill.plans.refresh import refresh_features, refresh_sources
 from quotemill.plans.warehouse import Warehouse
 from quotemill.sources.landed import LandedData
 
@@ -20,7 +21,8 @@ def listed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock table, not stored. Spark computes only the columns that a query goes on to use."""
-    return stock_table(LandedData(spark, data_dir))
+    landed = LandedData(spark, data_dir)
+    return stock_table(landed.bars(), landed.universe())
 
 
 def warehouse_with_features(spark: SparkSession, data_dir: str) -> Warehouse:

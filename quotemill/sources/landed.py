@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.sources.folders import Folder
+
 BARS_SCHEMA = (
     "bar_id BIGINT, ticker STRING, date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
     "volume BIGINT, dividends DOUBLE, stock_splits DOUBLE, fetched_at TIMESTAMP"
@@ -46,8 +48,12 @@ class LandedData:
         """Economic series in long form, dated at the start of their period."""
         return self._read("macro_obs", MACRO_OBS_SCHEMA)
 
+    def location(self, name: str) -> Folder:
+        """Where the table of that name lies."""
+        return Folder(self.spark, str(self.folder)) / f"{name}.{self.file_format}"
+
     def _read(self, name: str, schema: str) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(schema)
         if self.file_format == "csv":
             reader = reader.options(header=True, enforceSchema=False, mode="PERMISSIVE")
-        return reader.load(f"{self.folder}/{name}.{self.file_format}")
+        return reader.load(self.location(name).path)

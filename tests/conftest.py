@@ -1,5 +1,6 @@
 """Fixtures that all tests share."""
 
+import contextlib
 import os
 
 import pytest
@@ -13,7 +14,9 @@ from tests.samples import write_odd_market
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(cores=4, memory="4g")
+    """Started outside the repository, so that, as on a cluster, Python workers cannot import the package."""
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = local_session(cores=4, memory="4g")
     session.sparkContext.setLogLevel("OFF")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

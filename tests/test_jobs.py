@@ -12,7 +12,7 @@ from quotemill.ml.forest import ForestSettings
 from quotemill.plans import downloads, refresh, research
 from quotemill.queries import modelling
 from quotemill.sources.folders import Folder
-from quotemill.sources.landed import LandedData
+from quotemill.sources.landed import BARS_SCHEMA, LandedData
 from quotemill.sources.provider_csv import land_lines
 from quotemill.streaming import jobs, views
 from quotemill.streaming.inbox import replay
@@ -64,9 +64,9 @@ def test_tuning_stores_the_grid_and_its_matrix(scores, odd_warehouse):
     assert odd_warehouse.report("tuning_matrix").read().toPandas().shape == (2, 4)
 
 
-def test_streamed_scores_equal_the_batch_scores_of_each_latest_bar(spark, scores, odd_warehouse, odd_dir, tmp_path):
+def test_streamed_scores_equal_the_batch_scores_of_each_latest_bar(spark, scores, odd_warehouse, odd_dir):
     view = views.latest_scores(odd_warehouse)
-    arriving = replay(LandedData(spark, odd_dir).bars(), Folder(spark, str(tmp_path / "inbox")), batches=2)
+    arriving = replay(LandedData(spark, odd_dir).location("bars"), BARS_SCHEMA, batches=2)
     jobs.wait_for(jobs.stream_into(arriving, view))
     streamed = view.table.read().toPandas().sort_values("ticker")
     expected = scores.groupby("ticker").tail(1).sort_values("ticker")

@@ -1,6 +1,7 @@
 """Reading landed files, parsing provider lines, and storing tables."""
 
 import datetime as dt
+import os
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from quotemill.sources.folders import Folder, materialize, scratch_folder
 from quotemill.sources.landed import BAR_LINES_SCHEMA, LandedData
-from quotemill.sources.provider_csv import parse_lines
+from quotemill.sources.provider_csv import parse_lines, read_downloads
 from quotemill.sources.store import NotStoredError, StoredTable
 
 STAMP = "2024-01-02 00:00:00+05:30"
@@ -61,6 +62,22 @@ def test_an_unknown_exchange_zone_makes_a_line_malformed(spark):
     assert {row.status for row in parse_lines(spark.createDataFrame(lines, BAR_LINES_SCHEMA)).collect()} == {"malformed"}
 
 
+def test_raw_downloads_are_numbered_by_file_age_and_then_by_line(spark, tmp_path):
+    for age, ticker, name, content in ((2, "007", "b.csv", "one\r\n\r\nthree"), (1, "M&M.NS", "a.csv", '"four\n')):
+        path = tmp_path / f"ticker={ticker}" / "exchange_zone=Asia%2FKolkata" / name
+        path.parent.mkdir(parents=True)
+        path.write_text(content)
+        os.utime(path, (1e9 - age, 1e9 - age))
+    lines = read_downloads(Folder(spark, str(tmp_path)), last_line_id=10).orderBy("line_id").collect()
+    assert [(row.line_id, row.ticker, row.line) for row in lines] == [
+        (11, "007", "one"),
+        (12, "007", ""),
+        (13, "007", "three"),
+        (14, "M&M.NS", '"four'),
+    ]
+    assert {row.exchange_zone for row in lines} == {"Asia/Kolkata"}
+
+
 def test_landed_csv_is_typed_and_a_bad_field_becomes_null(spark, tmp_path):
     (tmp_path / "macro_obs.csv").write_text("series_id,date,value\nDGS1,2000-01-03,6.09\nDGS1,2000-01-17,.\n")
     rows = LandedData(spark, str(tmp_path), "csv").macro_obs().orderBy("date").collect()
