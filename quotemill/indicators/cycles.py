@@ -87,9 +87,8 @@ def _phase_step() -> Derivation:
 
 def _quarter_turn(series: np.ndarray, bar: int) -> np.ndarray:
     """The Hilbert transform of the series on that bar, before it is tuned to the period."""
-    return (
-        OUTER_TAP * series[bar] + INNER_TAP * series[bar - 2] - INNER_TAP * series[bar - 4] - OUTER_TAP * series[bar - 6]
-    )
+    now, two_back, four_back, six_back = series[bar], series[bar - 2], series[bar - 4], series[bar - 6]
+    return OUTER_TAP * now + INNER_TAP * two_back - INNER_TAP * four_back - OUTER_TAP * six_back
 
 
 def _measure_period(prices: np.ndarray, start: int) -> tuple[np.ndarray, ...]:

@@ -42,6 +42,12 @@ def require_unique(rows: DataFrame, key: Sequence[str], side: str = "table") ->
     return found["keys"]
 
 
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Ask for a broadcast only if the counted rows and their fixed-width columns prove the table small."""
+    fixed_width = all(isinstance(field.dataType, (NumericType, DateType, BooleanType)) for field in rows.schema)
+    return F.broadcast(rows) if fixed_width and row_count * len(rows.columns) <= MAX_BROADCAST_CELLS else rows
+
+
 def validated_left_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], cardinality: Cardinality = "many_to_one"
 ) -> DataFrame:
@@ -55,9 +61,7 @@ def validated_left_join(
     if cardinality == "one_to_one":
         require_unique(left, on, "left side")
     row_count = require_unique(right, on, "right side")
-    fixed_width = all(isinstance(f.dataType, (NumericType, DateType, BooleanType)) for f in right.schema)
-    small = fixed_width and row_count * len(right.columns) <= MAX_BROADCAST_CELLS
-    joined = left.join(F.broadcast(right) if small else right, list(on), "left")
+    joined = left.join(broadcast_if_small(right, row_count), list(on), "left")
     return joined.selectExpr(*map(quoted, dict.fromkeys([*left.columns, *right.columns])))
 
 

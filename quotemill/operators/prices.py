@@ -13,6 +13,8 @@ from quotemill.operators.bars import START, current_bars, in_universe, since
 GROWTH_PERIODS = (1, 3, 7, 30, 90, 365)
 HORIZON = 30
 BARS_PER_YEAR = 252
+# Two means of one unchanged price can differ by this share of it, and must still count as equal.
+SUMMATION_NOISE = 1e-14
 
 FUTURE_GROWTH = f"growth_future_{HORIZON}d"
 LABEL = f"is_positive_growth_{HORIZON}d_future"
@@ -45,7 +47,7 @@ def moving_averages(periods: Sequence[int] = (10, 20)) -> Formulas:
 
 def moving_average_trend(fast: int = 10, slow: int = 20) -> Formulas:
     """1 while the faster of two :func:`moving_averages` is above the slower; else 0, also in warm-up."""
-    return {TREND: f"if(sma{fast} > sma{slow}, 1, 0)"}
+    return {TREND: f"if(sma{fast} - sma{slow} > {SUMMATION_NOISE}D * abs(sma{slow}), 1, 0)"}
 
 
 def relative_range() -> Formulas:

@@ -5,6 +5,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from quotemill.indicators import smoothed, standard_indicators, windowed, with_indicators
 from quotemill.indicators.lockstep import with_recurrences
@@ -139,6 +140,12 @@ def test_clashing_indicators_are_refused(spark):
         with_indicators(bars, [windowed.aroon().only("aroon_1"), windowed.aroon(25).only("aroon_2")])
 
 
+def test_a_repeated_bar_is_refused(spark):
+    bars = closes(spark, {"A": [1]})
+    with pytest.raises(PySparkException, match="A has more than one bar on 2000-01-03"):
+        with_indicators(bars.union(bars), [smoothed.trix()]).collect()
+
+
 def test_recurrences_do_not_depend_on_where_batches_and_blocks_end(spark):
     bars = closes(spark, {f"T{seed}": wandering(1 + 7 * seed % 60, seed) for seed in range(40)})
     steps = [Smoothing("average", "close", Exponential.over(5))]

@@ -90,6 +90,9 @@ def test_an_empty_or_failed_ingest_keeps_the_stored_sources(spark, warehouse, od
     refresh.refresh_sources(landed, warehouse)
     first = statuses(warehouse)
     assert first["index_features"] == ("missing", 0)
+    refresh.refresh_features(warehouse)
+    without_indices = warehouse.feature_table.read().selectExpr("count(*)", "count(growth_gspc_1d)").first()
+    assert tuple(without_indices) == (first["price_features"][1], 0)
 
     keep_rows("macro_obs", 0)
     refresh.refresh_sources(landed, warehouse)

@@ -121,9 +121,8 @@ def test_a_loaded_model_scores_like_the_forest_before_it_was_stored(planted, war
 def test_a_history_without_any_rise_scores_zero(planted):
     falling = planted.withColumn("label", F.lit(0))
     scored = BuyModel.train(falling, ForestSettings(trees=2, max_depth=2)).score(falling)
-    assert {(row.predicted_positives, row.precision) for row in precision_report(with_prediction(scored)).collect()} == {
-        (0, 0.0)
-    }
+    report = precision_report(with_prediction(scored)).collect()
+    assert {(row.predicted_positives, row.precision) for row in report} == {(0, 0.0)}
 
 
 def test_grid_scores_equal_walking_the_first_trees_to_each_depth(spark, model, planted, tmp_path):

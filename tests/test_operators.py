@@ -44,6 +44,11 @@ def test_price_features_of_a_ramp(spark):
     assert [row[prices.LABEL] for row in rows[-31:]] == [1] + [0] * 30
 
 
+def test_a_halted_price_is_no_trend_even_if_its_sums_are_inexact(spark):
+    halted = closes(spark, {f"T{cents}": [cents / 100] * 25 for cents in range(1, 60)})
+    assert prices.price_features(halted).where(f"{prices.TREND} = 1").isEmpty()
+
+
 def test_unknown_outcomes_can_stay_null(spark):
     grown = with_formulas(closes(spark, {"A": [1, 2, 2]}), prices.future_growth(1))
     labelled = with_formulas(grown, prices.growth_label(1, keep_unknown=True)).orderBy("date")
@@ -123,8 +128,9 @@ def scored(spark):
     return spark.createDataFrame(rows[::-1], "ticker STRING, date DATE, ordinal INT, score DOUBLE")
 
 
-def test_ties_go_to_the_lower_ordinal_and_a_null_score_has_no_rank(scored):
-    ranked = ranking.daily_rank(scored).orderBy("date", "ordinal").collect()
+@pytest.mark.parametrize("ticker_count", [6, math.inf])
+def test_ties_go_to_the_lower_ordinal_and_a_null_score_has_no_rank(scored, ticker_count):
+    ranked = ranking.daily_rank(scored, ticker_count=ticker_count).orderBy("date", "ordinal").collect()
     assert [row.score_rank for row in ranked] == [1, 2, 3, 4, 5, 6, 4, None, 1, 2, 3]
 
 

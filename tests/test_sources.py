@@ -59,7 +59,8 @@ def test_lines_get_their_status_and_exchange_date_in_any_session_zone(spark, ses
 def test_an_unknown_exchange_zone_makes_a_line_malformed(spark):
     zones = ["Asia/Atlantis", "asia/kolkata", "", " UTC"]
     lines = [(number, "A", zone, f"{STAMP},1,2,0.5,1.5,100,0,0") for number, zone in enumerate(zones)]
-    assert {row.status for row in parse_lines(spark.createDataFrame(lines, BAR_LINES_SCHEMA)).collect()} == {"malformed"}
+    parsed = parse_lines(spark.createDataFrame(lines, BAR_LINES_SCHEMA))
+    assert {row.status for row in parsed.collect()} == {"malformed"}
 
 
 def test_raw_downloads_are_numbered_by_file_age_and_then_by_line(spark, tmp_path):
