@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.ml.forest import ForestSettings
 from quotemill.plans import downloads, exploration, incremental, refresh, research
-from quotemill.plans.incremental import MaintainedTable
+from quotemill.plans.maintenance import MaintainedTable
 from quotemill.plans.warehouse import Warehouse
 from quotemill.session import cluster_session, local_session
 from quotemill.sources.folders import Folder

@@ -81,10 +81,10 @@ def source_status(warehouse: Warehouse) -> DataFrame:
     return union_panels(statuses, label="table_name")
 
 
-def refresh_features(warehouse: Warehouse) -> None:
-    """Rebuild the feature table from the stored sources. A repeated key in any of them stops the job.
+def stored_sources(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stock, index and macro table.
 
-    A source that has never had a row counts as empty, so that, for instance, all macro columns are null.
+    One that has never had a row counts as empty, so that, for instance, all macro columns are null.
     """
     nothing = partial(warehouse.folder.spark.createDataFrame, [])
 
@@ -97,7 +97,12 @@ def refresh_features(warehouse: Warehouse) -> None:
     prices = stored(warehouse.price_features, lambda: stock_table(nothing(BARS_SCHEMA), nothing(UNIVERSE_SCHEMA)))
     indices = stored(warehouse.index_features, lambda: index_features(nothing(INDEX_BARS_SCHEMA)))
     macro = stored(warehouse.macro_features, lambda: macro_features(nothing(MACRO_OBS_SCHEMA)))
-    warehouse.feature_table.replace(feature_table(prices, indices, macro))
+    return prices, indices, macro
+
+
+def refresh_features(warehouse: Warehouse) -> None:
+    """Rebuild the feature table from the stored sources. A repeated key in any of them stops the job."""
+    warehouse.feature_table.replace(feature_table(*stored_sources(warehouse)))
 
 
 def refresh_model(warehouse: Warehouse, settings: ForestSettings = ForestSettings()) -> BuyModel:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.operators import ranking
 from quotemill.operators.bars import BAR_KEY, current_bars, with_listing
 from quotemill.operators.prices import FUTURE_GROWTH, price_features
+from quotemill.sources.folders import materialize
 from quotemill.sources.landed import LandedData
 
 REPORT_COLUMNS = ("position", "date", "score_rank", "ticker", "close", "score")
@@ -23,7 +24,8 @@ def top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bottom_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last ten rows that rank as low as the latest date's bottom three."""
-    return ranking.bottom_picks(_momentum_scores(spark, data_dir, "close")).select(*REPORT_COLUMNS)
+    scores = materialize(_momentum_scores(spark, data_dir, "close"), "scores")
+    return ranking.bottom_picks(scores).select(*REPORT_COLUMNS)
 
 
 def latest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

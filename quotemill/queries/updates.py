@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.indicators.panel import output_columns
 from quotemill.operators.bars import BAR_KEY
 from quotemill.plans import incremental
+from quotemill.plans.maintenance import MaintainedTable
 from quotemill.plans.warehouse import Warehouse
 from quotemill.sources.landed import LandedData
 
@@ -23,20 +23,19 @@ def incremental_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive indicators carried over the update, equal to a full rebuild. ``is_new`` marks added rows."""
     maintained = incremental.maintained_indicators(Warehouse.temporary(spark))
-    updated = _updated_once(maintained, LandedData(spark, data_dir).bars())
-    return updated.select(*BAR_KEY, *output_columns(incremental.carried_indicators()), "is_new")
+    return _updated_once(maintained, LandedData(spark, data_dir).bars())
 
 
-def _updated_once(maintained: incremental.MaintainedTable, deliveries: DataFrame) -> DataFrame:
+def _updated_once(maintained: MaintainedTable, deliveries: DataFrame) -> DataFrame:
     fetched = F.unix_micros("fetched_at")
     newest = deliveries.agg(F.max(fetched)).first()[0] or 0
     is_old = fetched < newest - RECENT_HOURS * MICROS_PER_HOUR
 
     maintained.apply(deliveries.where(is_old))
-    before = maintained.table.read()
+    before = maintained.read()
     recent = deliveries.where(~is_old)
     maintained.apply(recent)
 
     key = list(BAR_KEY)
     added = recent.select(key).distinct().join(before, key, "left_anti").withColumn("is_new", F.lit(True))
-    return maintained.table.read().join(added, key, "left").fillna(False, "is_new")
+    return maintained.read().join(added, key, "left").fillna(False, "is_new")
