@@ -63,7 +63,7 @@ def first_rows(rows: DataFrame, count: int, order: Order) -> DataFrame:
 
 def with_position(report: DataFrame, order: Order) -> DataFrame:
     """Put ``position``, counting from 1, in front of a report that a limit has already cut short."""
-    return report.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    return report.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*").orderBy(*order)
 
 
 def _sliced(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
