@@ -114,12 +114,16 @@ def _features(block: Block) -> tuple[float, ...]:
 
 
 def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
-    """Edges from each block to the previous one of its container, and to the one before it on the page."""
-    containers, latest = [block.element.container for block in blocks], {}
-    for number, container in enumerate(containers):
-        if container in latest:
-            yield latest[container], number, round(CAPACITY_PER_LOG_ODDS * SAME_CONTAINER)
-        if number and (previous := containers[number - 1]) is not container:
+    """Edges from each block to the previous one of its container, and to the one before it on the page.
+
+    Furniture that is set between paragraphs counts as a container of its own.
+    """
+    groups, latest = [(block.element.container, block.element.furniture) for block in blocks], {}
+    for number, group in enumerate(groups):
+        if group in latest:
+            yield latest[group], number, round(CAPACITY_PER_LOG_ODDS * SAME_CONTAINER)
+        if number and groups[number - 1] != group:
+            previous, container = groups[number - 1][0], group[0]
             nearby = previous.parent in (container, container.parent) or container.parent is previous
             yield number - 1, number, round(CAPACITY_PER_LOG_ODDS * (NEARBY_CONTAINER if nearby else ADJACENT))
-        latest[container] = number
+        latest[group] = number
