@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import Lookup, text_of
-from quotemill.llm.text import Words, ranges, slices, window_keys
+from quotemill.llm.frames import Lookup, map_slices, text_of
+from quotemill.llm.text import Words, ranges, window_keys
 from quotemill.llm.tiling import greedy_tiles
 from quotemill.sources.folders import materialize
 
@@ -100,7 +100,7 @@ def _matches_in_block(texts: DataFrame, items: pa.Table, settings: TilingSetting
         index = shared.value
         sieve = np.zeros(1 << SIEVE_BITS, bool)
         sieve[index["seeds"] >> (64 - SIEVE_BITS)] = True
-        for batch in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for batch in batches:
             words = Words.of(batch["text"]).normalised()
             hashes, (starts, offsets) = words.hashes(), words.window_starts(size)
             runs = window_keys(hashes, size)[starts]
@@ -123,7 +123,7 @@ def _matches_in_block(texts: DataFrame, items: pa.Table, settings: TilingSetting
                 yield pa.record_batch(columns, ["id", "item_id", "coverage", "tiles"])
 
     schema = f"id {texts.schema['id'].dataType.simpleString()}, item_id long, coverage double, tiles {TILES_DDL}"
-    matches = materialize(texts.mapInArrow(search, schema), "benchmark-matches")
+    matches = materialize(map_slices(texts, search, schema), "benchmark-matches")
     shared.unpersist()
     return matches
 

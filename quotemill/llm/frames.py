@@ -4,14 +4,15 @@ import itertools
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.text import slices
+from quotemill.llm.text import SLICE_BYTES, slices
 from quotemill.sources.folders import materialize
 
 # Rows of a few numbers each: some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 500_000
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: str) -> Column:
@@ -39,11 +40,31 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return _unpacked(rows.withColumn(name, F.explode(F.array(struct))), name)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has set its own limit, have Spark send Python about one slice of text at a time.
+
+    By default a batch holds up to 10,000 documents, and each task keeps several copies of it outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, SLICE_BYTES)
+
+
+def map_slices(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` over batches that each hold a bounded slice of the ``text`` column, and at least one row."""
+    limit_arrow_batches(rows.sparkSession)
+
+    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batch[part] for batch in batches for part in slices(batch["text"]))
+
+    return rows.mapInArrow(sliced, schema)
+
+
 def by_slices(values: Column, data_type: str, start: Callable[[], Callable[[pa.Array], pa.Array]]) -> Column:
     """Map a text or binary column through an Arrow function, a bounded slice at a time.
 
     ``start`` is called once per task and returns that function. Only this column travels to Python.
     """
+    limit_arrow_batches(SparkSession.active())
 
     @F.arrow_udf(data_type)
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.text import SLICE_BYTES, raw_bytes, slices
+from quotemill.llm.frames import map_slices
+from quotemill.llm.text import SLICE_BYTES, raw_bytes
 from quotemill.sources.folders import scratch_folder
 
 TEXT_BYTES_PER_SHARD = 8 << 20
@@ -74,7 +75,7 @@ class CountTable:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending = []
-            for batch in _sliced(batches):
+            for batch in batches:
                 pending.append(keys_of(batch["text"]))
                 if sum(map(len, pending)) >= KEYS_PER_FLUSH:
                     yield flush(pending)
@@ -91,7 +92,7 @@ class CountTable:
             row = {"shard": shard[0].as_py(), "payload": layout.pack(keys, counts)}
             yield pa.RecordBatch.from_pylist([row | {"n_keys": len(keys), "total": int(counts.sum())}])
 
-        partial = texts.select("text").mapInArrow(count, "shard long, keys binary, counts binary")
+        partial = map_slices(texts.select("text"), count, "shard long, keys binary, counts binary")
         shards = _stored(partial.groupBy("shard").applyInArrow(merge, "shard long, payload binary, n_keys long, total long"))
         sums = shards.agg(F.sum("n_keys"), F.sum("total"), F.sum(F.octet_length("payload"))).first()
         return cls(shards.select("shard", "payload"), layout, n_shards, *(value or 0 for value in sums))
@@ -110,7 +111,7 @@ class CountTable:
         )
 
         def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _sliced(batches):
+            for batch in batches:
                 keys, finish = prepare(batch)
                 keys, places = np.unique(keys, return_inverse=True)
                 values = np.zeros(len(keys), np.int64)
@@ -119,14 +120,14 @@ class CountTable:
                         values[part] = layout.probe(payloads.value[shard], keys[part])
                 yield finish(values[places])
 
-        return rows.mapInArrow(transform, schema)
+        return map_slices(rows, transform, schema)
 
     def _map_by_shuffle(self, rows: DataFrame, prepare: Prepare, schema: str) -> DataFrame:
         """Slices of rows are stored as numbered blocks, so a retried task asks and is answered for the same keys."""
         layout, n_shards = self.layout, self.n_shards
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _sliced(batches):
+            for batch in batches:
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                     out.write(batch)
@@ -154,7 +155,7 @@ class CountTable:
             values = _numbers(answers.sort_by("shard")["values"].combine_chunks(), np.int64)
             return pa.Table.from_batches([finish(values[np.unique(keys, return_inverse=True)[1]])])
 
-        blocks = _stored(rows.mapInArrow(pack, "content binary").withColumn("block", F.monotonically_increasing_id()))
+        blocks = _stored(map_slices(rows, pack, "content binary").withColumn("block", F.monotonically_increasing_id()))
         # If far more text is looked up than was counted, several tasks share the questions to each shard.
         lanes = max(1, blocks.count() * SLICE_BYTES // (n_shards * TEXT_BYTES_PER_SHARD))
         questions = blocks.mapInArrow(ask, "shard long, keys binary, block long")
@@ -165,10 +166,6 @@ class CountTable:
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(complete, schema)
 
 
-def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in slices(batch["text"]))
-
-
 def _by_shard(sorted_keys: np.ndarray, n_shards: int) -> dict[int, slice]:
     """Shards cover equal ranges of keys, so each has one stretch of a sorted array."""
     shards = ((sorted_keys >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)

@@ -20,6 +20,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 from typing import BinaryIO
 from urllib.parse import urlsplit
 
@@ -31,8 +32,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm import simple8b
-from quotemill.llm.frames import text_of
-from quotemill.llm.text import offsets_of, packed_ids, slices
+from quotemill.llm.frames import map_slices, text_of
+from quotemill.llm.text import offsets_of, packed_ids
 from quotemill.sources.folders import materialize
 
 MAGIC = b"S8B1"
@@ -55,27 +56,25 @@ def write_token_files(
     equal ids go by a hash of their text, and repeated rows are all written.
     """
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = (batch[part] for batch in batches for part in slices(batch["text"]))
-        if (segment := next(segments, None)) is None:
+    def write(segments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(segments, None)) is None:
             return
         encode, part, n_tokens = tokenizer.start(), TaskContext.get().partitionId(), 0
         name = f"tokens-{part:06d}-{uuid.uuid4().hex}.s8b"
         file_system, root = _located(folder)
         file_system.create_dir(root)
         with file_system.open_output_stream(f"{root}/{name}") as out:
-            while segment is not None:
+            for segment in chain([first], segments):
                 ids, offsets = encode(segment["text"])
                 ids = np.insert(ids, offsets[1:], end_id)
                 _write_segment(out, segment["id"], np.diff(offsets) + 1, ids, block_size)
                 n_tokens += len(ids)
-                segment = next(segments, None)
         yield pa.RecordBatch.from_pylist([{"part": part, "file": name, "n_tokens": n_tokens}])
 
     rows = documents.select(F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
     order = ["id", F.xxhash64("text")]
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    files = materialize(in_order.mapInArrow(write, "part long, file string, n_tokens long"), "token-files")
+    files = materialize(map_slices(in_order, write, "part long, file string, n_tokens long"), "token-files")
     # One row per task, so a single window is safe.
     start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
     files.withColumn("start", start).write.parquet(f"{folder}/manifest")

@@ -16,9 +16,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import by_slices, labelled_texts, text_of, with_fields
+from quotemill.llm.frames import by_slices, labelled_texts, map_slices, text_of, with_fields
 from quotemill.llm.logistic import fit_logistic, log_loss, sigmoid
-from quotemill.llm.text import Words, offsets_of, ranges, slices
+from quotemill.llm.text import Words, offsets_of, ranges
 from quotemill.sources.folders import materialize
 
 # Windows are tallied by their bytes per word under the toxic dictionary and by the bytes it saves, up to this.
@@ -126,7 +126,7 @@ class ToxicityModel:
 
 def _dictionaries(sample: DataFrame, max_words: int, min_evidence: float) -> tuple[bytes, bytes]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for batch in batches:
             words = Words.of(batch["text"]).normalised()
             size = len(words.vocabulary)
             owners, codes = np.divmod(np.unique(words.owners() * size + words.codes, return_counts=True)[0], size)
@@ -134,7 +134,7 @@ def _dictionaries(sample: DataFrame, max_words: int, min_evidence: float) -> tup
             counts = [np.bincount(codes[chosen], minlength=size) for chosen in (is_toxic, ~is_toxic)]
             yield pa.record_batch([words.vocabulary, *counts], ["word", "toxic", "ordinary"])
 
-    counts = sample.mapInArrow(count, "word string, toxic long, ordinary long")
+    counts = map_slices(sample, count, "word string, toxic long, ordinary long")
     counts = counts.where(F.octet_length("word").between(1, MAX_ENTRY_BYTES)).groupBy("word")
     counts = materialize(counts.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "word-counts")
     totals = counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("toxic", "ordinary"))).first()
