@@ -1,18 +1,18 @@
 """The model's input, the forest and its tuning."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.ml import roles, split, tuning
+from quotemill.ml import forest, roles, split, tuning
 from quotemill.ml.dummies import with_dummy_columns, with_dummy_slots
 from quotemill.ml.encoder import Encoder
 from quotemill.ml.evaluation import precision_report, with_prediction
-from quotemill.ml.forest import BuyModel, ForestSettings, fit_forest
+from quotemill.ml.forest import BuyModel, ForestSettings
 from quotemill.ml.inputs import model_input, zero_filled_features
-from quotemill.ml.scoring import probabilities
 from quotemill.sources.store import NotStoredError
 from tests.samples import INF, NAN, day
 
@@ -87,11 +87,13 @@ def test_an_unknown_ticker_sets_no_dummy(planted):
     assert Encoder.for_input(planted).encode(stranger).first().features.toArray()[2:].sum() == 2
 
 
-def test_a_universe_beyond_the_dummy_limit_is_hashed_and_loses_no_row(planted):
-    assert Encoder.for_input(planted, max_dummies=20).ticker_buckets is None
-    vectors = [row.features.toArray() for row in Encoder.for_input(planted, max_dummies=17).encode(planted).collect()]
-    assert len(vectors) == planted.count()
-    assert {(len(vector), vector[2:].sum()) for vector in vectors} == {(2 + 17, 3)}
+def test_each_of_5000_tickers_keeps_its_own_slot_in_a_reloaded_model(spark, warehouse):
+    columns = ["string(id) AS ticker", f"DATE '{day(0)}' AS date", "double(id) AS rsi", "int(id % 2) AS label"]
+    BuyModel.train(split.with_split(spark.range(5000).selectExpr(*columns)), ForestSettings(1, 1), folder=warehouse.model)
+    encoded = BuyModel.load(warehouse.model).encoder.encode(spark.range(5001).selectExpr(*columns)).collect()
+    slots = {row.ticker: [slot for slot in row.features.indices.tolist() if slot >= 3] for row in encoded}
+    assert slots.pop("5000") == []
+    assert [slots[ticker] for ticker in sorted(slots)] == [[slot] for slot in range(3, 5003)]
 
 
 def test_the_forest_finds_a_planted_signal_in_held_out_rows(model, planted):
@@ -109,13 +111,35 @@ def test_a_loaded_model_scores_like_the_forest_before_it_was_stored(planted, war
     with pytest.raises(NotStoredError):
         BuyModel.load(warehouse.model)
     BuyModel.train(planted, ForestSettings(trees=2, max_depth=1), folder=warehouse.model)
-    BuyModel.train(planted, SETTINGS, folder=warehouse.model)
+    unstored = BuyModel.train(planted, SETTINGS, folder=warehouse.model)
     loaded = BuyModel.load(warehouse.model)
+    assert scores(loaded, planted.select(planted.columns[::-1])) == pytest.approx(scores(unstored, planted), abs=1e-12)
 
-    encoded = loaded.encoder.encode(planted)
-    unstored = fit_forest(split.select_splits(encoded, *split.FITTED), SETTINGS).transform(encoded)
-    expected = [row.probability[1] for row in unstored.orderBy("ticker", "date").collect()]
-    assert scores(loaded, planted.select(planted.columns[::-1])) == pytest.approx(expected, abs=1e-12)
+
+def test_a_score_is_the_mean_over_all_trees_and_needs_no_python(model, planted, capsys):
+    trees = [tree for block in model.forests.values() for tree in block.trees]
+    vectors = [row.features for row in model.encoder.encode(planted).orderBy("ticker", "date").take(5)]
+    expected = [np.mean([tree.predictProbability(vector)[1] for tree in trees]) for vector in vectors]
+    assert len(trees) == SETTINGS.trees
+    assert scores(model, planted)[:5] == pytest.approx(expected, abs=1e-12)
+    model.score(planted).explain()
+    assert not re.search("Arrow|Python|Pandas", capsys.readouterr().out)
+
+
+def test_the_forest_depends_neither_on_the_cluster_size_nor_on_the_layout(spark, planted, monkeypatch):
+    monkeypatch.setattr(forest, "TRAINING_PARTITION_BYTES", 32_000)
+    found = []
+    for cores in (4, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        found.append(scores(BuyModel.train(planted.repartition(cores), SETTINGS), planted))
+    assert found[0] == found[1]
+
+
+def test_the_row_limit_bounds_training_but_not_scoring(planted):
+    limited = BuyModel.train(planted, ForestSettings(trees=3, max_depth=3, max_training_rows=200))
+    (block,) = limited.forests.values()
+    assert block.summary.predictions.count() == pytest.approx(200, abs=40)
+    assert len(scores(limited, planted)) == planted.count()
 
 
 def test_a_history_without_any_rise_scores_zero(planted):
@@ -125,33 +149,14 @@ def test_a_history_without_any_rise_scores_zero(planted):
     assert {(row.predicted_positives, row.precision) for row in report} == {(0, 0.0)}
 
 
-def test_grid_scores_equal_walking_the_first_trees_to_each_depth(spark, model, planted, tmp_path):
-    fitted = model.encoder.encode(split.select_splits(planted, *split.FITTED))
-    fit_forest(fitted, SETTINGS).save(str(tmp_path / "forest"))
-    stored = spark.read.parquet(str(tmp_path / "forest" / "data")).collect()
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in stored}
-
-    def walk(tree, features, depth):
-        node = nodes[tree, 0]
-        while depth and node.leftChild >= 0:
-            value, left = features[node.split.featureIndex], node.split.leftCategoriesOrThreshold
-            goes_left = value <= left[0] if node.split.numCategories < 0 else value in left
-            node, depth = nodes[tree, node.leftChild if goes_left else node.rightChild], depth - 1
-        return node.impurityStats[1] / sum(node.impurityStats)
-
-    depths, sizes = (1, 3, 6), (1, 5, 12)
-    held_out = model.encoder.encode(split.select_splits(planted, "test"))
-    for features, found in held_out.select("features", probabilities(model.nodes, depths, sizes)).collect():
-        votes = {depth: [walk(tree, features, depth) for tree in range(SETTINGS.trees)] for depth in depths}
-        assert found == pytest.approx([np.mean(votes[depth][:size]) for depth in depths for size in sizes], abs=1e-12)
-
-
-def test_the_grid_ends_in_the_full_forest_and_pivots_to_a_matrix(model, planted):
-    grid = tuning.grid_search(planted, depths=(2, 6), sizes=(4, 8, 12)).cache()
+def test_every_grid_cell_is_the_forest_trained_with_its_settings(planted):
+    sizes = (4, 10, 22)
+    grid = tuning.grid_search(planted, depths=(2, 5), sizes=sizes).cache()
     cells = {(row.max_depth, row.n_estimators): row for row in grid.collect()}
-    full = split.select_splits(precision_report(with_prediction(model.score(planted))), "test").first()
     assert len(cells) == 6
-    assert cells[6, 12][2:] == full[1:]
-    matrix = tuning.precision_matrix(grid, (4, 8, 12)).orderBy("max_depth")
-    assert matrix.columns == ["max_depth", "trees_4", "trees_8", "trees_12"]
-    assert [row.trees_8 for row in matrix.collect()] == [cells[2, 8].precision, cells[6, 8].precision]
+    for (depth, size), cell in cells.items():
+        scored = BuyModel.train(planted, ForestSettings(size, depth)).score(planted)
+        assert cell[2:] == split.select_splits(precision_report(with_prediction(scored)), "test").first()[1:]
+    matrix = tuning.precision_matrix(grid, sizes).orderBy("max_depth")
+    assert matrix.columns == ["max_depth", "trees_4", "trees_10", "trees_22"]
+    assert [row.trees_10 for row in matrix.collect()] == [cells[2, 10].precision, cells[5, 10].precision]
