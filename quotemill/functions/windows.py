@@ -44,6 +44,12 @@ def running(aggregate: str, until: int = 0) -> str:
     return f"{aggregate} OVER ({HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND {_bound(until)})"
 
 
+def running_total(value: str, carried: str, resume_if: str | None) -> str:
+    """The running sum. Where ``resume_if`` holds on the first bar, it goes on from that bar's ``carried`` total."""
+    total = running(f"sum({value})")
+    return f"({running(f'first(if({resume_if}, {carried} - ({value}), 0D))')} + {total})" if resume_if else total
+
+
 def unbroken(value: str) -> str:
     """True from the first bar that has the value up to, but excluding, the next bar that lacks it."""
     first_present = running(f"min(if({value} IS NULL, NULL, date))")

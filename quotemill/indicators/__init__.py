@@ -6,7 +6,7 @@ from quotemill.indicators.panel import Indicator, with_indicators
 __all__ = ["Indicator", "candles", "cycles", "smoothed", "standard_indicators", "windowed", "with_indicators"]
 
 
-def standard_indicators() -> list[Indicator]:
+def standard_indicators(resume_if: str | None = None) -> list[Indicator]:
     """The indicators of the feature table with their usual periods: 55 columns, candle patterns aside."""
     return [
         smoothed.directional_movement(),
@@ -23,8 +23,8 @@ def standard_indicators() -> list[Indicator]:
         windowed.percent_range(),
         smoothed.trix(),
         windowed.ultimate_oscillator(),
-        smoothed.accumulation_distribution(),
-        windowed.on_balance_volume(),
+        smoothed.accumulation_distribution(resume_if=resume_if),
+        windowed.on_balance_volume(resume_if),
         smoothed.average_true_range(),
         cycles.cycle_period(),
         cycles.cycle_phase(),

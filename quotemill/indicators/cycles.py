@@ -1,7 +1,8 @@
 """The dominant cycle of the close, after Ehlers, *Rocket Science for Traders* (2001).
 
 The period measured on one bar tunes the filters of the next, so the measurement is a recurrence. Every
-series is 0 before the bar on which the measurement starts. Angles are degrees.
+series is 0 before the bar on which the measurement starts. A resumed ticker instead brings these series along for
+its first 63 bars. Angles are degrees.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,7 @@ import numpy as np
 from quotemill.functions.numeric import only_if
 from quotemill.functions.windows import lag
 from quotemill.indicators.panel import Indicator
-from quotemill.indicators.recurrences import Derivation, earlier
+from quotemill.indicators.recurrences import Derivation, Feedback, earlier
 from quotemill.indicators.windowed import BAR_NUMBER
 
 # The bars on which each measurement starts, and those from which it has settled enough to be reported.
@@ -36,10 +37,9 @@ _WEIGHTED_CLOSE = {
 def cycle_period() -> Indicator:
     """The length of the dominant cycle in bars, and the two components of its phasor."""
     reported = f"_bar >= {PERIOD_REPORTED}"
-    measured = ("_period", "_in_phase", "_quadrature")
     return Indicator(
         helpers=[_WEIGHTED_CLOSE],
-        steps=[Derivation(measured, _measure_period, ("_weighted",), (PERIOD_START,))],
+        steps=[_period_step("", PERIOD_START)],
         outputs={
             "ht_dcperiod": only_if(reported, "_period"),
             "ht_phasor_inphase": only_if(reported, "_in_phase"),
@@ -53,7 +53,7 @@ def cycle_phase() -> Indicator:
     reported = f"_bar >= {PHASE_REPORTED}"
     return Indicator(
         helpers=[_WEIGHTED_CLOSE],
-        steps=[_phase_step()],
+        steps=_phase_steps(),
         outputs={
             "ht_dcphase": only_if(reported, "_phase"),
             "ht_sine_sine": only_if(reported, "sin(radians(_phase))"),
@@ -78,11 +78,16 @@ def trend_mode() -> Indicator:
         WHEN _since_crossing < _phase_period / 2 THEN 0
         WHEN _phase_step > {MIN_CHANGE}D * {pace} AND _phase_step < {MAX_CHANGE}D * {pace} THEN 0
         ELSE 1 END"""
-    return Indicator(helpers=[_WEIGHTED_CLOSE], steps=[_phase_step(), context], outputs={"ht_trendmod": mode})
+    return Indicator(helpers=[_WEIGHTED_CLOSE], steps=[*_phase_steps(), context], outputs={"ht_trendmod": mode})
 
 
-def _phase_step() -> Derivation:
-    return Derivation(("_phase", "_phase_period"), _measure_phase, ("_weighted",))
+def _period_step(prefix: str, start: int) -> Feedback:
+    series = ("period", "in_phase", "quadrature", "detrended", "i", "q", "real", "imaginary", "raw_period")
+    return Feedback(tuple(f"{prefix}_{name}" for name in series), _measure_period, ("_weighted",), (start,))
+
+
+def _phase_steps() -> list[Feedback]:
+    return [_period_step("_phase", PHASE_START), Feedback(("_phase",), _measure_phase, ("_weighted", "_phase_period"))]
 
 
 def _quarter_turn(series: np.ndarray, bar: int) -> np.ndarray:
@@ -91,34 +96,33 @@ def _quarter_turn(series: np.ndarray, bar: int) -> np.ndarray:
     return OUTER_TAP * now + INNER_TAP * two_back - INNER_TAP * four_back - OUTER_TAP * six_back
 
 
-def _measure_period(prices: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
+def _measure_period(series: list[np.ndarray], resumed: np.ndarray, prices: np.ndarray, start: int) -> None:
     """The homodyne discriminator: the period follows from how far the phasor turned since the last bar."""
-    prices = _zero_before(prices, start)
-    detrended, in_phase, quadrature, smoothed = np.zeros((4, *prices.shape))
-    i = q = real = imaginary = period = np.zeros(prices.shape[1])
+    smoothed, in_phase, quadrature, detrended, i, q, real, imaginary, period = series
+    prices = np.where(resumed, prices, _zero_before(prices, start))
     for bar in range(start, len(prices)):
-        gain = 0.075 * period + 0.54
+        last = bar - 1
+        gain = 0.075 * period[last] + 0.54
         detrended[bar] = _quarter_turn(prices, bar) * gain
         quadrature[bar] = _quarter_turn(detrended, bar) * gain
         in_phase[bar] = detrended[bar - 3]
 
-        last_i, last_q = i, q
-        i = 0.2 * (in_phase[bar] - _quarter_turn(quadrature, bar) * gain) + 0.8 * i
-        q = 0.2 * (quadrature[bar] + _quarter_turn(in_phase, bar) * gain) + 0.8 * q
-        real = 0.2 * (i * last_i + q * last_q) + 0.8 * real
-        imaginary = 0.2 * (i * last_q - q * last_i) + 0.8 * imaginary
+        i[bar] = 0.2 * (in_phase[bar] - _quarter_turn(quadrature, bar) * gain) + 0.8 * i[last]
+        q[bar] = 0.2 * (quadrature[bar] + _quarter_turn(in_phase, bar) * gain) + 0.8 * q[last]
+        real[bar] = 0.2 * (i[bar] * i[last] + q[bar] * q[last]) + 0.8 * real[last]
+        imaginary[bar] = 0.2 * (i[bar] * q[last] - q[bar] * i[last]) + 0.8 * imaginary[last]
 
-        estimate = np.where(np.logical_and(real, imaginary), 360 / np.degrees(np.arctan(imaginary / real)), period)
-        estimate = np.minimum(np.maximum(estimate, MIN_CHANGE * period), MAX_CHANGE * period)
-        period = 0.2 * np.minimum(np.maximum(estimate, MIN_PERIOD), MAX_PERIOD) + 0.8 * period
-        smoothed[bar] = 0.33 * period + 0.67 * smoothed[bar - 1]
-    return smoothed, in_phase, quadrature
+        turn = np.degrees(np.arctan(imaginary[bar] / real[bar]))
+        estimate = np.where(np.logical_and(real[bar], imaginary[bar]), 360 / turn, period[last])
+        estimate = np.minimum(np.maximum(estimate, MIN_CHANGE * period[last]), MAX_CHANGE * period[last])
+        period[bar] = 0.2 * np.minimum(np.maximum(estimate, MIN_PERIOD), MAX_PERIOD) + 0.8 * period[last]
+        smoothed[bar] = 0.33 * period[bar] + 0.67 * smoothed[last]
 
 
-def _measure_phase(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The phase of the Fourier component that spans the last full cycle, and that cycle's period."""
-    period = _measure_period(prices, PHASE_START)[0]
-    prices = _zero_before(prices, PHASE_START)
+def _measure_phase(series: list[np.ndarray], resumed: np.ndarray, prices: np.ndarray, period: np.ndarray) -> None:
+    """The phase of the Fourier component that spans the last full cycle."""
+    (phase,) = series
+    prices = np.where(resumed, prices, _zero_before(prices, PHASE_START))
 
     def fourier_sum(wave: np.ufunc) -> np.ndarray:
         total = _cycle_sum(prices, period, lambda back, length: wave(np.radians(360 * back / length)))
@@ -126,12 +130,12 @@ def _measure_phase(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     sine, cosine = fourier_sum(np.sin), fourier_sum(np.cos)
     correction = 90 + 360 / period + np.where(cosine < 0, 180, 0)
-    phase = _zero_before(_wrapped(np.degrees(np.arctan(sine / cosine)) + correction), PHASE_START)
-    undefined = _zero_before(cosine == 0, PHASE_START)
+    measured = np.arange(len(prices))[:, None] >= np.where(resumed, PHASE_REPORTED, PHASE_START)
+    np.copyto(phase, _wrapped(np.degrees(np.arctan(sine / cosine)) + correction), where=measured)
+    undefined = measured & (cosine == 0)
     for bar in np.flatnonzero(undefined.any(axis=1)):
         continued = _wrapped(phase[bar - 1] + 90 * np.sign(sine[bar]) + correction[bar])
         np.copyto(phase[bar], continued, where=undefined[bar])
-    return phase, period
 
 
 def _trend_context(close: np.ndarray, phase: np.ndarray, period: np.ndarray) -> tuple[np.ndarray, ...]:

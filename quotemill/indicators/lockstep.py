@@ -4,34 +4,40 @@ A recurrence must go through a history bar by bar, but tickers do not depend on
 tickers side by side in a matrix with a row per bar, and each step is one array operation over all of them.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from quotemill.functions.formulas import quoted
 from quotemill.indicators.recurrences import Step
 
 # Bounds a worker's memory: no matrix has more cells than this, unless it holds a single history.
-MAX_CELLS = 400_000
+MAX_CELLS = 200_000
 
 
 def with_recurrences(
-    bars: DataFrame, steps: Sequence[Step], resume_if: str | None = None, max_cells: int = MAX_CELLS
+    bars: DataFrame,
+    steps: Sequence[Step],
+    resume_if: str | None = None,
+    max_cells: int = MAX_CELLS,
+    wanted: Container[str] | None = None,
 ) -> DataFrame:
-    """Run the steps on each ticker's history and add or replace their outputs, with NaN as null.
+    """Run the steps on each ticker's history and add or replace their outputs, or the ``wanted`` ones, NaN as null.
 
-    Spark drops the shuffle and the sort if window formulas have already arranged the rows that way.
+    Only the columns that the steps read go to Python. Spark drops the shuffle and the sort if window formulas have
+    already arranged the rows that way.
     """
-    outputs = [name for step in steps for name in step.outputs]
+    outputs = [name for step in steps for name in step.outputs if wanted is None or name in wanted]
     used = [name for name in bars.columns if any(name in (*step.inputs, *step.outputs) for step in steps)]
-    kept = [name for name in bars.columns if name not in outputs]
-    schema = StructType([*(bars.schema[name] for name in kept), *(StructField(name, DoubleType()) for name in outputs)])
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, lengths in _whole_histories(batches, max_cells):
+    @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in outputs]))
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for block, lengths in _whole_histories(map(pa.RecordBatch.from_struct_array, batches), max_cells):
             lane = np.repeat(np.arange(len(lengths)), lengths)
             _require_one_bar_per_date(block, lane)
             firsts = np.cumsum(lengths) - lengths
@@ -46,9 +52,13 @@ def with_recurrences(
                     series.update(zip(step.outputs, step.evaluate(series, resumed), strict=True))
 
             added = [pa.array(series[name].take(cell), from_pandas=True) for name in outputs]
-            yield from pa.table([*block.select(kept).columns, *added], names=[*kept, *outputs]).to_batches()
+            yield pa.StructArray.from_arrays(added, outputs)
 
-    return bars.repartition("ticker").sortWithinPartitions("ticker", "date").mapInArrow(run, schema)
+    # A row's result depends on the rows before it. Unless Spark is told so, it may drop the sort or filter first.
+    results = run.asNondeterministic()(F.struct("ticker", "date", *used, *filter(None, [resume_if])))
+    in_order = bars.repartition("ticker").sortWithinPartitions("ticker", "date")
+    kept = [quoted(name) for name in bars.columns if name not in outputs]
+    return in_order.withColumn("_results", results).selectExpr(*kept, "_results.*")
 
 
 def _require_one_bar_per_date(block: pa.Table, lane: np.ndarray) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from quotemill.functions.formulas import Formulas, quoted, with_formulas
 from quotemill.functions.windows import has_window
 from quotemill.indicators.lockstep import with_recurrences
-from quotemill.indicators.recurrences import Smoothing, Step
+from quotemill.indicators.recurrences import Derivation, Step
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,8 @@ def output_columns(indicators: Iterable[Indicator]) -> list[str]:
 
 
 def state_columns(indicators: Iterable[Indicator]) -> list[str]:
-    """The running averages from which these indicators can be carried forward."""
-    return [step.output for step in _distinct_steps(indicators) if isinstance(step, Smoothing)]
+    """The running averages and filter values from which these indicators can be carried forward."""
+    return [name for step in _distinct_steps(indicators) if not isinstance(step, Derivation) for name in step.outputs]
 
 
 def with_indicators(bars: DataFrame, indicators: Sequence[Indicator], resume_if: str | None = None) -> DataFrame:
@@ -50,6 +50,7 @@ def with_indicators(bars: DataFrame, indicators: Sequence[Indicator], resume_if:
 
     ``resume_if`` names a boolean column. A ticker whose first row has it set continues from the values of
     that row's :func:`state_columns` instead of warming up; ``bars`` must hold these, and gets them updated.
+    The cycle indicators need them on the first 63 rows.
     """
     outputs = output_columns(indicators)
     repeated = [name for name, count in Counter([*bars.columns, *outputs]).items() if count > 1]
@@ -65,8 +66,9 @@ def with_indicators(bars: DataFrame, indicators: Sequence[Indicator], resume_if:
     steps = _distinct_steps(indicators)
     if steps:
         mentioned = re.findall(r"\w+", " ".join(last.values()))
-        needed = {*bars.columns, *outputs, *mentioned, *(name for step in steps for name in step.inputs)}
-        rows = with_recurrences(rows.drop(*(set(rows.columns) - needed)), steps, resume_if)
+        wanted = {*bars.columns, *outputs, *mentioned}
+        unused = set(rows.columns) - wanted - {name for step in steps for name in step.inputs}
+        rows = with_recurrences(rows.drop(*unused), steps, resume_if, wanted=wanted)
     return rows.selectExpr(
         *(f"{last[name]} AS {name}" if name in last else quoted(name) for name in (*bars.columns, *outputs))
     )

@@ -117,7 +117,30 @@ class Derivation:
         return result if isinstance(result, tuple) else (result,)
 
 
-Step = Smoothing | Derivation
+@dataclass(frozen=True)
+class Feedback:
+    """A step whose ``function`` fills several series in place, each bar from what they hold on earlier bars.
+
+    It is called with these series, the resumed tickers, the ``inputs`` series and then ``arguments``.
+    """
+
+    outputs: tuple[str, ...]
+    function: Callable[..., None]
+    inputs: tuple[str, ...]
+    arguments: tuple[float, ...] = ()
+
+    def evaluate(self, series: Mapping[str, np.ndarray], resumed: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """The series start as 0, or for a ``resumed`` ticker as what its output columns hold."""
+        inputs = [series[name] for name in self.inputs]
+        if resumed is None:
+            resumed, filled = np.zeros(inputs[0].shape[1], bool), [np.zeros_like(inputs[0]) for _ in self.outputs]
+        else:
+            filled = [np.where(resumed, series[name], 0.0) for name in self.outputs]
+        self.function(filled, resumed, *inputs, *self.arguments)
+        return tuple(filled)
+
+
+Step = Smoothing | Derivation | Feedback
 
 
 def earlier(values: np.ndarray, bars: int, before_start: float = np.nan) -> np.ndarray:

@@ -7,7 +7,7 @@ definitions follow Wilder, *New Concepts in Technical Trading Systems* (1978), w
 import numpy as np
 
 from quotemill.functions.numeric import only_if, ratio_or_zero
-from quotemill.functions.windows import lag, running, unbroken
+from quotemill.functions.windows import lag, running_total, unbroken
 from quotemill.indicators.panel import Indicator
 from quotemill.indicators.recurrences import Derivation, Exponential, Smoothing, WilderMean, WilderSum, earlier
 from quotemill.indicators.windowed import PREVIOUS_CLOSE, TRUE_RANGE
@@ -117,11 +117,14 @@ def directional_movement(bars: int = 14) -> Indicator:
     )
 
 
-def accumulation_distribution(fast: int = 3, slow: int = 10) -> Indicator:
-    """The running sum of volume weighted by where each bar closed in its range, and its oscillator."""
+def accumulation_distribution(fast: int = 3, slow: int = 10, resume_if: str | None = None) -> Indicator:
+    """The running sum of volume weighted by where each bar closed in its range, and its oscillator.
+
+    A resumed ticker starts from ``_ad_total``.
+    """
     weighted = "if(high > low, volume * ((close - low) - (high - close)) / (high - low), 0D)"
     return Indicator(
-        helpers=[{"_ad": only_if(unbroken("high + low + volume"), running(f"sum({weighted})"))}],
+        helpers=[{"_ad": only_if(unbroken("high + low + volume"), running_total(weighted, "_ad_total", resume_if))}],
         steps=[
             Smoothing("_ad_fast", "_ad", Exponential.over(fast, seed_bars=1)),
             Smoothing("_ad_slow", "_ad", Exponential.over(slow, seed_bars=1)),

@@ -5,7 +5,7 @@ A value is null during warm-up and while a price that it uses is missing from it
 
 from quotemill.functions.formulas import Formulas
 from quotemill.functions.numeric import only_if, ratio_or_zero
-from quotemill.functions.windows import bar_number, lag, rolling, running, trailing, unbroken
+from quotemill.functions.windows import bar_number, lag, rolling, running_total, trailing, unbroken
 from quotemill.indicators.panel import Indicator
 
 BAR_NUMBER = {"_bar": bar_number()}
@@ -176,15 +176,15 @@ def ultimate_oscillator(short: int = 7, medium: int = 14, long: int = 28) -> Ind
     )
 
 
-def on_balance_volume() -> Indicator:
+def on_balance_volume(resume_if: str | None = None) -> Indicator:
     """The first volume, plus each later one on a rising close and minus it on a falling one.
 
-    It is null for good once a volume is missing after it has started.
+    It is null for good once a volume is missing after it has started. A resumed ticker starts from ``_obv_total``.
     """
     signed = "if(_volume_1 IS NULL, volume, signum(close - _close_1) * volume)"
     return Indicator(
         helpers=[{**PREVIOUS_CLOSE, "_volume_1": lag("volume")}],
-        outputs={"obv": only_if(unbroken("volume"), running(f"sum({signed})"))},
+        outputs={"obv": only_if(unbroken("volume"), running_total(signed, "_obv_total", resume_if))},
     )
 
 

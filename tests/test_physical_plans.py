@@ -29,7 +29,14 @@ def test_all_features_share_one_shuffle_by_ticker_after_repeats_are_collapsed(sp
     assert shuffle_keys(plan) == ["ticker, date", "ticker"]
     assert "partial_max_by" in plan and "SortAggregate" not in plan
     assert plan.count("+- Sort ") == 1
-    assert plan.count("MapInArrow") == 1
+    (sent,) = re.findall(r"ArrowEvalPython \[run\(struct\((.*?)\)", plan)
+    assert "more fields" not in sent and sent.count("#") == 10
+
+
+def test_histograms_per_ticker_reuse_the_scan_and_shuffle_of_their_input(spark, small_dir, plan_of):
+    plan = plan_of(exploration.future_growth_histogram(spark, small_dir))
+    assert plan.count("FileScan parquet [bar_id") == 1
+    assert shuffle_keys(plan) == ["ticker, date", "ticker"]
 
 
 def test_a_universe_too_large_to_broadcast_costs_the_bars_no_further_shuffle(spark, small_dir, plan_of):
