@@ -46,7 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Ingest, build features, train and score; print the latest top and bottom picks."""
     stages = refresh.Stages(options.ingest, options.transform, options.train)
-    picks = refresh.run(LandedData(spark, options.landed, options.format), warehouse, stages, _settings(options))
+    landed, inbox = LandedData(spark, options.landed, options.format), options.inbox and Folder(spark, options.inbox)
+    picks = refresh.run(landed, warehouse, stages, _settings(options), inbox, options.inbox_format)
     return picks.orderBy(picks.report.desc(), "position")
 
 
@@ -67,11 +68,11 @@ def _trial(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespac
 
 
 def _merge(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Merge an inbox of downloaded CSV lines into the stored daily bars."""
+    """Merge downloads into the stored daily bars, and bring the stock table up to date with them."""
     if options.start_from:
-        downloads.store_daily_bars(LandedData(spark, options.start_from).bars(), warehouse)
-    downloads.merge_downloads(Folder(spark, options.inbox), warehouse)
-    return downloads.daily_bars(warehouse).read().groupBy("action").count().orderBy("action")
+        downloads.merge_bars(LandedData(spark, options.start_from).bars(), warehouse)
+    downloads.merge_downloads(Folder(spark, options.inbox), warehouse, options.inbox_format)
+    return downloads.with_origin(warehouse.daily_bars.read()).groupBy("action").count().orderBy("action")
 
 
 def _update(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -94,7 +95,7 @@ def _stream(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespa
 
 
 def _settings(options: argparse.Namespace) -> ForestSettings:
-    return ForestSettings(options.trees, options.max_depth, options.seed)
+    return ForestSettings(options.trees, options.max_depth, options.seed, options.max_training_rows)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -110,6 +111,10 @@ def _parser() -> argparse.ArgumentParser:
     forest.add_argument("--trees", type=int, default=ForestSettings.trees)
     forest.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
     forest.add_argument("--seed", type=int, default=ForestSettings.seed)
+    forest.add_argument("--max-training-rows", type=int, default=ForestSettings.max_training_rows)
+
+    inbox = argparse.ArgumentParser(add_help=False)
+    inbox.add_argument("--inbox-format", default="json", choices=downloads.INBOX_FORMATS)
 
     parser = argparse.ArgumentParser(prog="quotemill", description="Daily market analytics on Spark.")
     commands = parser.add_subparsers(required=True, dest="command")
@@ -119,15 +124,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    daily = command("refresh", _refresh, landed, forest)
+    daily = command("refresh", _refresh, landed, forest, inbox)
+    daily.add_argument("--inbox", help="folder of fresh downloads to merge first")
     for stage in ("ingest", "transform", "train"):
         daily.add_argument(f"--no-{stage}", dest=stage, action="store_false", help="load this stage instead")
     command("explore", _explore)
     command("tune", _tune)
     command("trial", _trial, forest)
-    merge = command("merge", _merge)
-    merge.add_argument("--inbox", required=True, help="folder of lines as JSON records")
-    merge.add_argument("--start-from", metavar="LANDED", help="first store the current bars of this landed folder")
+    merge = command("merge", _merge, inbox)
+    merge.add_argument("--inbox", required=True, help="folder of downloads")
+    merge.add_argument("--start-from", metavar="LANDED", help="first merge the bars of this landed folder")
     command("update", _update, landed).add_argument("table", choices=list(MAINTAINED_TABLES))
     stream = command("stream", _stream)
     stream.add_argument("table", choices=["current_bars", "line_tally", *MAINTAINED_TABLES])

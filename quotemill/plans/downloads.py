@@ -3,20 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.bars import BAR_KEY, OHLCV, current_bars
+from quotemill.functions.formulas import with_formulas
+from quotemill.operators.bars import BAR_KEY, MEASURES
+from quotemill.plans.incremental import maintained_price_features
+from quotemill.plans.maintenance import VERSIONS, upsert_deliveries, versioned_bars
 from quotemill.plans.warehouse import Warehouse
 from quotemill.sources.folders import Folder
-from quotemill.sources.provider_csv import MALFORMED, NUMBER_FIELDS, OK, parse_lines, read_lines
+from quotemill.sources.provider_csv import MALFORMED, NUMBER_FIELDS, OK, parse_lines, read_downloads, read_lines
 from quotemill.sources.store import StoredTable
 
+# Numbered lines as JSON records or CSV rows, or the provider's own files in a folder per ticker and exchange zone.
+INBOX_FORMATS = ("json", "csv", "raw")
 
-def ingest_downloads(inbox: Folder, warehouse: Warehouse) -> DataFrame:
+
+def ingest_downloads(inbox: Folder, warehouse: Warehouse, inbox_format: str = "json") -> DataFrame:
     """Parse and store the inbox's lines, and return them with their status.
 
     One pass writes a folder per status: ``status=ok`` is the typed table of good bars and
-    ``status=malformed`` the quarantine. Lines are keyed by ``line_id``, so ingesting twice doubles nothing.
+    ``status=malformed`` the quarantine. Lines are keyed by ``line_id``, so ingesting numbered lines twice doubles
+    nothing. Those of ``raw`` files are numbered on from the last stored line, and so count as the newest.
     """
-    draft = parsed_lines(warehouse).draft_upsert(parse_lines(read_lines(inbox)))
+    table = parsed_lines(warehouse)
+    if inbox_format == "raw":
+        last_line_id = table.read().agg(F.max("line_id")).first()[0] if table.exists() else None
+        lines = read_downloads(inbox, last_line_id or 0)
+    else:
+        lines = read_lines(inbox, inbox_format)
+    draft = table.draft_upsert(parse_lines(lines))
     draft.commit()
     return draft.read()
 
@@ -37,23 +50,43 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select("line_id", "ticker", "exchange_zone", F.col("rejected_line").alias("line"))
 
 
-def daily_bars(warehouse: Warehouse) -> StoredTable:
-    """The bar table that downloads are merged into. ``action`` says what the last merge of a row did."""
-    return warehouse.table("daily_bars", BAR_KEY)
+def with_merged_downloads(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The current version of every delivered bar, with all downloads that were ever merged laid over them."""
+    bars = versioned_bars(deliveries)
+    if not warehouse.daily_bars.exists():
+        return bars
+    both = bars.unionByName(warehouse.daily_bars.read().where("line_id IS NOT NULL"))
+    downloaded_first = [F.max_by(name, F.col("line_id").isNotNull()).alias(name) for name in MEASURES]
+    return both.groupBy(*BAR_KEY).agg(*downloaded_first, *(F.max(name).alias(name) for name in VERSIONS))
 
 
-def store_daily_bars(deliveries: DataFrame, warehouse: Warehouse) -> None:
-    """Start :func:`daily_bars` from the current version of every delivered bar, marked ``kept``."""
-    daily_bars(warehouse).replace(current_bars(deliveries).select(*BAR_KEY, *OHLCV, F.lit("kept").alias("action")))
+def merge_bars(deliveries: DataFrame, warehouse: Warehouse) -> None:
+    """Upsert landed bars or accepted lines into the daily bars, and bring a stored stock table up to date."""
+    if warehouse.price_features.exists():
+        maintained_price_features(warehouse, warehouse.universe.read()).apply(deliveries)
+    else:
+        upsert_deliveries(deliveries, warehouse.daily_bars)
 
 
-def merge_downloads(inbox: Folder, warehouse: Warehouse) -> None:
-    """Ingest the inbox and upsert each day's newest good line as ``inserted`` or ``updated``.
+def merge_downloads(inbox: Folder, warehouse: Warehouse, inbox_format: str = "json") -> None:
+    """Ingest the inbox and merge each day's newest good line, which replaces all measures, also with nulls.
 
-    A line replaces all five measures, also with nulls. A stopped merge changes nothing and can be run again.
+    An older line never replaces a newer one, so inboxes can be merged in any order and more than once.
+    A stopped merge can simply be run again.
     """
-    table = daily_bars(warehouse)
-    changes = current_bars(accepted_bars(ingest_downloads(inbox, warehouse)), version="line_id")
-    stored = table.read() if table.exists() else changes.limit(0)
-    known = stored.select(*BAR_KEY, F.lit("updated").alias("action"))
-    table.upsert(changes.select(*BAR_KEY, *OHLCV).join(known, list(BAR_KEY), "left").fillna("inserted", "action"))
+    merge_bars(accepted_bars(ingest_downloads(inbox, warehouse, inbox_format)), warehouse)
+
+
+def with_origin(daily_bars: DataFrame) -> DataFrame:
+    """Add ``source`` (``stored`` or ``download``) and ``action``: what the downloads did to the landed bars."""
+    origin = {
+        "source": "if(line_id IS NULL, 'stored', 'download')",
+        "action": "CASE WHEN line_id IS NULL THEN 'kept' WHEN bar_id IS NULL THEN 'inserted' ELSE 'updated' END",
+    }
+    return with_formulas(daily_bars, origin)
+
+
+def with_source(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add to rows that derive from the daily bars the ``source`` of their own bar."""
+    downloaded = with_origin(warehouse.daily_bars.read().where("line_id IS NOT NULL")).select(*BAR_KEY, "source")
+    return rows.join(downloaded, list(BAR_KEY), "left").fillna("stored", "source")

@@ -6,28 +6,37 @@ stopped half-way is simply done again, and one that is repeated finds nothing to
 """
 
 import datetime as dt
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Container, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.formulas import with_formulas
 from quotemill.operators.bars import BAR_KEY, MEASURES, current_bars, since
-from quotemill.sources.store import StoredTable, overlay
+from quotemill.sources.store import NotStoredError, StoredTable, overlay
+
+# What makes one version of a bar newer than another, in this order. So a download beats any landed bar.
+VERSIONS = ("line_id", "bar_id")
 
 
 @dataclass(frozen=True)
 class Update:
-    """All current ``bars``, and those among them that just ``changed``; ``None`` on a table's first load."""
+    """The bars that just ``changed`` and their ``years``; ``changed`` is ``None`` when a table is built whole.
+
+    ``bars(years)`` gives all current bars of some years, or with ``None`` of all.
+    """
 
-    bars: DataFrame
-    changed: DataFrame | None
+    bars: Callable[[Container[int] | None], DataFrame]
+    changed: DataFrame | None = None
+    years: frozenset[int] | None = None
+    cleanup: ExitStack = field(default_factory=ExitStack)
 
-    def touched(self, column: str) -> DataFrame:
-        """All bars of the tickers, or of the dates, that have a changed bar."""
-        if self.changed is None:
-            return self.bars
-        return self.bars.join(self.changed.select(column).distinct(), column, "left_semi")
+    def on_changed_dates(self) -> DataFrame:
+        """All bars of the dates that have a changed bar."""
+        bars = self.bars(self.years)
+        return bars if self.changed is None else bars.join(self.changed.select("date").distinct(), "date", "left_semi")
 
     def changed_spans(self) -> DataFrame:
         """Each changed ticker's ``_first_change`` and ``_last_change`` date."""
@@ -35,18 +44,29 @@ class Update:
             F.min("date").alias("_first_change"), F.max("date").alias("_last_change")
         )
 
+    def histories(self, tickers: DataFrame) -> DataFrame:
+        """All bars of these tickers. If there are none, no year is read."""
+        return self.bars(() if tickers.isEmpty() else None).join(tickers.select("ticker"), "ticker", "left_semi")
+
+    def held(self, rows: DataFrame) -> DataFrame:
+        """The rows, cached until the update ends. Spark then knows their size and broadcasts them if they are few."""
+        self.cleanup.callback(rows.persist().unpersist)
+        return rows
+
 
 @dataclass(frozen=True)
 class MaintainedTable:
     """A stored table with the function that gives the rows to upsert for an update.
 
     Of the bars it keeps only the ``measures`` that it needs and, if it has a ``start``, none before that.
+    They lie in its own folder unless a ``source`` table is named.
     """
 
     table: StoredTable
     recompute: Callable[[Update], DataFrame]
     measures: Sequence[str] = MEASURES
     start: dt.date | None = None
+    source: StoredTable | None = None
 
     def read(self) -> DataFrame:
         """The rows without their carried state, whose column names begin with an underscore."""
@@ -54,35 +74,73 @@ class MaintainedTable:
         return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
     def apply(self, deliveries: DataFrame) -> None:
-        """Bring the table up to date with these deliveries, which may be late, repeated or outdated."""
-        needed = deliveries.select("bar_id", *BAR_KEY, *self.measures)
-        upsert_deliveries(
-            since(needed, self.start) if self.start else needed,
-            StoredTable(self.table.folder / "applied_bars", BAR_KEY),
-            before_commit=lambda update: self.table.upsert(self.recompute(update)),
-        )
+        """Bring the table up to date with landed bars or downloaded lines, which may be late, repeated or outdated.
+
+        A table that was never built, or whose rebuild was stopped, is built whole. One whose bars are missing
+        cannot be updated, and raises ``NotStoredError``.
+        """
+        bars = self.source or StoredTable(self.table.folder / "applied_bars", BAR_KEY, by_year=True)
+        if self.table.exists() and not bars.exists():
+            raise NotStoredError(f"{self.table.folder.path} lacks the bars that it was built from; rebuild it first.")
+        needed = deliveries.select(*BAR_KEY, *self.measures, _version_column(deliveries))
+        needed = since(needed, self.start) if self.start else needed
+        if self.table.versions.last_replacement_finished():
+            upsert_deliveries(needed, bars, before_commit=lambda update: self.table.upsert(self.recompute(update)))
+        else:
+            upsert_deliveries(needed, bars)
+            self.table.replace(self.recompute(Update(lambda years: bars.read(years).drop(*VERSIONS))))
 
 
 def upsert_deliveries(
     deliveries: DataFrame, bars: StoredTable, before_commit: Callable[[Update], None] | None = None
 ) -> None:
-    """Store the delivered bars that are new, or newer than their stored version."""
-    stored = bars.read() if bars.exists() else None
-    draft = bars.draft_upsert(current_bars(deliveries) if stored is None else newer_bars(deliveries, stored))
-    written = draft.read()
-    if stored is not None and written.isEmpty():
+    """Store the delivered bars that are new, or newer than their stored version. Without news, nothing is written.
+
+    Only the years that the deliveries touch are read.
+    """
+    if not bars.exists():
+        bars.replace(versioned_bars(deliveries))
         return
-    if before_commit:
-        before_commit(Update(written, None) if stored is None else Update(overlay(stored, written, BAR_KEY), written))
-    draft.commit()
+    with ExitStack() as cleanup:
+        news = newer_bars(deliveries, bars.read(_years_of(deliveries))).hint("rebalance").persist()
+        cleanup.callback(news.unpersist)
+        if not (changed_years := _years_of(news)):
+            return
+        draft = bars.draft_upsert(news)
+        changed = draft.read().drop(*VERSIONS)
+
+        def with_changes(years: Container[int] | None) -> DataFrame:
+            wanted = F.year("date").isin([year for year in changed_years if years is None or year in years])
+            return overlay(bars.read(years).drop(*VERSIONS), changed.where(wanted), BAR_KEY)
+
+        if before_commit:
+            before_commit(Update(with_changes, changed, changed_years, cleanup))
+        draft.commit()
+
+
+def versioned_bars(deliveries: DataFrame) -> DataFrame:
+    """The current bars among landed bars or downloaded lines, with both :data:`VERSIONS`, one of them null."""
+    version = _version_column(deliveries)
+    absent = {name: "bigint(NULL)" for name in VERSIONS if name != version}
+    return with_formulas(current_bars(deliveries, version), absent)
 
 
 def newer_bars(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The current bars among the deliveries that ``stored`` lacks or holds in an older version.
 
-    The stored keys are first narrowed to the delivered ones, so a small update scans them but shuffles none.
+    A download keeps the ``bar_id`` of the bar that it replaces. The stored keys are first narrowed to the
+    delivered ones, so a small update scans them but shuffles none.
     """
     key = list(BAR_KEY)
-    versions = stored.select(*key, F.col("bar_id").alias("_stored_id")).join(deliveries.select(key), key, "left_semi")
-    compared = current_bars(deliveries).join(versions, key, "left")
-    return compared.where("_stored_id IS NULL OR bar_id > _stored_id").drop("_stored_id")
+    versions = stored.select(*key, F.struct(*VERSIONS).alias("_stored")).join(deliveries.select(key), key, "left_semi")
+    compared = versioned_bars(deliveries).join(versions, key, "left")
+    newer = compared.where(F.col("_stored").isNull() | (F.struct(*VERSIONS) > F.col("_stored")))
+    return newer.withColumn("bar_id", F.coalesce("bar_id", "_stored.bar_id")).drop("_stored")
+
+
+def _version_column(deliveries: DataFrame) -> str:
+    return next(name for name in VERSIONS if name in deliveries.columns)
+
+
+def _years_of(rows: DataFrame) -> frozenset[int]:
+    return frozenset(rows.agg(F.collect_set(F.year("date"))).first()[0])

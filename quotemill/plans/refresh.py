@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 
 from quotemill.ml.forest import BuyModel, ForestSettings
 from quotemill.ml.inputs import model_input
-from quotemill.operators.bars import union_panels, with_listing
+from quotemill.operators.bars import BAR_KEY, MEASURES, in_universe, union_panels, with_listing
 from quotemill.operators.features import feature_table
 from quotemill.operators.indices import index_features
 from quotemill.operators.macro import macro_features
-from quotemill.operators.prices import stock_table
+from quotemill.operators.prices import price_features, stock_table
 from quotemill.operators.ranking import bottom_picks, daily_rank, top_picks
+from quotemill.plans.downloads import merge_downloads, with_merged_downloads
 from quotemill.plans.parallel import run_side_by_side
 from quotemill.plans.warehouse import Warehouse
+from quotemill.sources.folders import Folder
 from quotemill.sources.landed import BARS_SCHEMA, INDEX_BARS_SCHEMA, MACRO_OBS_SCHEMA, UNIVERSE_SCHEMA, LandedData
 from quotemill.sources.store import Draft, NotStoredError, StoredTable
 
@@ -36,28 +39,45 @@ class Stages:
 
 
 def refresh_sources(landed: LandedData, warehouse: Warehouse) -> None:
-    """Rebuild the stock, index and macro tables and keep a copy of the universe.
+    """Rebuild the daily bars and the stock, index and macro tables, and keep a copy of the universe.
 
+    Downloads that were merged earlier stay in force, and later updates go on from these bars.
     The tables switch over only once all are written, so a failure leaves the stored ones as they were.
     A table that comes out empty keeps its older copy.
     """
-    rebuilt = [
-        (warehouse.price_features, stock_table(landed.bars(), landed.universe())),
-        (warehouse.index_features, index_features(landed.index_bars())),
-        (warehouse.macro_features, macro_features(landed.macro_obs())),
-        (warehouse.universe, landed.universe()),
-    ]
 
-    def write(target: tuple[StoredTable, DataFrame]) -> Draft | None:
-        table, rows = target
-        draft = table.draft_replacement(rows)
-        if draft.read().isEmpty():
+    def draft(table: StoredTable, rows: DataFrame) -> list[Draft]:
+        written = table.draft_replacement(rows)
+        if written.read().isEmpty():
             log.warning("Nothing to store in %s.", table.folder.path)
-            return None
-        return draft
+            return []
+        return [written]
+
+    def draft_stocks() -> list[Draft]:
+        bars = warehouse.daily_bars.draft_replacement(with_merged_downloads(landed.bars(), warehouse))
+        listed = in_universe(bars.read().select(*BAR_KEY, *MEASURES), landed.universe())
+        stocks = draft(warehouse.price_features, price_features(listed))
+        # A stock table that keeps its older copy also keeps the bars that it was built from.
+        return [bars, *stocks] if stocks or not warehouse.price_features.exists() else []
+
+    writes = [
+        lambda: draft(warehouse.universe, landed.universe()),
+        draft_stocks,
+        lambda: draft(warehouse.index_features, index_features(landed.index_bars())),
+        lambda: draft(warehouse.macro_features, macro_features(landed.macro_obs())),
+    ]
+    for written in chain.from_iterable(run_side_by_side(landed.spark, lambda write: write(), writes)):
+        written.commit()
+
 
-    for draft in filter(None, run_side_by_side(landed.spark, write, rebuilt)):
-        draft.commit()
+def ingest(landed: LandedData, warehouse: Warehouse, downloads: Folder | None, inbox_format: str) -> None:
+    """Merge a folder of downloads, if there is one, and rebuild the source tables with them.
+
+    The downloads go first, so that they reach a stored stock table even if the landed tables cannot be read.
+    """
+    if downloads:
+        merge_downloads(downloads, warehouse, inbox_format)
+    refresh_sources(landed, warehouse)
 
 
 def source_status(warehouse: Warehouse) -> DataFrame:
@@ -125,18 +145,23 @@ def latest_picks(warehouse: Warehouse) -> DataFrame:
 
 
 def run(
-    landed: LandedData, warehouse: Warehouse, stages: Stages = Stages(), settings: ForestSettings = ForestSettings()
+    landed: LandedData,
+    warehouse: Warehouse,
+    stages: Stages = Stages(),
+    settings: ForestSettings = ForestSettings(),
+    downloads: Folder | None = None,
+    inbox_format: str = "json",
 ) -> DataFrame:
-    """Bring the warehouse up to date and return :func:`latest_picks`.
+    """Bring the warehouse up to date with the landed tables and any fresh downloads, and return :func:`latest_picks`.
 
-    If the ingest fails, the run goes on with the stored sources. A feature table whose last write was
-    stopped is rebuilt even if its stage is off. Raises ``NotStoredError`` if a stage can neither be built
-    nor loaded.
+    These are also stored as the report ``latest_picks``. If the ingest fails, the run goes on with the stored
+    sources. A feature table whose last write was stopped is rebuilt even if its stage is off. Raises
+    ``NotStoredError`` if a stage can neither be built nor loaded.
     """
     ingest_error = None
     if stages.ingest:
         try:
-            refresh_sources(landed, warehouse)
+            ingest(landed, warehouse, downloads, inbox_format)
         except (PySparkException, Py4JJavaError) as error:
             log.warning("The ingest failed; falling back to the stored sources: %s", error)
             ingest_error = error
@@ -152,4 +177,6 @@ def run(
     log.info("Training the model." if stages.train else "Loading the model.")
     model = refresh_model(warehouse, settings) if stages.train else BuyModel.load(warehouse.model)
     refresh_scores(warehouse, model)
-    return latest_picks(warehouse)
+    picks = warehouse.report("latest_picks")
+    picks.replace(latest_picks(warehouse))
+    return picks.read()

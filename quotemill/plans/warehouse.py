@@ -30,6 +30,10 @@ class Warehouse:
         """The table of that name."""
         return StoredTable(self.folder / name, key, partition_by)
 
+    def bar_table(self, name: str) -> StoredTable:
+        """The table of that name with a row per ticker and date, stored by year."""
+        return StoredTable(self.folder / name, BAR_KEY, by_year=True)
+
     def report(self, name: str) -> StoredTable:
         """The report of that name."""
         return self.table(f"reports/{name}")
@@ -38,9 +42,14 @@ class Warehouse:
     def universe(self) -> StoredTable:
         return self.table("universe", ["ticker"])
 
+    @property
+    def daily_bars(self) -> StoredTable:
+        """The landed and downloaded bars that ``price_features`` was built from."""
+        return self.bar_table("daily_bars")
+
     @property
     def price_features(self) -> StoredTable:
-        return self.table("price_features", BAR_KEY)
+        return self.bar_table("price_features")
 
     @property
     def index_features(self) -> StoredTable:
@@ -52,7 +61,7 @@ class Warehouse:
 
     @property
     def feature_table(self) -> StoredTable:
-        return self.table("feature_table", BAR_KEY)
+        return self.bar_table("feature_table")
 
     @property
     def model(self) -> Folder:
@@ -60,4 +69,4 @@ class Warehouse:
 
     @property
     def scores(self) -> StoredTable:
-        return self.table("scores", BAR_KEY)
+        return self.bar_table("scores")

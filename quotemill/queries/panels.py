@@ -6,7 +6,9 @@ from quotemill.operators.bars import BAR_KEY, OHLCV, current_bars, in_universe,
 from quotemill.operators.prices import stock_table
 from quotemill.plans.refresh import refresh_features, refresh_sources
 from quotemill.plans.warehouse import Warehouse
+from quotemill.sources.folders import Folder, scratch_folder
 from quotemill.sources.landed import LandedData
+from quotemill.sources.provider_csv import land_lines
 
 
 def all_bars(spark: SparkSession, data_dir: str, measures: tuple[str, ...] = OHLCV) -> DataFrame:
@@ -25,6 +27,13 @@ def stock_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_table(landed.bars(), landed.universe())
 
 
+def inbox_of_lines(spark: SparkSession, data_dir: str, file_format: str = "json") -> Folder:
+    """A temporary inbox that holds the downloaded lines as files."""
+    inbox = scratch_folder(spark, "inbox")
+    land_lines(LandedData(spark, data_dir).bar_lines(), inbox, file_format)
+    return inbox
+
+
 def warehouse_with_features(spark: SparkSession, data_dir: str) -> Warehouse:
     """A temporary warehouse that holds the source tables and the feature table."""
     warehouse = Warehouse.temporary(spark)

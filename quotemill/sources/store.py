@@ -5,13 +5,15 @@ table. Here every write goes to a new numbered subfolder and counts only once it
 
     price_features/00000001-full/     all rows
     price_features/00000002-patch/    rows that replace or add to those above, by key
-    price_features/00000003-patch/    no marker: still running or stopped, so ignored
+    price_features/00000003-years/    the whole years that the patches above touched, with these folded in
+    price_features/00000004-patch/    no marker: still running or stopped, so ignored
 
 Nothing is ever deleted. A table has one writer at a time.
 """
 
+import datetime as dt
 import json
-from collections.abc import Sequence
+from collections.abc import Container, Sequence, Set
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,7 +25,8 @@ from quotemill.functions.formulas import quoted
 from quotemill.sources.folders import Folder, write_parquet
 
 MARKER = "_COMMITTED"
-FULL, PATCH = "full", "patch"
+FULL, PATCH, YEARS = "full", "patch", "years"
+PERIOD = "calendar_year"
 
 
 class NotStoredError(LookupError):
@@ -53,10 +56,18 @@ class Versions:
     folder: Folder
 
     def current(self) -> list[Folder]:
-        """The newest finished full version and the finished patches after it; empty if there is none."""
-        finished = self._finished()
-        full = [place for place, name in enumerate(finished) if name.endswith(FULL)]
-        return [self.folder / name for name in finished[full[-1] :]] if full else []
+        """The newest finished full version and those after it that still count; empty if there is none."""
+        current, folded_years = [], set()
+        for name in reversed(self._finished()):
+            version = self.folder / name
+            if name.endswith(FULL):
+                return [version, *reversed(current)]
+            if name.endswith(YEARS) and (years := _years_in(version) - folded_years):
+                folded_years |= years
+                current.append(version)
+            elif name.endswith(PATCH) and not folded_years:
+                current.append(version)
+        return []
 
     def require_current(self) -> list[Folder]:
         """As :meth:`current`, but raising :class:`NotStoredError` instead of coming back empty."""
@@ -76,14 +87,19 @@ class Versions:
         finished = self._finished()
         return bool(finished) and finished[-1] == self._started()[-1]
 
+    def last_replacement_finished(self) -> bool:
+        """False if no full version was ever written, or if the newest one was stopped."""
+        full = [name for name in self._started() if name.endswith(FULL)]
+        return bool(full) and full[-1] in self._finished()
+
     def superseded(self) -> list[str]:
         """Paths that no new reader will open, for a retention job to clear once old readers are done."""
-        current = self.current()
+        current = [version.path for version in self.current()]
         paths = [(self.folder / name).path for name in self._started()]
-        return [path for path in paths if current and path < current[0].path]
+        return [path for path in paths if current and path < current[-1] and path not in current]
 
     def _started(self) -> list[str]:
-        return self.folder.find(f"[0-9]*-{{{FULL},{PATCH}}}")
+        return self.folder.find(f"[0-9]*-{{{FULL},{PATCH},{YEARS}}}")
 
     def _finished(self) -> list[str]:
         return [marker.split("/")[0] for marker in self.folder.find(f"[0-9]*/{MARKER}")]
@@ -94,12 +110,14 @@ class StoredTable:
     """A Parquet table that can be replaced whole or upserted by ``key``.
 
     An upsert writes only the changed rows and reading merges them in. After ``max_patches`` upserts the
-    next one first folds them into a full version, which keeps reads cheap.
+    next one first folds them in, which keeps reads cheap. A table that is stored ``by_year`` of the ``date`` in
+    its key can be read for some years alone, and folding rewrites only the years that changed.
     """
 
     folder: Folder
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    by_year: bool = False
     max_patches: int = 8
     compression: str = "zstd"
 
@@ -111,11 +129,23 @@ class StoredTable:
         """Whether there is a finished copy."""
         return bool(self.versions.current())
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change what the DataFrame returns."""
-        full, *patches = self.versions.require_current()
-        schema = StructType.fromJson(json.loads(full.read_text(MARKER)))
-        rows, *changes = [_scan(version, schema) for version in (full, *patches)]
+    def read(self, years: Container[int] | None = None) -> DataFrame:
+        """The rows as of now; of a table stored by year, optionally just some ``years``, and no others are opened.
+
+        Later writes do not change what the DataFrame returns.
+        """
+        versions = self.versions.require_current()
+        schema = StructType.fromJson(json.loads(versions[0].read_text(MARKER)))
+        settled, changes, replaced = [], [], set()
+        for version in reversed(versions):
+            held = _years_in(version) if self.by_year and (years is not None or len(versions) > 1) else set()
+            unwanted = {year for year in held if year in replaced or years is not None and year not in years}
+            if version.path.endswith(PATCH):
+                changes.insert(0, _scan(version, schema, unwanted))
+            else:
+                settled.append(_scan(version, schema, unwanted))
+                replaced |= held
+        rows = reduce(DataFrame.union, settled)
         return overlay(rows, self._newest(changes), self.key) if changes else rows
 
     def replace(self, rows: DataFrame) -> None:
@@ -137,13 +167,18 @@ class StoredTable:
         current = self.versions.current()
         if not current:
             return self.draft_replacement(changes)
-        if len(current) > self.max_patches:
-            self.replace(self.read())
+        patches = [version for version in current if version.path.endswith(PATCH)]
+        if len(patches) >= self.max_patches:
+            if not self.by_year:
+                self.replace(self.read())
+            elif changed_years := set().union(*map(_years_in, patches)):
+                self._write(self.read(changed_years), YEARS).commit()
         return self._write(changes, PATCH)
 
     def _write(self, rows: DataFrame, kind: str) -> Draft:
         target = self.versions.start(kind)
-        write_parquet(rows, target, self.partition_by, self.compression)
+        period = {PERIOD: F.year("date")} if self.by_year else {}
+        write_parquet(rows.withColumns(period), target, [*period, *self.partition_by], self.compression)
         return Draft(target, rows.schema)
 
     def _newest(self, patches: Sequence[DataFrame]) -> DataFrame:
@@ -161,6 +196,17 @@ def overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFram
     return untouched.selectExpr(*map(quoted, rows.columns)).unionByName(changes)
 
 
-def _scan(version: Folder, schema: StructType) -> DataFrame:
+def years_from(first: int) -> range:
+    """That year and all later ones."""
+    return range(first, dt.MAXYEAR + 1)
+
+
+def _years_in(version: Folder) -> set[int]:
+    return {int(name.split("=")[1]) for name in version.find(f"{PERIOD}=*")}
+
+
+def _scan(version: Folder, schema: StructType, unwanted_years: Set[int] = frozenset()) -> DataFrame:
     rows = version.spark.read.schema(schema).parquet(version.path)
+    if unwanted_years:
+        rows = rows.where(f"{PERIOD} NOT IN ({', '.join(map(str, sorted(unwanted_years)))})")
     return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))

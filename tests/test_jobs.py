@@ -68,7 +68,7 @@ def test_streamed_scores_equal_the_batch_scores_of_each_latest_bar(spark, scores
     view = views.latest_scores(odd_warehouse)
     arriving = replay(LandedData(spark, odd_dir).location("bars"), BARS_SCHEMA, batches=2)
     jobs.wait_for(jobs.stream_into(arriving, view))
-    streamed = view.table.read().toPandas().sort_values("ticker")
+    streamed = view.read().toPandas().sort_values("ticker")
     expected = scores.groupby("ticker").tail(1).sort_values("ticker")
     assert streamed.values.tolist() == expected[["ticker", "date", "close", "score"]].values.tolist()
 
@@ -118,7 +118,7 @@ def test_merging_the_same_downloads_again_changes_no_bar(spark, warehouse, odd_d
     assert cli.main([*merge, "--start-from", odd_dir]) == 0
     assert "inserted" in capsys.readouterr().out
     assert cli.main(merge) == 0
-    merged = downloads.daily_bars(warehouse).read().drop("action")
-    assert_same_rows(merged.toArrow(), expected_rows("merge_bar_files", odd_dir).drop("action"))
+    expected = expected_rows("merge_bar_files", odd_dir)
+    assert_same_rows(downloads.with_origin(warehouse.daily_bars.read()).select(expected.column_names).toArrow(), expected)
     quarantine = downloads.quarantined_lines(downloads.parsed_lines(warehouse).read())
     assert_same_rows(quarantine.toArrow(), expected_rows("quarantined_lines", odd_dir))

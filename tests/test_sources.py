@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from quotemill.sources.folders import Folder, materialize, scratch_folder
 from quotemill.sources.landed import BAR_LINES_SCHEMA, LandedData
-from quotemill.sources.provider_csv import parse_lines, read_downloads
+from quotemill.sources.provider_csv import land_lines, parse_lines, read_downloads, read_lines
 from quotemill.sources.store import NotStoredError, StoredTable
 
 STAMP = "2024-01-02 00:00:00+05:30"
@@ -135,6 +135,31 @@ def test_the_newest_upsert_wins_before_and_after_patches_are_folded_in(spark, ta
         assert len(table.versions.current()) <= 1 + table.max_patches
 
 
+def test_folding_rewrites_only_the_years_that_changed(spark, tmp_path):
+    table = StoredTable(Folder(spark, str(tmp_path)), key=["date"], by_year=True, max_patches=2)
+    expected = {dt.date(year, 1, 1): 0 for year in range(2000, 2004)}
+    table.replace(spark.createDataFrame(list(expected.items()), "date DATE, value INT"))
+    for step, year in enumerate([2001, 2003, 2003, 2003, 2003, 2004, 2003], start=1):
+        changes = {dt.date(year, 1, 1): step, dt.date(year, 2, step): step}
+        table.upsert(spark.createDataFrame(list(changes.items()), "date DATE, value INT"))
+        expected |= changes
+        assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
+    assert dict(table.read([2003]).collect()) == {date: value for date, value in expected.items() if date.year == 2003}
+    held = [[name[-4:] for name in version.find("*=*")] for version in table.versions.current()]
+    assert held == [["2000", "2001", "2002", "2003"], ["2001", "2003"], ["2003", "2004"], ["2003"]]
+    assert len(table.versions.superseded()) == 7
+
+
+@pytest.mark.parametrize("file_format", ["json", "csv"])
+def test_any_line_survives_the_inbox(spark, tmp_path, file_format):
+    # Deliberately broken lines, made up for the test.
+    texts = [None, "", " padded ", 'a,"b",\\', "two\nlines\r\n", "#note", "错误"]
+    lines = [(number, " A&B", "UTC", text) for number, text in enumerate(texts)]
+    inbox = Folder(spark, str(tmp_path))
+    land_lines(spark.createDataFrame(lines, BAR_LINES_SCHEMA), inbox, file_format)
+    assert sorted(map(tuple, read_lines(inbox, file_format).collect())) == lines
+
+
 def test_a_stopped_write_leaves_the_old_rows_and_can_be_repeated(spark, table):
     table.replace(frame(spark, ("a", 1, 1.0)))
     changes = frame(spark, ("a", 1, 5.0), ("a", 2, 6.0))
