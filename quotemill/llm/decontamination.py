@@ -119,8 +119,8 @@ def _matches_in_block(texts: DataFrame, items: pa.Table, settings: TilingSetting
             ]
             if found:
                 rows, item_ids, coverages, tiles = map(list, zip(*found))
-                columns = [batch["id"].take(rows), pa.array(item_ids, pa.int64()), coverages, pa.array(tiles, pa.list_(TILE))]
-                yield pa.record_batch(columns, ["id", "item_id", "coverage", "tiles"])
+                columns = [pa.array(item_ids, pa.int64()), coverages, pa.array(tiles, pa.list_(TILE))]
+                yield pa.record_batch([batch["id"].take(rows), *columns], ["id", "item_id", "coverage", "tiles"])
 
     schema = f"id {texts.schema['id'].dataType.simpleString()}, item_id long, coverage double, tiles {TILES_DDL}"
     matches = materialize(map_slices(texts, search, schema), "benchmark-matches")

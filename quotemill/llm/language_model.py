@@ -5,7 +5,6 @@ token. Scoring returns one row per input row, whatever its id, and repeated rows
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.frames import text_of
-from quotemill.llm.shards import MAX_BROADCAST_BYTES, CountTable, ExactCounts
+from quotemill.llm.shards import MAX_BROADCAST_BYTES, CountTable, ExactCounts, Prepare
 from quotemill.llm.text import GOLDEN_RATIO, Words, mixed, offsets_of, ranges, window_keys
 
 END_TOKEN = np.uint64(0x2545F4914F6CDD1D)
@@ -208,7 +207,7 @@ def _totals(batch: pa.RecordBatch, offsets: np.ndarray, **per_token: np.ndarray)
 
 
 def _scored(
-    table: CountTable, documents: DataFrame, id_column: str, text_column: str, prepare: Callable, fields: str, limit: int
+    table: CountTable, documents: DataFrame, id_column: str, text_column: str, prepare: Prepare, fields: str, limit: int
 ) -> DataFrame:
     rows = documents.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long, {fields}"

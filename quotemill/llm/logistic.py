@@ -13,7 +13,9 @@ def log_loss(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(np.logaddexp(0, np.where(labels == 1, -logits, logits)).sum())
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float, prior: np.ndarray | None = None) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, penalty: float, prior: np.ndarray | None = None
+) -> np.ndarray:
     """The weights that minimise the log loss plus ``penalty / 2`` times their squared distance from ``prior``.
 
     Newton's method with step halving. Without rows the result is the prior, which is zero by default.

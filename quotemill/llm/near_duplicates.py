@@ -76,9 +76,8 @@ def with_duplicate_classes(
     """
     classes = Lookup(_classes(documents, settings, id_column, text_column), "classes")
     own_id = F.col(id_column).cast("long")
-    return classes.attach(documents, {"node": own_id}).withColumns(
-        {"class_id": F.coalesce("class_id", own_id), "is_duplicate": F.coalesce(F.col("class_id") != own_id, F.lit(False))}
-    )
+    classified = classes.attach(documents, {"node": own_id}).withColumn("class_id", F.coalesce("class_id", own_id))
+    return classified.withColumn("is_duplicate", ~own_id.eqNullSafe(F.col("class_id")))
 
 
 def drop_near_duplicates(
@@ -108,7 +107,8 @@ def _classes(documents: DataFrame, settings: NearDuplicateSettings, id_column: s
     prints = materialize(texts.select("node", fingerprint.alias("print")), "fingerprints")
     groups = prints.groupBy("print").agg(F.min("node").alias("first"), F.max("node").alias("last"))
     firsts = Lookup(groups.where("first < last").drop("last"), "originals")
-    copies = Lookup(firsts.join(prints, {"print": "print"}, spread_by="node").where("node != first").distinct(), "copies")
+    copied = firsts.join(prints, {"print": "print"}, spread_by="node")
+    copies = Lookup(copied.where("node != first").distinct(), "copies")
 
     sketches = _sketches(copies.attach(texts, {"node": "node", "print": fingerprint}, "left_anti"), settings)
     members, stars = _stars(sketches, settings)
@@ -188,7 +188,8 @@ def _outsider_tiles(
         return None
 
     def placed(rows: DataFrame, block: Column, tile: Column) -> DataFrame:
-        rows = blocks.join(rows, {"pivot": "pivot"}, spread_by="node").withColumn("block", block).withColumn("tile", tile)
+        rows = blocks.join(rows, {"pivot": "pivot"}, spread_by="node")
+        rows = rows.withColumn("block", block).withColumn("tile", tile)
         return rows.selectExpr("pivot", "block * tiles + tile AS tile", "node", "component")
 
     visitors = placed(outsiders, _one_of("blocks"), _each_of("tiles"))

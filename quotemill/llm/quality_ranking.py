@@ -72,9 +72,10 @@ class QualityRanker:
     ) -> "QualityRanker":
         """Learn from at most ``max_pairs`` pairs of texts, chosen by hash. The mean strength among them is 0."""
         texts = pairs.select(text_of(better_column).alias("better"), text_of(worse_column).alias("worse"))
-        chosen = texts.select(F.xxhash64("better", "worse").alias("pair")).distinct().orderBy("pair").limit(max_pairs)
-        sample = texts.join(F.broadcast(chosen), F.xxhash64("better", "worse") == F.col("pair")).dropDuplicates(["pair"])
-        table = sample.select("pair", *(_features(name).alias(name) for name in texts.columns)).toArrow().sort_by("pair")
+        keyed = texts.withColumn("pair", F.xxhash64("better", "worse"))
+        chosen = keyed.select("pair").distinct().orderBy("pair").limit(max_pairs)
+        sample = keyed.join(F.broadcast(chosen), "pair").dropDuplicates(["pair"])
+        table = sample.withColumns({name: _features(name) for name in texts.columns}).toArrow().sort_by("pair")
         features, rows = np.vstack([_matrix(table[name]) for name in texts.columns]), np.arange(len(table))
         return cls._fitted(features, rows, rows + len(table))
 

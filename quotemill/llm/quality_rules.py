@@ -137,7 +137,8 @@ def _find_removals(
         lambda line, at: F.struct(at.alias("number"), _line_key(line).alias("line"), F.length(line).alias("chars")),
     )
     key = [value.alias(name) for name, value in _row_key(id_column, text_column, host_column).items()]
-    outlines = materialize(documents.select(*key, F.xxhash64(host_column).alias("host"), outline.alias("lines")), "lines")
+    outlines = documents.select(*key, F.xxhash64(host_column).alias("host"), outline.alias("lines"))
+    outlines = materialize(outlines, "lines")
 
     distinct = outlines.select("host", "content", F.array_distinct("lines.line").alias("lines"))
     distinct = distinct.dropDuplicates(["host", "content"])

@@ -40,6 +40,11 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def round_trip_digests() -> list[Column]:
+    """SHA-256 in hex of a row's ``token_ids`` and of its ``decoded`` bytes."""
+    return [F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics, the boilerplate that it loses, and whether it is kept."""
     statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -55,7 +60,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     # The text's hash keeps rows apart whose ids are null or repeat.
     keyed = documents.select(F.struct("doc_id", F.xxhash64("text").alias("content")).alias("key"), "text")
     base = unigrams.score(keyed, "key").select("key", "n_known", F.col("score").alias("base_score"))
-    scores = model.score(keyed, "key").join(base.dropDuplicates(["key"]), "key").withColumn("doc_id", F.col("key.doc_id"))
+    scores = model.score(keyed, "key").join(base.dropDuplicates(["key"]), "key").select("key.doc_id", "*")
     train_tokens = F.lit(unigrams.n_tokens).cast("long").alias("train_tokens")
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
@@ -67,7 +72,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     tokenizer = WordTokenizer(spark, vocabulary_path(WORD_BPE_VOCABULARY, tokenizer_dir))
     folder = scratch_folder(spark, "tokens").path
     write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, end_id=1)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
 
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +92,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the bytes that they decode to."""
     codec = BytePairCodec(spark, vocabulary_path(BYTE_BPE_RANKS, tokenizer_dir))
-    return codec.encode(read_table(spark, data_dir, "documents"), round_trip=True).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    encoded = codec.encode(read_table(spark, data_dir, "documents"), round_trip=True)
+    return encoded.select("doc_id", "n_tokens", *round_trip_digests())
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,15 +93,16 @@ def read_token_files(spark: SparkSession, folder: str, id_column: str = "doc_id"
             with file_system.open_input_stream(f"{root}/{entry['file']}") as source:
                 for document_ids, lengths, packed in read_segments(source):
                     offsets = offsets_of(lengths)
-                    columns = [document_ids, start + offsets[:-1], np.diff(offsets), packed_ids(packed.decode(), offsets)]
-                    yield pa.record_batch(columns, ["id", "start", "n_tokens", "token_ids"])
+                    places = {"id": document_ids, "start": start + offsets[:-1], "n_tokens": np.diff(offsets)}
+                    yield pa.record_batch(places | {"token_ids": packed_ids(packed.decode(), offsets)})
                     start += offsets[-1]
             if start != entry["start"] + entry["n_tokens"]:
                 raise ValueError(f"{entry['file']} does not hold what the manifest says")
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     by_file = manifest.repartition(max(1, manifest.count()))
-    return by_file.mapInArrow(read, "id long, start long, n_tokens long, token_ids binary").withColumnRenamed("id", id_column)
+    documents = by_file.mapInArrow(read, "id long, start long, n_tokens long, token_ids binary")
+    return documents.withColumnRenamed("id", id_column)
 
 
 def read_segments(source: BinaryIO) -> Iterator[tuple[pa.Array, np.ndarray, simple8b.PackedIds]]:
@@ -122,9 +123,12 @@ def read_segments(source: BinaryIO) -> Iterator[tuple[pa.Array, np.ndarray, simp
         yield document_ids, lengths, simple8b.PackedIds(words, escapes, word_offsets, escape_offsets)
 
 
-def _write_segment(out: BinaryIO, document_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray, block_size: int) -> None:
+def _write_segment(
+    out: BinaryIO, document_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray, block_size: int
+) -> None:
     packed = simple8b.encode(ids, block_size)
-    out.write(struct.pack(HEADER, MAGIC, block_size, len(lengths), len(packed.word_offsets) - 1, packed.escapes.itemsize))
+    n_blocks = len(packed.word_offsets) - 1
+    out.write(struct.pack(HEADER, MAGIC, block_size, len(lengths), n_blocks, packed.escapes.itemsize))
     for part in (
         document_ids.fill_null(0).to_numpy().astype("<i8"),
         document_ids.is_null().to_numpy(zero_copy_only=False),

@@ -93,9 +93,10 @@ class ToxicityModel:
             tally = compressor.start()
             return lambda texts: pa.array(list(tally(texts).reshape(len(texts), -1)))
 
-        columns = [F.xxhash64("text").alias("key"), "label", by_slices(F.col("text"), "array<long>", start).alias("tally")]
-        table = sample.select(*columns).toArrow().sort_by("key")
-        tallies, known = pc.list_flatten(table["tally"]).to_numpy().reshape(-1, LEVELS, LEVELS), table["label"].to_numpy()
+        tallied = sample.withColumn("tally", by_slices(F.col("text"), "array<long>", start))
+        table = tallied.select(F.xxhash64("text").alias("key"), "label", "tally").toArrow().sort_by("key")
+        tallies = pc.list_flatten(table["tally"]).to_numpy().reshape(-1, LEVELS, LEVELS)
+        known = table["label"].to_numpy()
 
         def calibrated(thresholds: tuple[int, int]) -> tuple[float, "ToxicityModel"]:
             features = _features(*_window_counts(tallies, *thresholds))
@@ -150,7 +151,8 @@ def _dictionaries(sample: DataFrame, max_words: int, min_evidence: float) -> tup
 
     evidence = surprise("toxic") + surprise("ordinary")
     typical = (F.col("toxic") > F.col("ordinary")) & (surprise("toxic") > 0) & (evidence >= min_evidence)
-    return content(counts.where(typical), evidence), content(counts.where(~typical & (F.col("ordinary") > 0)), F.col("ordinary"))
+    common = counts.where(~typical & (F.col("ordinary") > 0))
+    return content(counts.where(typical), evidence), content(common, F.col("ordinary"))
 
 
 def _cost_function(content: bytes) -> Callable[[list[bytes]], np.ndarray]:

@@ -100,7 +100,8 @@ def judge_urls(
 
     ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
     by_score = F.when(F.col("block_score") > threshold, "block").otherwise("allow")
-    decision = F.coalesce(*map(outcome, ranked), F.struct(F.lit(None).cast("string").alias("rule"), by_score.alias("verdict")))
+    no_rule = F.struct(F.lit(None).cast("string").alias("rule"), by_score.alias("verdict"))
+    decision = F.coalesce(*map(outcome, ranked), no_rule)
     return scored.withColumns({"rule": decision.rule, "verdict": decision.verdict})
 
 

@@ -122,7 +122,8 @@ def test_unseen_urls_are_blocked_by_host_or_path(spark, url_model):
 
 
 def test_the_longest_fitting_rule_decides(spark, url_model):
-    rules = [UrlRule("allow", "org"), UrlRule("block", "a.org", "/x"), UrlRule("allow", "b.net"), UrlRule("block", "b.net")]
+    rules = [UrlRule("allow", "org"), UrlRule("block", "a.org", "/x")]
+    rules += [UrlRule("allow", "b.net"), UrlRule("block", "b.net")]
     expected = {
         "HTTP://Casino.A.ORG/xy?q=/z#f": ("casino.a.org", "/xy", "a.org/x", "block"),
         "http://best-casino.a.org/X": ("best-casino.a.org", "/X", "org/", "allow"),

@@ -72,7 +72,8 @@ def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, small_d
     items = bare_texts("benchmark").values()
     expected = {number: any(item in text for item in items) for number, text in bare_texts("documents").items()}
     assert any(expected.values())
-    assert dict(queries.benchmark_contamination(spark, small_dir).select("doc_id", "contaminated").collect()) == expected
+    found = queries.benchmark_contamination(spark, small_dir)
+    assert dict(found.select("doc_id", "contaminated").collect()) == expected
 
 
 def test_odd_rows_and_empty_tables(spark, either_join):

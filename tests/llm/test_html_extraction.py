@@ -24,7 +24,8 @@ PAGES = {
     f"<body class=has-sidebar><div class=a>{LINKS}</div><div class=b>{STORY}</div><div class=c><p>{NOISE}</div>": TEXT,
     f"<table><tr><td>{LINKS}<td>{FIRST}<br><br>{SECOND}<td>Buy now</table>": f"{FIRST} {SECOND}",
     f"<form><div class=cookieNotice>{NOISE}</div><div>{STORY}</div><input name=q></form>": TEXT,
-    f"<div><h1>Head line</h1><div class=part><p>{FIRST}<p>Yes.</div><div>{LINKS}</div><div class=part><p>{SECOND}": TEXT,
+    f"<div><h1>Head line</h1><div class=part><p>{FIRST}<p>Yes.</div><div>{LINKS}</div>"
+    f"<div class=part><p>{SECOND}": TEXT,
     f"<article><header><h1>Head line</h1></header><p>{FIRST}<div class=ad-slot>{NOISE}</div><p>Yes."
     f"<aside>{NOISE}</aside><p>{SECOND}<form><label>Your mail</label><button>Send</button></form></article>": TEXT,
     f'<article><p>{FIRST}<p><a href="/source">A source</a><p>{SECOND}</article>': f"{FIRST} A source {SECOND}",

@@ -14,7 +14,7 @@ def land(spark, folder, texts):
     documents = corpus(spark, texts).withColumn("n_chars", F.length("text").cast("long")).withColumns(extra)
     tables = {
         "documents": documents.union(documents.where("doc_id = 3")),
-        "labels": documents.selectExpr("doc_id", "int(doc_id NOT BETWEEN 40 AND 49) AS quality").where("doc_id % 2 = 0"),
+        "labels": documents.where("doc_id % 2 = 0").selectExpr("doc_id", "int(doc_id DIV 10 != 4) AS quality"),
         "benchmark": corpus(spark, [prose("item", 30)]).withColumnRenamed("doc_id", "item_id"),
     }
     for name, rows in tables.items():
