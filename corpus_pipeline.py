@@ -13,7 +13,7 @@ from quotemill.llm.decontamination import with_contamination
 from quotemill.llm.near_duplicates import drop_near_duplicates
 from quotemill.llm.quality_ranking import QualityRanker
 from quotemill.llm.quality_rules import apply_quality_rules
-from quotemill.llm.queries import BYTE_BPE_RANKS, read_table, vocabulary_path
+from quotemill.llm.queries import BYTE_BPE_RANKS, read_table, round_trip_digests, vocabulary_path
 from quotemill.sources.folders import materialize
 
 
@@ -44,8 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's byte-level BPE ids, with digests of them and of what they decode to. A null text has no ids."""
     encoded = BytePairCodec(spark, vocabulary_path(BYTE_BPE_RANKS)).encode(docs, round_trip=True)
-    digests = [F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
-    return encoded.select("doc_id", "n_tokens", *digests, "token_ids")
+    return encoded.select("doc_id", "n_tokens", *round_trip_digests(), "token_ids")
 
 
 STAGES = [
