@@ -111,6 +111,22 @@ def test_a_run_without_fresh_or_stored_data_stops_with_a_clear_message(spark, tm
     assert "neither fresh nor stored data" in capsys.readouterr().err
 
 
+def test_a_raw_download_reaches_the_stock_table_and_outlasts_a_refresh(spark, warehouse, odd_dir, tmp_path):
+    landed = LandedData(spark, odd_dir)
+    refresh.refresh_sources(landed, warehouse)
+    last = warehouse.price_features.read().orderBy("date", "ticker", ascending=False).first()
+    for number, factor in enumerate((3, 2)):
+        path = tmp_path / f"raw-{number}" / f"ticker={last.ticker}" / "exchange_zone=UTC" / "today.csv"
+        path.parent.mkdir(parents=True)
+        path.write_text(f"Date,Open\n2031-01-06 00:00:00+00:00,1,2,1,{factor * last.close},100,0,0\n")
+        inbox = ["--inbox", str(path.parents[2]), "--inbox-format", "raw"]
+        assert cli.main(["merge", *inbox, "--warehouse", warehouse.folder.path]) == 0
+    merged = warehouse.price_features.read()
+    assert [(row.ticker, row.growth_1d) for row in merged.where("year = 2031").collect()] == [(last.ticker, 2.0)]
+    refresh.refresh_sources(landed, warehouse)
+    assert_same_rows(warehouse.price_features.read().toArrow(), merged.toArrow())
+
+
 def test_merging_the_same_downloads_again_changes_no_bar(spark, warehouse, odd_dir, tmp_path, capsys):
     inbox = Folder(spark, str(tmp_path / "inbox"))
     land_lines(LandedData(spark, odd_dir).bar_lines(), inbox)
@@ -119,6 +135,7 @@ def test_merging_the_same_downloads_again_changes_no_bar(spark, warehouse, odd_d
     assert "inserted" in capsys.readouterr().out
     assert cli.main(merge) == 0
     expected = expected_rows("merge_bar_files", odd_dir)
-    assert_same_rows(downloads.with_origin(warehouse.daily_bars.read()).select(expected.column_names).toArrow(), expected)
+    merged = downloads.with_origin(warehouse.daily_bars.read())
+    assert_same_rows(merged.select(expected.column_names).toArrow(), expected)
     quarantine = downloads.quarantined_lines(downloads.parsed_lines(warehouse).read())
     assert_same_rows(quarantine.toArrow(), expected_rows("quarantined_lines", odd_dir))

@@ -89,7 +89,8 @@ def test_an_unknown_ticker_sets_no_dummy(planted):
 
 def test_each_of_5000_tickers_keeps_its_own_slot_in_a_reloaded_model(spark, warehouse):
     columns = ["string(id) AS ticker", f"DATE '{day(0)}' AS date", "double(id) AS rsi", "int(id % 2) AS label"]
-    BuyModel.train(split.with_split(spark.range(5000).selectExpr(*columns)), ForestSettings(1, 1), folder=warehouse.model)
+    inputs = split.with_split(spark.range(5000).selectExpr(*columns))
+    BuyModel.train(inputs, ForestSettings(trees=1, max_depth=1), folder=warehouse.model)
     encoded = BuyModel.load(warehouse.model).encoder.encode(spark.range(5001).selectExpr(*columns)).collect()
     slots = {row.ticker: [slot for slot in row.features.indices.tolist() if slot >= 3] for row in encoded}
     assert slots.pop("5000") == []
