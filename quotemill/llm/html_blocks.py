@@ -11,18 +11,28 @@ INLINE = frozenset(
     "time tt u var".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | {"p", "li", "dd", "dt", "pre", "blockquote", "figcaption"}
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-ENDED_BY_NEXT = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
-
-# Words in a class, id or ARIA role that name page furniture.
+ENDED_BY_NEXT = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
+
+# Words in a class, id or ARIA role that name the story, and those that name page furniture.
+STORY_WORDS = frozenset("article content entry main post story".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header "
-    "legal login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
+    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr "
+    "header legal login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -38,6 +48,7 @@ class Element:
     style_class: str = ""
     marks: frozenset[str] = frozenset()
     unseen: bool = False
+    named_story: bool = False
     n_blocks: int = 0
     chars: int = 0
     holds_headline: bool = False
@@ -68,6 +79,7 @@ def page_blocks(html: str) -> list[Block]:
     reader.feed(html)
     reader.close()
     reader.end_block()
+    _mark_headlines(reader.blocks, " ".join("".join(reader.title).split()))
     _mark_furniture(reader.elements)
     _mark_story(reader.elements, [block for block in reader.blocks if not block.element.furniture])
     return reader.blocks
@@ -76,7 +88,7 @@ def page_blocks(html: str) -> list[Block]:
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.elements, self.blocks = [Element("document")], []
+        self.elements, self.blocks, self.title = [Element("document")], [], []
         self._open, self._open_tags = self.elements[:], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
 
@@ -96,9 +108,9 @@ class _BlockReader(HTMLParser):
             while self._open[-1].tag in ("p", "head") or tag in ENDED_BY_NEXT.get(self._open[-1].tag, ()):
                 self._close_innermost()
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        marks = FURNITURE_WORDS.intersection(word.lower() for word in NAME_WORD.findall(names)) | FURNITURE & {tag}
-        parent = self._open[-1]
-        self.elements.append(Element(tag, parent, values.get("class", ""), marks, unseen or parent.unseen))
+        words, parent = {word.lower() for word in NAME_WORD.findall(names)}, self._open[-1]
+        marks, named_story = FURNITURE_WORDS & words | FURNITURE & {tag}, not STORY_WORDS.isdisjoint([tag, *words])
+        self.elements.append(Element(tag, parent, values.get("class", ""), marks, unseen or parent.unseen, named_story))
         self._open.append(self.elements[-1])
         self._open_tags[tag] += 1
 
@@ -115,6 +127,8 @@ class _BlockReader(HTMLParser):
         if not self._open[-1].unseen:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._in_link else 0
+        elif self._open[-1].tag == "title":
+            self.title.append(data)
 
     def parse_marked_section(self, i, report=True):
         # Browsers read "<![" as a comment; the base class raises on unknown keywords.
@@ -138,10 +152,17 @@ class _BlockReader(HTMLParser):
         return element.tag
 
 
+def _mark_headlines(blocks: list[Block], title: str) -> None:
+    """The headline is the heading that the page's title starts with; failing that, every ``<h1>`` might be."""
+    headings = [block for block in blocks if block.element.tag in HEADINGS]
+    titled = [block for block in headings if title.startswith(block.text)]
+    for block in titled or [block for block in headings if block.element.tag == "h1"]:
+        block.element.holds_headline = True
+
+
 def _mark_furniture(elements: list[Element]) -> None:
     """Furniture is inherited, except from a wrapper around the story and from the story's own header."""
     for element in reversed(elements[1:]):
-        element.holds_headline |= element.tag == "h1"
         element.holds_main |= element.tag == "main"
         element.parent.holds_headline |= element.holds_headline
         element.parent.holds_main |= element.holds_main
@@ -156,22 +177,35 @@ def _mark_furniture(elements: list[Element]) -> None:
 
 
 def _mark_story(elements: list[Element], blocks: list[Block]) -> None:
-    """The story is the fullest article, or else the container with most plain text, favouring that of the headline."""
-    articles, containers = Counter(), Counter()
-    for block in blocks:
-        plain, container = len(block.text) * (1 - block.link_share), block.element.container
-        if block.element.article:
-            articles[block.element.article] += plain * (3 if block.element.article.holds_headline else 1)
-        containers[container] += plain * (3 if container.holds_headline and container.tag != "body" else 1)
-        if container.parent:
-            containers[container.parent] += plain / 3
-    if not containers:
+    """The story takes in the siblings that are styled like it, and a headline that stands outside."""
+    if not blocks:
         return
-    story = containers.most_common(1)[0][0]
-    if articles and 5 * articles.most_common(1)[0][1] >= containers[story]:
-        story = articles.most_common(1)[0][0]
+    story = _story_element(blocks)
     for element in elements:
-        continues_story = bool(story.style_class) and (element.parent, element.style_class) == (story.parent, story.style_class)
-        is_headline = element.tag == "h1" and not story.holds_headline
+        continues = element.parent is story.parent and element.style_class == story.style_class != ""
+        is_headline = element.tag in HEADINGS and element.holds_headline and not story.holds_headline
         inherited = element.parent is not None and element.parent.in_story
-        element.in_story = element is story or continues_story or is_headline or inherited
+        element.in_story = element is story or continues or is_headline or inherited
+
+
+def _story_element(blocks: list[Block]) -> Element:
+    """The article or container with most plain text, which counts for more beside the headline or a telling name.
+
+    Text also counts, for less at each step, towards the elements around its container.
+    """
+    plain_chars = Counter()
+    for block in blocks:
+        element, chars = block.element.article or block.element.container, len(block.text) * (1 - block.link_share)
+        for share in (1, 1 / 3, 1 / 9):
+            if element:
+                plain_chars[element] += share * chars
+                element = element.parent
+    beside_headline = {block.element.container for block in blocks if block.element.holds_headline}
+    beside_headline &= {block.element.container for block in blocks if not block.element.holds_headline}
+
+    def merit(element: Element) -> float:
+        is_article = element.tag == "article"
+        headed = element.holds_headline and is_article or element in beside_headline and element.tag != "body"
+        return plain_chars[element] * (10 if headed else 1) * (5 if is_article else 2 if element.named_story else 1)
+
+    return max(plain_chars, key=merit)

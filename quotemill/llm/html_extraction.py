@@ -7,7 +7,7 @@ other, so a short line inside an article stays and a long one inside a menu goes
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -56,10 +56,7 @@ class BlockClassifier:
         chosen = html.select("page").distinct().orderBy("page").limit(max_pages)
 
         def examples(batch: pa.Array) -> pa.Array:
-            def example(block: Block) -> list[float]:
-                return [float(block.element.article is not None and not block.element.furniture), *_features(block)]
-
-            rows = [[example(block) for block in page_blocks(page)] for page in batch.to_pylist()]
+            rows = [[_example(block) for block in page_blocks(page)] for page in batch.to_pylist()]
             return pa.array(rows, pa.list_(pa.list_(pa.float64())))
 
         sample = (
@@ -113,6 +110,13 @@ def _features(block: Block) -> tuple[float, ...]:
     )
 
 
+def _example(block: Block) -> list[float]:
+    """A label and the features. Outside the story the furniture mark is hidden, as it is on pages without markup."""
+    element = block.element
+    unmarked = replace(block, element=replace(element, furniture=element.furniture and element.in_story))
+    return [float(element.article is not None and not element.furniture), *_features(unmarked)]
+
+
 def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     """Edges from each block to the previous one of its container, and to the one before it on the page.
 

@@ -32,6 +32,13 @@ PAGES = {
     '<title>No</title><style>p{}</style><script>a="</p>"</script><article><p>A&amp;B &#233;\n\t<b>bo</b>ld<!-- no -->'
     "<span hidden>no<i>no</i></span>!<![bad[ x ]]> 1 < 2": "A&B é bold! 1 < 2",
     "<div>" * 5_000 + "<article>" + "<p><b>Word." * 20_000: " ".join(["Word."] * 20_000),
+    f"<title>Short | Site</title><div><h1>Site</h1>Our motto</div><div><h2>Short</h2><p>A brief note of a dozen words "
+    f"is all that there is.</div><div><div><p>{NOISE}</div><div><p>{NOISE}</div></div>": (
+        "Short A brief note of a dozen words is all that there is."
+    ),
+    f"<div><h1>Head line</h1><p>Yes.<ul><li>{FIRST}<li>{SECOND}</ul></div><div>Imprint</div>": (
+        f"Head line Yes. {FIRST} {SECOND}"
+    ),
     "Only text.": "Only text.",
     f"<nav>{LINKS}</nav><article></article><footer>{NOISE}</footer>": "",
     None: "",
