@@ -24,6 +24,7 @@ from quotemill.sources.folders import materialize
 # Windows are tallied by their bytes per word under the toxic dictionary and by the bytes it saves, up to this.
 LEVELS = 10
 MAX_ENTRY_BYTES = 64
+SEGMENT_BYTES = 1024
 
 # zstandard stores tiny inputs uncompressed and seeks no match in their last bytes, so each window is padded.
 PADDING = bytes(24)
@@ -31,7 +32,7 @@ PADDING = bytes(24)
 
 @dataclass(frozen=True)
 class WindowCompressor:
-    """The content of both dictionaries, and the number of words in a window."""
+    """Both trained dictionaries, and the number of words in a window."""
 
     toxic: bytes
     ordinary: bytes
@@ -144,22 +145,31 @@ def _dictionaries(sample: DataFrame, max_words: int, min_evidence: float) -> tup
         expected = (F.col("toxic") + F.col("ordinary")) * (totals[name] + 1) / (sum(totals) + 2)
         return F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / expected)).otherwise(0)
 
-    def content(words: DataFrame, merit: Column) -> bytes:
-        # The best words come last, where a match is cheapest to refer to.
+    def trained(words: DataFrame, merit: Column) -> bytes:
         best = words.orderBy(merit.desc(), "word").limit(max_words).select("word").collect()
-        return " ".join(["", *(row.word for row in reversed(best)), ""]).encode()
+        return _trained_dictionary([row.word for row in best])
 
     evidence = surprise("toxic") + surprise("ordinary")
     typical = (F.col("toxic") > F.col("ordinary")) & (surprise("toxic") > 0) & (evidence >= min_evidence)
     common = counts.where(~typical & (F.col("ordinary") > 0))
-    return content(counts.where(typical), evidence), content(common, F.col("ordinary"))
+    return trained(counts.where(typical), evidence), trained(common, F.col("ordinary"))
 
 
-def _cost_function(content: bytes) -> Callable[[list[bytes]], np.ndarray]:
+def _trained_dictionary(words: list[str]) -> bytes:
+    """The trainer keeps only what recurs and needs a few segments of input, so it sees the words several times."""
+    samples = [f" {' '.join(group)} ".encode() for group in itertools.batched(words, 32)]
+    if not (size := sum(map(len, samples))):
+        return b""
+    samples *= 8 + 4 * SEGMENT_BYTES // size
+    capacity = 2 * max(size, SEGMENT_BYTES)
+    return zstandard.train_dictionary(capacity, samples, k=SEGMENT_BYTES, d=6, split_point=1.0, level=6).as_bytes()
+
+
+def _cost_function(trained: bytes) -> Callable[[list[bytes]], np.ndarray]:
     """The bytes that padded windows take with this dictionary, beyond those of the padding alone."""
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(trained)
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        6, source_size=64, dict_size=len(content), min_match=4, search_log=6, write_content_size=False
+        6, source_size=64, dict_size=len(trained), min_match=4, search_log=6, write_content_size=False
     )
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
     floor = len(compress(PADDING))
