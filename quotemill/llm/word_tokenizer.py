@@ -3,7 +3,7 @@
 import os
 from array import array
 from collections.abc import Callable
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,15 +11,16 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from quotemill.llm.text import Words, raw_bytes
+from quotemill.llm.text import Words, packed_ids, raw_bytes
 
 MAX_REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 5_000
-PROBE_TEXT = " It's  two\nlines,\tand 12 words. "
+WORDS_PER_CALL = 200
+SEPARATOR = "~"
+PROBE_TEXT = " It's  two\nlines,\tand 12 more words. "
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space, so that a text's ids are those of its words in turn.
+    """A tokenizer that drops white space and splits off punctuation, so that a text's ids are those of its words.
 
     Most words of a corpus are repeats, so each Python worker remembers the ids of the first
     :data:`MAX_REMEMBERED_WORDS` that it meets. The ids are exactly those of ``encode(text, add_special_tokens=False)``.
@@ -28,8 +29,8 @@ class WordTokenizer:
 
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text("utf-8")
-        whole, *words = _load(definition).encode_batch([PROBE_TEXT, *PROBE_TEXT.split()], add_special_tokens=False)
-        if whole.ids != [number for word in words for number in word.ids]:
+        whole, *words = _ids(_load(definition), [PROBE_TEXT, *PROBE_TEXT.split()])
+        if whole.tobytes() != b"".join(words):
             raise ValueError(f"{path} does not tokenise word by word")
         self._shared = spark.sparkContext.broadcast({"definition": definition, "known": {}})
 
@@ -42,20 +43,49 @@ class WordTokenizer:
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             words = Words.of(texts)
-            spellings = words.vocabulary.to_numpy(zero_copy_only=False)
+            parts = Words.of(_punctuation_apart(words.vocabulary))
+            spellings = parts.vocabulary.to_numpy(zero_copy_only=False).tolist()
             packed = list(map(known.get, spellings))
             missing = [at for at, ids in enumerate(packed) if ids is None]
             for chunk in batched(missing, WORDS_PER_CALL):
-                new_words = [spellings[at] for at in chunk]
-                for at, encoding in zip(chunk, tokenizer.encode_batch_fast(new_words, add_special_tokens=False)):
-                    packed[at] = array("I", encoding.ids).tobytes()
+                for at, ids in zip(chunk, _ids_of_words(tokenizer, [spellings[at] for at in chunk])):
+                    packed[at] = ids
             known.update((spellings[at], packed[at]) for at in missing[: MAX_REMEMBERED_WORDS - len(known)])
-            ids, word_offsets = raw_bytes(pa.array(packed, pa.large_binary()).take(words.codes))
-            return ids.view(np.uint32), word_offsets[words.offsets] // 4
+            return _joined(packed_ids(*_joined(pa.array(packed, pa.binary()), parts)), words)
 
         return encode
 
 
+def _punctuation_apart(words: pa.Array) -> pa.Array:
+    """The words with a space before a final full stop or comma that follows one of the letters a to z."""
+    data, offsets = raw_bytes(words)
+    last = offsets[1:][np.diff(offsets) > 1] - 1
+    gaps = last[np.isin(data[last], list(b".,")) & (data[last - 1] >= ord("a")) & (data[last - 1] <= ord("z"))]
+    buffers = [offsets + np.searchsorted(gaps, offsets), np.insert(data, gaps, ord(" "))]
+    return pa.LargeStringArray.from_buffers(len(words), *map(pa.py_buffer, buffers))
+
+
+def _joined(ids_by_code: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    ids, word_offsets = raw_bytes(ids_by_code.take(words.codes))
+    return ids.view(np.uint32), word_offsets[words.offsets] // 4
+
+
+def _ids_of_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """The ids of each word. One text of separated words costs the library far less than a text for each.
+
+    Only if the separator's id turns up elsewhere too are the words encoded one by one.
+    """
+    separator, joined = _ids(tokenizer, [SEPARATOR, f" {SEPARATOR} ".join(words)])
+    if len(separator) != 1 or len(cuts := np.flatnonzero(np.equal(joined, separator))) != len(words) - 1:
+        return [ids.tobytes() for ids in _ids(tokenizer, words)]
+    data = joined.tobytes()
+    return [data[4 * cut + 4 : 4 * end] for cut, end in pairwise([-1, *cuts.tolist(), len(joined)])]
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[array]:
+    return [array("I", encoding.ids) for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 def _load(definition: str) -> Tokenizer:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
