@@ -76,13 +76,19 @@ def by_slices(values: Column, data_type: str, start: Callable[[], Callable[[pa.A
     return mapped(values)
 
 
-def labelled_texts(
-    documents: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str, limit: int
+def labelled_sample(
+    documents: DataFrame,
+    labels: DataFrame,
+    columns: tuple[str, str, str],
+    limit: int,
+    measure: Callable[[str], Column] = F.col,
 ) -> DataFrame:
-    """``text`` and ``label`` of at most ``limit`` labelled documents, chosen by a hash of their ids.
+    """At most ``limit`` labelled documents, chosen by a hash of their ids. ``columns`` name the id, text and label.
 
+    A row has a ``key`` to sort by, the ``label``, and as ``value`` the text or what ``measure`` makes of its column.
     Labels other than 0 and 1 are ignored. Equal texts count once, and where labels disagree, 1 holds.
     """
+    id_column, text_column, label_column = columns
     texts = documents.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
     chosen = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
@@ -93,8 +99,10 @@ def labelled_texts(
         .orderBy(F.xxhash64("id"), "id")
         .limit(limit)
     )
-    one_per_id = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
-    return one_per_id.groupBy("text").agg(F.max("label").alias("label"))
+    measured = F.struct(F.xxhash64("text").alias("key"), "label", measure("text").alias("value")).alias("measured")
+    rows = texts.join(F.broadcast(chosen), "id").select("id", measured)
+    one_per_id = rows.groupBy("id").agg(F.max("measured").alias("measured")).select("measured.*")
+    return one_per_id.groupBy("key").agg(F.max("label").alias("label"), F.first("value").alias("value"))
 
 
 class Lookup:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import by_slices, labelled_texts, text_of, with_fields
+from quotemill.llm.frames import by_slices, labelled_sample, text_of, with_fields
 from quotemill.llm.logistic import fit_logistic, sigmoid
 from quotemill.llm.text import Words, raw_bytes, window_keys
 
@@ -94,10 +94,9 @@ class QualityRanker:
 
         Pairs leave the offset open. It is set so that a strength is also the log odds of label 1.
         """
-        sample = labelled_texts(documents, labels, id_column, text_column, label_column, max_labelled)
-        table = sample.select(F.xxhash64("text").alias("key"), "label", _features("text").alias("features")).toArrow()
-        table = table.sort_by("key")
-        features, is_good = _matrix(table["features"]), table["label"].to_numpy() == 1
+        sample = labelled_sample(documents, labels, (id_column, text_column, label_column), max_labelled, _features)
+        table = sample.toArrow().sort_by("key")
+        features, is_good = _matrix(table["value"]), table["label"].to_numpy() == 1
         if is_good.all() or not is_good.any():
             return cls(np.zeros(N_FEATURES))
         draw, n_pairs = np.random.default_rng(0).choice, pairs_per_document * len(table)

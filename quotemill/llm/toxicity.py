@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import by_slices, labelled_texts, map_slices, text_of, with_fields
+from quotemill.llm.frames import by_slices, labelled_sample, map_slices, text_of, with_fields
 from quotemill.llm.logistic import fit_logistic, log_loss, sigmoid
 from quotemill.llm.text import Words, offsets_of, ranges
 from quotemill.sources.folders import materialize
@@ -86,8 +86,8 @@ class ToxicityModel:
         ``min_evidence`` against chance. The thresholds are those whose probabilities fit the labels best. Without
         toxic examples, nothing is found toxic.
         """
-        sample = labelled_texts(documents, labels, id_column, text_column, label_column, max_labelled)
-        sample = materialize(sample, "toxicity-sample")
+        sample = labelled_sample(documents, labels, (id_column, text_column, label_column), max_labelled)
+        sample = materialize(sample.withColumnRenamed("value", "text"), "toxicity-sample")
         compressor = WindowCompressor(*_dictionaries(sample, dictionary_words, min_evidence), window_words)
 
         def start() -> Callable[[pa.Array], pa.Array]:
@@ -95,7 +95,7 @@ class ToxicityModel:
             return lambda texts: pa.array(list(tally(texts).reshape(len(texts), -1)))
 
         tallied = sample.withColumn("tally", by_slices(F.col("text"), "array<long>", start))
-        table = tallied.select(F.xxhash64("text").alias("key"), "label", "tally").toArrow().sort_by("key")
+        table = tallied.drop("text").toArrow().sort_by("key")
         tallies = pc.list_flatten(table["tally"]).to_numpy().reshape(-1, LEVELS, LEVELS)
         known = table["label"].to_numpy()
 
