@@ -25,11 +25,12 @@ class LogFrequencyBloomFilter:
     """A shard layout that stores a count c as the level ``1 + floor(log(c, base))``, in unary.
 
     A key is inserted once for each level up to its own, and a lookup probes level after level until one is absent.
-    So a level is never too low, and it is too high with a chance of about ``0.5 ** hashes``.
+    So a level is never too low, and with ten ``bits_per_entry`` it is too high about one time in fifty. The five
+    bits of an entry lie in one 64-bit word, so a probe is a single read.
     """
 
     base: float = 2.0
-    hashes: int = 6
+    bits_per_entry: int = 10
 
     def levels(self, counts: np.ndarray) -> np.ndarray:
         """The levels of counts that are at least 1."""
@@ -41,36 +42,33 @@ class LogFrequencyBloomFilter:
         return np.concatenate([[0], (lowest[:-1] + np.maximum(lowest[1:] - 1, lowest[:-1])) / 2])[levels]
 
     def pack(self, keys: np.ndarray, counts: np.ndarray) -> bytes:
-        """One shard's bits, sized so that about half of them are set."""
+        """One shard's bits, sized for its own entries."""
         levels = self.levels(counts)
-        bits = np.zeros(64 * math.ceil(levels.sum() * self.hashes / math.log(2) / 64 + 1), bool)
+        words = np.zeros(levels.sum() * self.bits_per_entry // 64 + 1, np.uint64)
         for level in range(1, levels.max(initial=0) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            seeds = self._seeds(keys, level)
-            for number in range(self.hashes):
-                bits[self._places(seeds, number, len(bits))] = True
-        return np.packbits(bits, bitorder="little").tobytes()
+            np.bitwise_or.at(words, *self._places(keys, level, len(words)))
+        return words.tobytes()
 
     def probe(self, payload: bytes, keys: np.ndarray) -> np.ndarray:
         """The level of each key; 0 if it was not seen."""
-        bits = np.frombuffer(payload, np.uint8)
-        numbers = np.arange(self.hashes, dtype=np.uint64)[:, None]
+        words = np.frombuffer(payload, np.uint64)
         levels, present, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
         while len(present):
             level += 1
-            places = self._places(self._seeds(keys[present], level), numbers, 8 * len(bits))
-            present = present[(bits[places >> 3] >> (places.astype(np.uint8) & 7) & 1).all(axis=0)]
+            places, masks = self._places(keys[present], level, len(words))
+            present = present[words[places] & masks == masks]
             levels[present] = level
         return levels
 
     @staticmethod
-    def _seeds(keys: np.ndarray, level: int) -> np.ndarray:
-        return mixed(keys + np.uint64(level * int(GOLDEN_RATIO) % 2**64))
-
-    @staticmethod
-    def _places(seeds: np.ndarray, number: int | np.ndarray, size: int) -> np.ndarray:
-        """Double hashing: the two halves of a seed give all its places."""
-        return (((seeds + number * (seeds << 32)) >> 32) * np.uint64(size) >> 32).view(np.int64)
+    def _places(keys: np.ndarray, level: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """The upper half of an entry's hash picks its word, and the lower half its bits."""
+        hashes = mixed(keys + np.uint64(level * int(GOLDEN_RATIO) % 2**64))
+        masks = np.zeros_like(hashes)
+        for shift in range(0, 30, 6):
+            masks |= 1 << (hashes >> shift & 63)
+        return ((hashes >> 32) * n_words >> 32).view(np.int64), masks
 
 
 @dataclass(frozen=True)

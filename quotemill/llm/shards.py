@@ -20,7 +20,7 @@ from quotemill.sources.folders import scratch_folder
 
 TEXT_BYTES_PER_SHARD = 8 << 20
 MIN_SHARDS = 16
-KEYS_PER_FLUSH = 2_000_000
+KEYS_PER_FLUSH = 1_000_000
 MAX_BROADCAST_BYTES = 128 << 20
 
 # Given a batch of rows: the keys to look up, and a function that makes the result from their values.
@@ -74,6 +74,7 @@ class CountTable:
             return _dealt(n_shards, keys=keys, counts=counts.astype(np.uint32))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _release_memory()
             pending = []
             for batch in batches:
                 pending.append(keys_of(batch["text"]))
@@ -83,17 +84,20 @@ class CountTable:
                 yield flush(pending)
 
         def merge(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+            _release_memory()
+            parts = []
             for batch in batches:
-                counts = np.concatenate([counts, _numbers(batch["counts"], np.uint32)])
-                keys, places = np.unique(np.concatenate([keys, _numbers(batch["keys"], np.uint64)]), return_inverse=True)
-                counts = np.bincount(places, counts).astype(np.int64)
+                parts.append((_numbers(batch["keys"], np.uint64), _numbers(batch["counts"], np.uint32)))
+                if sum(len(keys) for keys, _ in parts[1:]) >= 2 * KEYS_PER_FLUSH:
+                    parts = [_summed(parts)]
+            keys, counts = _summed(parts)
             keys, counts = keys[counts >= min_count], counts[counts >= min_count]
             row = {"shard": shard[0].as_py(), "payload": layout.pack(keys, counts)}
             yield pa.RecordBatch.from_pylist([row | {"n_keys": len(keys), "total": int(counts.sum())}])
 
         partial = map_slices(texts.select("text"), count, "shard long, keys binary, counts binary")
-        shards = _stored(partial.groupBy("shard").applyInArrow(merge, "shard long, payload binary, n_keys long, total long"))
+        merged = partial.groupBy("shard").applyInArrow(merge, "shard long, payload binary, n_keys long, total long")
+        shards = _stored(merged)
         sums = shards.agg(F.sum("n_keys"), F.sum("total"), F.sum(F.octet_length("payload"))).first()
         return cls(shards.select("shard", "payload"), layout, n_shards, *(value or 0 for value in sums))
 
@@ -111,6 +115,7 @@ class CountTable:
         )
 
         def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _release_memory()
             for batch in batches:
                 keys, finish = prepare(batch)
                 keys, places = np.unique(keys, return_inverse=True)
@@ -166,6 +171,20 @@ class CountTable:
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(complete, schema)
 
 
+def _release_memory() -> None:
+    """Python workers are reused, and their allocators keep what earlier tasks have freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[firsts], np.add.reduceat(counts[order], firsts, dtype=np.int64)
+
+
 def _by_shard(sorted_keys: np.ndarray, n_shards: int) -> dict[int, slice]:
     """Shards cover equal ranges of keys, so each has one stretch of a sorted array."""
     shards = ((sorted_keys >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)

@@ -68,7 +68,7 @@ def test_trigram_scores_equal_those_from_quantised_exact_counts(spark, max_broad
             total += math.log10(chance)
         return total
 
-    model = BloomLanguageModel.train(corpus(spark, training), 3, LogFrequencyBloomFilter(hashes=30))
+    model = BloomLanguageModel.train(corpus(spark, training), 3, LogFrequencyBloomFilter(bits_per_entry=2000))
     rows = model.score(corpus(spark, scored), max_broadcast_bytes=max_broadcast_bytes).orderBy("doc_id").collect()
     assert [row.score for row in rows] == pytest.approx([score(tokens(text)) for text in scored])
     assert rows[len(ODD_TEXTS) + 1].perplexity < rows[-1].perplexity < rows[-2].perplexity
