@@ -110,7 +110,12 @@ def _classes(documents: DataFrame, settings: NearDuplicateSettings, id_column: s
     copied = firsts.join(prints, {"print": "print"}, spread_by="node")
     copies = Lookup(copied.where("node != first").distinct(), "copies")
 
-    sketches = _sketches(copies.attach(texts, {"node": "node", "print": fingerprint}, "left_anti"), settings)
+    n_texts = groups.count()
+    sketches = _sketches(copies.attach(texts, {"node": "node", "print": fingerprint}, "left_anti"), n_texts, settings)
+    if prints.count() > n_texts + copies.size:
+        # Some rows repeat, id and all.
+        sketches = sketches.dropDuplicates(["node", "total"])
+    sketches = materialize(sketches, "sketches")
     members, stars = _stars(sketches, settings)
     links = copies.rows.selectExpr("node AS a", "first AS b")
     components = connected_components(links.union(_verified(_pivot_tiles(members, stars), sketches, settings)))
@@ -119,19 +124,19 @@ def _classes(documents: DataFrame, settings: NearDuplicateSettings, id_column: s
     return components.toDF("node", "class_id")
 
 
-def _sketches(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+def _sketches(texts: DataFrame, n_texts: int, settings: NearDuplicateSettings) -> DataFrame:
     """For each text that could have a near duplicate: its buckets, and the shingles that it shares with others.
 
     ``shared`` is the weight of these and ``total`` that of all its shingles.
     """
-    n_texts, words = texts.count(), settings.shingle_words
+    words = settings.shingle_words
     frequencies = CountTable.build(texts, lambda batch: shingle_counts(batch, words)[0], ExactCounts(), min_count=2)
 
     def prepare(batch: pa.RecordBatch):
         keys, counts, offsets = shingle_counts(batch["text"], words)
 
         def finish(in_texts: np.ndarray) -> pa.RecordBatch:
-            rarity = 1 + np.log((1 + n_texts) / (1 + np.maximum(in_texts, 1)))
+            rarity = 1 + np.log((1 + n_texts) / (1 + in_texts.clip(1, n_texts)))
             weights = ((1 + np.log(counts)) * rarity**settings.idf_power).astype(np.float32)
             owners = np.repeat(np.arange(len(batch)), np.diff(offsets))
             total, shared = (np.bincount(owners, part, len(batch)) for part in (weights, weights * (in_texts > 0)))
@@ -147,7 +152,7 @@ def _sketches(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
         return keys, finish
 
-    return materialize(frequencies.map(texts, prepare, SKETCH_DDL, settings.max_broadcast_bytes), "sketches")
+    return frequencies.map(texts, prepare, SKETCH_DDL, settings.max_broadcast_bytes)
 
 
 def _stars(sketches: DataFrame, settings: NearDuplicateSettings) -> tuple[DataFrame, Lookup]:
