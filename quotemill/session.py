@@ -13,13 +13,17 @@ def cluster_session(app_name: str = "quotemill") -> SparkSession:
 
 
 def local_session(cores: int = 8, memory: str = "16g", app_name: str = "quotemill") -> SparkSession:
-    """A single-machine session with one shuffle partition per core."""
+    """A single-machine session with one shuffle partition per core.
+
+    Its memory pages are small, because by default every sort and aggregate of every task starts by clearing 64 MB.
+    """
     return (
         SparkSession.builder.appName(app_name)
         .config(map=SETTINGS)
         .master(f"local[{cores}]")
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cores)
+        .config("spark.buffer.pageSize", "4m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
