@@ -28,6 +28,8 @@ SEGMENT_BYTES = 1024
 
 # zstandard stores tiny inputs uncompressed and seeks no match in their last bytes, so each window is padded.
 PADDING = bytes(24)
+# Lengths come in whole bytes. A wide gap between words makes a match of half a word cost clearly more than a whole one.
+GAP = " | "
 
 
 @dataclass(frozen=True)
@@ -41,11 +43,12 @@ class WindowCompressor:
     def start(self) -> Callable[[pa.Array], np.ndarray]:
         """Within a task: a function from texts to their windows' tallies, by text, toxic cost and saving."""
         toxic_cost, ordinary_cost = _cost_function(self.toxic), _cost_function(self.ordinary)
+        frame = f"{GAP}%b{GAP}".encode() + PADDING
 
         def tally(texts: pa.Array) -> np.ndarray:
             windows = _windows(Words.of(texts).normalised(), self.window_words)
             spellings = windows.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-            padded = [b" %b %b" % (spelling, PADDING) for spelling in spellings]
+            padded = [frame % spelling for spelling in spellings]
             cost = toxic_cost(padded)
             saving = (ordinary_cost(padded) - cost).clip(0, LEVELS - 1)
             cells = (cost // self.window_words).clip(0, LEVELS - 1) * LEVELS + saving
@@ -75,7 +78,8 @@ class ToxicityModel:
         max_labelled: int = 20_000,
         dictionary_words: int = 8_000,
         window_words: int = 1,
-        min_evidence: float = 6.0,
+        min_evidence: float = 8.0,
+        stem_letters: int = 5,
         id_column: str = "doc_id",
         text_column: str = "text",
         label_column: str = "toxic",
@@ -83,12 +87,14 @@ class ToxicityModel:
         """Train both dictionaries and calibrate the thresholds on at most ``max_labelled`` labelled documents.
 
         A word enters the toxic dictionary if most documents that hold it are toxic, with a log-likelihood ratio of
-        ``min_evidence`` against chance. The thresholds are those whose probabilities fit the labels best. Without
-        toxic examples, nothing is found toxic.
+        ``min_evidence`` against chance. Words that share their first ``stem_letters`` also pool their evidence, so
+        that the forms of an inflected insult are learnt although each is rare. The thresholds are those whose
+        probabilities fit the labels best. Without toxic examples, nothing is found toxic.
         """
         sample = labelled_sample(documents, labels, (id_column, text_column, label_column), max_labelled)
         sample = materialize(sample.withColumnRenamed("value", "text"), "toxicity-sample")
-        compressor = WindowCompressor(*_dictionaries(sample, dictionary_words, min_evidence), window_words)
+        dictionaries = _dictionaries(_word_counts(sample), dictionary_words, min_evidence, stem_letters)
+        compressor = WindowCompressor(*dictionaries, window_words)
 
         def start() -> Callable[[pa.Array], pa.Array]:
             tally = compressor.start()
@@ -126,7 +132,9 @@ class ToxicityModel:
         return with_fields(documents, by_slices(text_of(text_column), schema, start))
 
 
-def _dictionaries(sample: DataFrame, max_words: int, min_evidence: float) -> tuple[bytes, bytes]:
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """For each ``word``, the numbers of ``toxic`` and of ``ordinary`` documents that hold it."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Words.of(batch["text"]).normalised()
@@ -137,9 +145,16 @@ def _dictionaries(sample: DataFrame, max_words: int, min_evidence: float) -> tup
             yield pa.record_batch([words.vocabulary, *counts], ["word", "toxic", "ordinary"])
 
     counts = map_slices(sample, count, "word string, toxic long, ordinary long")
-    counts = counts.where(F.octet_length("word").between(1, MAX_ENTRY_BYTES)).groupBy("word")
-    counts = materialize(counts.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "word-counts")
-    totals = counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("toxic", "ordinary"))).first()
+    counts = counts.where(F.octet_length("word").between(1, MAX_ENTRY_BYTES))
+    return materialize(counts.groupBy("word").agg(*_class_sums()), "word-counts")
+
+
+def _class_sums() -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("toxic", "ordinary")]
+
+
+def _dictionaries(counts: DataFrame, max_words: int, min_evidence: float, stem_letters: int) -> tuple[bytes, bytes]:
+    totals = counts.agg(*_class_sums()).first()
 
     def surprise(name: str) -> Column:
         expected = (F.col("toxic") + F.col("ordinary")) * (totals[name] + 1) / (sum(totals) + 2)
@@ -151,13 +166,17 @@ def _dictionaries(sample: DataFrame, max_words: int, min_evidence: float) -> tup
 
     evidence = surprise("toxic") + surprise("ordinary")
     typical = (F.col("toxic") > F.col("ordinary")) & (surprise("toxic") > 0) & (evidence >= min_evidence)
-    common = counts.where(~typical & (F.col("ordinary") > 0))
-    return trained(counts.where(typical), evidence), trained(common, F.col("ordinary"))
+    stem = F.substring("word", 1, stem_letters)
+    stems = counts.groupBy(stem.alias("stem")).agg(*_class_sums()).where(typical)
+    stems = stems.orderBy(evidence.desc(), "stem").limit(max_words).select("stem").collect()
+    is_toxic = typical | stem.isin([row.stem for row in stems]) & (F.col("toxic") >= F.col("ordinary"))
+    common = counts.where(~is_toxic & (F.col("ordinary") > 0))
+    return trained(counts.where(is_toxic), evidence), trained(common, F.col("ordinary"))
 
 
 def _trained_dictionary(words: list[str]) -> bytes:
     """The trainer keeps only what recurs and needs a few segments of input, so it sees the words several times."""
-    samples = [f" {' '.join(group)} ".encode() for group in itertools.batched(words, 32)]
+    samples = [f"{GAP}{GAP.join(group)}{GAP}".encode() for group in itertools.batched(words, 32)]
     if not (size := sum(map(len, samples))):
         return b""
     samples *= 8 + 4 * SEGMENT_BYTES // size
@@ -183,7 +202,7 @@ def _windows(words: Words, size: int) -> Words:
     counts = -(-words.counts // size)
     starts = np.repeat(words.offsets[:-1], counts) + size * ranges(np.zeros_like(counts), counts)
     groups = pa.LargeListArray.from_arrays(np.append(starts, len(words.codes)), words.vocabulary.take(words.codes))
-    coded = pc.binary_join(groups, pa.scalar(" ", words.vocabulary.type)).dictionary_encode()
+    coded = pc.binary_join(groups, pa.scalar(GAP, words.vocabulary.type)).dictionary_encode()
     return Words(coded.dictionary, coded.indices.to_numpy(), offsets_of(counts))
 
 

@@ -1,5 +1,6 @@
 """Held-out accuracy of the quality, toxicity and URL models. All junk, insults and URLs are made up for the tests."""
 
+import itertools
 import random
 import zlib
 
@@ -10,7 +11,7 @@ from quotemill.llm import queries
 from quotemill.llm.quality_ranking import QualityRanker
 from quotemill.llm.toxicity import ToxicityModel
 from quotemill.llm.url_filter import UrlModel, UrlRule, judge_urls
-from tests.llm.samples import assert_passed_through, corpus, odd_corpus, prose
+from tests.llm.samples import SYLLABLES, assert_passed_through, corpus, odd_corpus, prose
 
 INSULTS = ["blockhead", "nitwit", "scoundrel", "twerp"]
 
@@ -20,10 +21,10 @@ def junk(number):
     return [" | ".join(words), "!! ".join(words).upper(), f"{words[0]} " * 90][number % 3]
 
 
-def abusive(number, n_words=120):
+def abusive(number, n_words=120, insults=INSULTS):
     chance, words = random.Random(number), prose(number, n_words).split()
     for _ in range(2 + n_words // 100):
-        words.insert(chance.randrange(len(words)), chance.choice(INSULTS))
+        words.insert(chance.randrange(len(words)), chance.choice(insults))
     return " ".join(words)
 
 
@@ -88,6 +89,21 @@ def test_held_out_toxic_documents_are_found(spark, window_words, mistakes):
     assert len(flagged ^ set(range(140, 201, 4))) <= mistakes
 
 
+def test_rare_forms_of_an_insult_are_learnt_from_their_stem(spark):
+    # Each form is in one or two of the labelled documents.
+    forms = itertools.cycle(f"twerp{syllable}" for syllable in SYLLABLES)
+    texts = [abusive(number, 300, [next(forms)]) if number % 5 == 0 else prose(number, 300) for number in range(300)]
+    documents = corpus(spark, texts)
+    known = labels(spark, "toxic", {number: int(number % 5 == 0) for number in range(100)})
+
+    def mistakes(**settings):
+        scored = ToxicityModel.train(documents, known, **settings).score(documents)
+        return scored.where("doc_id >= 100 AND (score >= 0.3) != (doc_id % 5 = 0)").count()
+
+    assert mistakes() <= 2
+    assert mistakes(stem_letters=20) > 10
+
+
 def test_toxicity_copes_with_odd_rows_and_missing_labels(spark):
     for known in ({}, {0: 0, 1: 0, 5: 0, 50: None}):
         model = ToxicityModel.train(odd_corpus(spark), labels(spark, "toxic", known))
