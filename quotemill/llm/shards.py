@@ -8,6 +8,7 @@ tasks add up their own keys first, so the most frequent key weighs no more than
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.frames import map_slices
-from quotemill.llm.text import SLICE_BYTES, raw_bytes
+from quotemill.llm.text import SLICE_BYTES, packed_numbers, raw_bytes
 from quotemill.sources.folders import scratch_folder
 
 TEXT_BYTES_PER_SHARD = 8 << 20
@@ -120,15 +121,19 @@ class CountTable:
                 keys, finish = prepare(batch)
                 keys, places = np.unique(keys, return_inverse=True)
                 values = np.zeros(len(keys), np.int64)
-                for shard, part in _by_shard(keys, n_shards).items():
+                shards, offsets = _runs(_shard_of(keys, n_shards))
+                for shard, (start, end) in zip(shards.tolist(), pairwise(offsets)):
                     if shard in payloads.value:
-                        values[part] = layout.probe(payloads.value[shard], keys[part])
+                        values[start:end] = layout.probe(payloads.value[shard], keys[start:end])
                 yield finish(values[places])
 
         return map_slices(rows, transform, schema)
 
     def _map_by_shuffle(self, rows: DataFrame, prepare: Prepare, schema: str) -> DataFrame:
-        """Slices of rows are stored as numbered blocks, so a retried task asks and is answered for the same keys."""
+        """Slices of rows are stored as numbered blocks, so a retried task asks and is answered for the same keys.
+
+        Every block may ask for the same frequent key. So a task holds only one shard, and its questions stream past.
+        """
         layout, n_shards = self.layout, self.n_shards
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,12 +153,18 @@ class CountTable:
                     questions = _dealt(n_shards, keys=keys)
                     yield questions.append_column("block", pa.repeat(block, len(questions)))
 
-        def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-            keys, offsets = raw_bytes(questions["keys"].combine_chunks())
-            keys = keys.view(np.uint64)
-            values = layout.probe(shard["payload"][0].as_py(), keys) if len(shard) else np.zeros(len(keys), np.int64)
-            packed = [part.tobytes() for part in np.split(values, offsets[1:] // 8)[:-1]]
-            return questions.select(["block", "shard"]).append_column("values", pa.array(packed, pa.binary()))
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = {}
+            for batch in batches:
+                shards, bounds = _runs(batch["shard"].to_numpy())
+                for shard, (start, end) in zip(shards.tolist(), pairwise(bounds)):
+                    if (payload := batch["payload"][start]).is_valid:
+                        held = {shard: payload.as_py()}
+                    questions = batch[start:end].drop_columns("payload").drop_null()
+                    keys, offsets = raw_bytes(questions["keys"])
+                    keys = keys.view(np.uint64)
+                    values = layout.probe(held[shard], keys) if shard in held else np.zeros(len(keys), np.int64)
+                    yield questions.drop_columns("keys").append_column("values", packed_numbers(values, offsets // 8))
 
         def complete(block: pa.Table, answers: pa.Table) -> pa.Table:
             keys, finish = prepare(unpack(block["content"][0]))
@@ -166,8 +177,9 @@ class CountTable:
         questions = blocks.mapInArrow(ask, "shard long, keys binary, block long")
         questions = questions.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
         shards = self.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        meetings = questions.groupBy("shard", "lane").cogroup(shards.groupBy("shard", "lane"))
-        answers = meetings.applyInArrow(answer, "block long, shard long, values binary")
+        meetings = questions.unionByName(shards, allowMissingColumns=True).repartition("shard", "lane").drop("lane")
+        meetings = meetings.sortWithinPartitions("shard", F.asc_nulls_first("block"))
+        answers = meetings.mapInArrow(answer, "shard long, block long, values binary")
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(complete, schema)
 
 
@@ -185,20 +197,21 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[firsts], np.add.reduceat(counts[order], firsts, dtype=np.int64)
 
 
-def _by_shard(sorted_keys: np.ndarray, n_shards: int) -> dict[int, slice]:
+def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     """Shards cover equal ranges of keys, so each has one stretch of a sorted array."""
-    shards = ((sorted_keys >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1)).tolist()
-    return {int(shards[start]): slice(start, end) for start, end in zip(starts, [*starts[1:], len(shards)])}
+    return ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
+
+
+def _runs(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values among sorted shard numbers, and the offsets of their stretches."""
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    return shards[starts], np.append(starts, len(shards))
 
 
 def _dealt(n_shards: int, **arrays: np.ndarray) -> pa.RecordBatch:
-    parts = _by_shard(arrays["keys"], n_shards)
-    packed = {
-        name: pa.array([values[part].tobytes() for part in parts.values()], pa.binary())
-        for name, values in arrays.items()
-    }
-    return pa.record_batch({"shard": pa.array(list(parts), pa.int64()), **packed})
+    shards, offsets = _runs(_shard_of(arrays["keys"], n_shards))
+    packed = {name: packed_numbers(values, offsets) for name, values in arrays.items()}
+    return pa.record_batch({"shard": shards, **packed})
 
 
 def _numbers(packed: pa.Array, number_type: type) -> np.ndarray:

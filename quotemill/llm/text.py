@@ -41,10 +41,15 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def packed_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One binary for each stretch of a contiguous array, without a copy."""
+    buffers = [None, pa.py_buffer(numbers.itemsize * offsets), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def packed_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary of little-endian unsigned 32-bit integers for each text's stretch of token ids."""
-    buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(np.ascontiguousarray(ids, "<u4"))]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+    return packed_numbers(np.ascontiguousarray(ids, "<u4"), offsets)
 
 
 def mixed(keys: np.ndarray) -> np.ndarray:
