@@ -86,7 +86,10 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row of each class of :func:`with_duplicate_classes`: that with the smallest id. Null ids all stay."""
+    """One row of each class of :func:`with_duplicate_classes`: that with the smallest id. Null ids all stay.
+
+    Among rows with the same id, the longest text stays, and at equal length the one with the greatest hash.
+    """
     classes = _classes(documents, settings, id_column, text_column)
     key = {"node": F.col(id_column).cast("long")}
     kept = Lookup(classes.where("node != class_id").select("node"), "duplicates").attach(documents, key, "left_anti")
@@ -95,7 +98,9 @@ def drop_near_duplicates(
     repeated = Lookup(id_counts.where("count > 1 AND node IS NOT NULL").select("node"), "repeated")
     if not repeated.size:
         return kept
-    once = repeated.attach(kept, key, "left_semi").dropDuplicates([id_column])
+    text = text_of(text_column)
+    fullest = F.max_by(F.struct("*"), F.struct(F.length(text), F.xxhash64(text))).alias("row")
+    once = repeated.attach(kept, key, "left_semi").groupBy(key["node"].alias("node")).agg(fullest).select("row.*")
     return repeated.attach(kept, key, "left_anti").union(once)
 
 

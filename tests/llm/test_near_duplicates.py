@@ -81,6 +81,13 @@ def test_no_link_is_lost_when_stars_are_cut_into_tiles_and_frequencies_are_not_b
     assert sorted(found) == sorted(expected.items())
 
 
+def test_the_longest_text_of_a_repeated_id_stays_in_any_row_order(spark):
+    sizes = [(1, 30), (1, 90), (1, 60), (2, 90), (2, 60), (2, 30)]
+    rows = [(number, prose((number, size), size), size) for number, size in sizes]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, n_words INT"))
+    assert sorted(kept.select("doc_id", "n_words").collect()) == [(1, 90), (2, 90)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = assert_passed_through(with_duplicate_classes(odd_corpus(spark)))
     assert [(row.doc_id, row.class_id) for row in rows if row.is_duplicate] == [(1, 0)]
