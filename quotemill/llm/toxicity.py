@@ -5,6 +5,7 @@ alike, and their noise drowns the difference. The toxic dictionary is therefore
 apart, the ordinary one on what is common elsewhere, and windows are short. Case and punctuation are ignored.
 """
 
+import functools
 import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ from quotemill.sources.folders import materialize
 LEVELS = 10
 MAX_ENTRY_BYTES = 64
 SEGMENT_BYTES = 1024
+REMEMBERED_WINDOWS = 1 << 18
 
 # zstandard stores tiny inputs uncompressed and seeks no match in their last bytes, so each window is padded.
 PADDING = bytes(24)
@@ -40,18 +42,26 @@ class WindowCompressor:
     ordinary: bytes
     window_words: int
 
-    def start(self) -> Callable[[pa.Array], np.ndarray]:
-        """Within a task: a function from texts to their windows' tallies, by text, toxic cost and saving."""
+    def start(self, max_cost: int = LEVELS) -> Callable[[pa.Array], np.ndarray]:
+        """Within a task: a function from texts to their windows' tallies, by text, toxic cost and saving.
+
+        The saving is measured only up to a toxic cost of ``max_cost``. Short windows that recur are compressed once.
+        """
         toxic_cost, ordinary_cost = _cost_function(self.toxic), _cost_function(self.ordinary)
-        frame = f"{GAP}%b{GAP}".encode() + PADDING
+        size, top = self.window_words, LEVELS - 1
+
+        def cell(window: bytes) -> int:
+            cost = toxic_cost(window)
+            level = min(max(cost // size, 0), top)
+            saving = min(max(ordinary_cost(window) - cost, 0), top) if level <= max_cost else 0
+            return level * LEVELS + saving
+
+        known_cell = functools.lru_cache(REMEMBERED_WINDOWS)(cell)
 
         def tally(texts: pa.Array) -> np.ndarray:
-            windows = _windows(Words.of(texts).normalised(), self.window_words)
+            windows = _windows(Words.of(texts).normalised(), size)
             spellings = windows.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-            padded = [frame % spelling for spelling in spellings]
-            cost = toxic_cost(padded)
-            saving = (ordinary_cost(padded) - cost).clip(0, LEVELS - 1)
-            cells = (cost // self.window_words).clip(0, LEVELS - 1) * LEVELS + saving
+            cells = np.array([known_cell(one) if len(one) <= MAX_ENTRY_BYTES else cell(one) for one in spellings], int)
             places = windows.owners() * LEVELS**2 + cells[windows.codes]
             return np.bincount(places, minlength=len(texts) * LEVELS**2).reshape(len(texts), LEVELS, LEVELS)
 
@@ -119,7 +129,7 @@ class ToxicityModel:
         """
 
         def start() -> Callable[[pa.Array], pa.Array]:
-            tally = self.compressor.start()
+            tally = self.compressor.start(self.max_cost)
 
             def judge(texts: pa.Array) -> pa.Array:
                 counts = _window_counts(tally(texts), self.max_cost, self.min_saving)
@@ -184,15 +194,15 @@ def _trained_dictionary(words: list[str]) -> bytes:
     return zstandard.train_dictionary(capacity, samples, k=SEGMENT_BYTES, d=6, split_point=1.0, level=6).as_bytes()
 
 
-def _cost_function(trained: bytes) -> Callable[[list[bytes]], np.ndarray]:
-    """The bytes that padded windows take with this dictionary, beyond those of the padding alone."""
+def _cost_function(trained: bytes) -> Callable[[bytes], int]:
+    """The bytes that a padded window takes with this dictionary, beyond those of the padding alone."""
     dictionary = zstandard.ZstdCompressionDict(trained)
     parameters = zstandard.ZstdCompressionParameters.from_level(
         6, source_size=64, dict_size=len(trained), min_match=4, search_log=6, write_content_size=False
     )
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
-    floor = len(compress(PADDING))
-    return lambda windows: np.fromiter(map(len, map(compress, windows)), np.int64, len(windows)) - floor
+    frame, floor = f"{GAP}%b{GAP}".encode() + PADDING, len(compress(PADDING))
+    return lambda window: len(compress(frame % window)) - floor
 
 
 def _windows(words: Words, size: int) -> Words:
