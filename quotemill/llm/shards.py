@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quotemill.llm.frames import map_slices
 from quotemill.llm.text import SLICE_BYTES, packed_numbers, raw_bytes
@@ -135,6 +137,7 @@ class CountTable:
         Every block may ask for the same frequent key. So a task holds only one shard, and its questions stream past.
         """
         layout, n_shards = self.layout, self.n_shards
+        declared = to_arrow_schema(StructType.fromDDL(schema))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -169,7 +172,8 @@ class CountTable:
         def complete(block: pa.Table, answers: pa.Table) -> pa.Table:
             keys, finish = prepare(unpack(block["content"][0]))
             values = _numbers(answers.sort_by("shard")["values"].combine_chunks(), np.int64)
-            return pa.Table.from_batches([finish(values[np.unique(keys, return_inverse=True)[1]])])
+            # Grouped results must have exactly the declared types, down to which nested fields may be null.
+            return pa.Table.from_batches([finish(values[np.unique(keys, return_inverse=True)[1]])]).cast(declared)
 
         blocks = _stored(map_slices(rows, pack, "content binary").withColumn("block", F.monotonically_increasing_id()))
         # If far more text is looked up than was counted, several tasks share the questions to each shard.

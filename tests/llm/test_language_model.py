@@ -84,3 +84,12 @@ def test_odd_rows_and_empty_tables(spark, tmp_path):
     for model in (UnigramModel.train(nothing), BloomLanguageModel.train(nothing)):
         assert model.score(nothing).isEmpty()
         assert model.score(corpus(spark, ["some words"])).first().score == 0
+
+
+def test_a_model_too_large_to_broadcast_scores_rows_with_a_composite_id(spark):
+    documents = corpus(spark, [*ODD_TEXTS, prose(1), prose(2)])
+    keyed = documents.selectExpr("struct(doc_id, xxhash64(text) AS content) AS key", "text")
+    model = BloomLanguageModel.train(documents)
+    shuffled = model.score(keyed, "key", max_broadcast_bytes=0).collect()
+    assert len(shuffled) == len(ODD_TEXTS) + 2
+    assert sorted(shuffled) == sorted(model.score(keyed, "key").collect())
