@@ -75,3 +75,15 @@ def test_a_validated_join_asks_for_a_broadcast_only_below_the_size_limit(spark,
     for size, hinted in ((100, True), (101, False)):
         joined = joins.validated_left_join(spark.range(5), spark.range(size), ["id"])
         assert ("strategy=broadcast" in plan_of(joined, "extended")) == hinted
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        exploration.describe_features_approx,
+    ],
+)
+def test_a_single_pass_computes_the_indicators_once_and_stores_no_bars(spark, small_dir, plan_of, query):
+    rows = query(spark, small_dir)
+    assert plan_of(rows).count("ArrowEvalPython") == 1
+    assert not any("calendar_year=" in path for path in rows.inputFiles())
