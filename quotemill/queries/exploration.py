@@ -115,7 +115,7 @@ def describe_features_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every feature and dummy with future growth and with its label."""
-    return exploration.target_correlation(_features(spark, data_dir))
+    return exploration.target_correlation(feature_rows(spark, data_dir))
 
 
 def correlation_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
