@@ -83,6 +83,7 @@ def test_a_validated_join_asks_for_a_broadcast_only_below_the_size_limit(spark,
         exploration.describe_features_approx,
         modelling.model_input,
         exploration.correlation_extremes,
+        exploration.column_profile,
     ],
 )
 def test_a_single_pass_computes_the_indicators_once_and_stores_no_bars(spark, small_dir, plan_of, query):
