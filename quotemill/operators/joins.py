@@ -1,5 +1,6 @@
 """Joins whose cardinality is checked, and summaries attached to the rows they describe."""
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
@@ -14,6 +15,8 @@ Cardinality = Literal["many_to_one", "one_to_one"]
 
 # At most 64 MB of fixed-width values.
 MAX_BROADCAST_CELLS = 4_000_000
+# Nearly every row has a key of its own, and a task holds an entry for each.
+KEYS_PER_TASK = 500_000
 
 
 class RepeatedKeyError(ValueError):
@@ -21,8 +24,13 @@ class RepeatedKeyError(ValueError):
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Every key on more than one row, with its ``row_count`` and its number of different finite values."""
-    per_value = rows.groupBy(*key, F.expr(finite(quoted(value))).alias("_value")).count()
+    """Every key on more than one row, with its ``row_count`` and its number of different finite values.
+
+    The rows are counted at once, and then shuffled once over as many tasks as keep each one's keys bounded.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / KEYS_PER_TASK))
+    narrow = rows.select(*key, F.expr(finite(quoted(value))).alias("_value"))
+    per_value = narrow.repartition(tasks, *key).groupBy(*key, "_value").count()
     per_key = per_value.groupBy(*key).agg(
         F.sum("count").alias("row_count"), F.count("_value").alias("distinct_values")
     )

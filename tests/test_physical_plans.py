@@ -77,6 +77,14 @@ def test_a_validated_join_asks_for_a_broadcast_only_below_the_size_limit(spark,
         assert ("strategy=broadcast" in plan_of(joined, "extended")) == hinted
 
 
+def test_the_key_check_shuffles_once_over_tasks_that_follow_the_rows(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "KEYS_PER_TASK", 10)
+    repeated = joins.repeated_keys(spark.range(130).selectExpr("id % 129 AS key", "id"), ["key"], "id")
+    assert shuffle_keys(plan_of(repeated)) == ["key"]
+    assert repeated.rdd.getNumPartitions() == 13
+    assert repeated.collect() == [(0, 2, 2)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
