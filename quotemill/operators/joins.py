@@ -17,6 +17,8 @@ Cardinality = Literal["many_to_one", "one_to_one"]
 MAX_BROADCAST_CELLS = 4_000_000
 # Nearly every row has a key of its own, and a task holds an entry for each.
 KEYS_PER_TASK = 500_000
+# The size of the bitmap in split_by_months, in words of 64 bits.
+BITMAP_WORDS = 1 << 19
 
 
 class RepeatedKeyError(ValueError):
@@ -73,6 +75,26 @@ def validated_left_join(
     return joined.selectExpr(*map(quoted, dict.fromkeys([*left.columns, *right.columns])))
 
 
+def split_by_months(bars: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bars that may share ticker and month with a change, and the others, which a join by key can pass by.
+
+    Neither part is shuffled. The changes are hashed into a bitmap of bounded size, which is broadcast; a collision
+    merely puts more bars in the first part.
+    """
+    hashed = "xxhash64(ticker, trunc(date, 'month'))"
+    word, bit = f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS})", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = changes.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    marked = bars.join(F.broadcast(bitmap), F.expr(f"{word} = _word"), "left")
+    hit = F.expr(f"(coalesce(_bits, 0L) & {bit}) != 0")
+    return marked.where(hit).drop(*bitmap.columns), marked.where(~hit).drop(*bitmap.columns)
+
+
+def sparse_left_join(bars: DataFrame, few: DataFrame) -> DataFrame:
+    """A left join by ticker and date that shuffles only the bars of those months in which a match is possible."""
+    near, far = split_by_months(bars, few)
+    return near.join(few, ["ticker", "date"], "left").unionByName(far, allowMissingColumns=True)
+
+
 def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to each row the columns of its group's row in ``summary``.
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.bars import BAR_KEY
+from quotemill.operators.joins import sparse_left_join, split_by_months
 from quotemill.plans import incremental
 from quotemill.plans.maintenance import MaintainedTable
 from quotemill.plans.warehouse import Warehouse
+from quotemill.sources.folders import materialize
 from quotemill.sources.landed import LandedData
 
 RECENT_HOURS = 720
@@ -37,5 +39,6 @@ def _updated_once(maintained: MaintainedTable, deliveries: DataFrame) -> DataFra
     maintained.apply(recent)
 
     key = list(BAR_KEY)
-    added = recent.select(key).distinct().join(before, key, "left_anti").withColumn("is_new", F.lit(True))
-    return maintained.read().join(added, key, "left").fillna(False, "is_new")
+    nearby, _ = split_by_months(before, recent)
+    added = recent.select(key).distinct().join(nearby, key, "left_anti").withColumn("is_new", F.lit(True))
+    return sparse_left_join(maintained.read(), materialize(added, "added")).fillna(False, "is_new")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.formulas import quoted
+from quotemill.operators.joins import split_by_months
 from quotemill.sources.folders import Folder, write_parquet
 
 MARKER = "_COMMITTED"
@@ -191,7 +192,14 @@ class StoredTable:
 
 
 def overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``changes``, plus those ``rows`` whose key they do not hold, in the column order of ``rows``."""
+    """``changes``, plus those ``rows`` whose key they do not hold, in the column order of ``rows``.
+
+    Of a table of bars, only the months in which a ticker changed go through the join.
+    """
+    if {"ticker", "date"} <= set(key):
+        rows, far = split_by_months(rows, changes)
+        untouched = far.unionByName(rows.join(changes.select(*key), list(key), "left_anti"))
+        return untouched.unionByName(changes)
     untouched = rows.join(changes.select(*key), list(key), "left_anti")
     return untouched.selectExpr(*map(quoted, rows.columns)).unionByName(changes)
 
