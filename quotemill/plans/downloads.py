@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.formulas import with_formulas
 from quotemill.operators.bars import BAR_KEY, MEASURES
+from quotemill.operators.joins import sparse_left_join
 from quotemill.plans.incremental import maintained_price_features
 from quotemill.plans.maintenance import VERSIONS, upsert_deliveries, versioned_bars
 from quotemill.plans.warehouse import Warehouse
-from quotemill.sources.folders import Folder
+from quotemill.sources.folders import Folder, materialize
 from quotemill.sources.provider_csv import MALFORMED, NUMBER_FIELDS, OK, parse_lines, read_downloads, read_lines
 from quotemill.sources.store import StoredTable
 
@@ -89,4 +90,4 @@ def with_origin(daily_bars: DataFrame) -> DataFrame:
 def with_source(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add to rows that derive from the daily bars the ``source`` of their own bar."""
     downloaded = with_origin(warehouse.daily_bars.read().where("line_id IS NOT NULL")).select(*BAR_KEY, "source")
-    return rows.join(downloaded, list(BAR_KEY), "left").fillna("stored", "source")
+    return sparse_left_join(rows, materialize(downloaded, "downloaded")).fillna("stored", "source")

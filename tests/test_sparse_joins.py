@@ -3,6 +3,7 @@
 import pytest
 
 from quotemill.operators import joins
+from quotemill.plans.downloads import with_source
 from quotemill.sources.store import overlay
 
 
@@ -37,3 +38,10 @@ def test_collisions_in_the_bitmap_lose_and_double_nothing(bars, monkeypatch):
     few = bars.where("bar_id % 97 = 0").selectExpr("ticker", "date", "true AS found")
     expected = bars.join(few, ["ticker", "date"], "left")
     assert sorted(joins.sparse_left_join(bars, few).collect()) == sorted(expected.collect())
+
+
+def test_sources_are_looked_up_only_in_months_with_downloads(bars, changes, warehouse, capsys):
+    warehouse.daily_bars.replace(changes)
+    marked = with_source(bars, warehouse)
+    assert narrows_by_bitmap(marked, capsys)
+    assert dict(marked.groupBy("source").count().collect()) == {"download": 1, "stored": 2999}
