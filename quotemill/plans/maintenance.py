@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.formulas import with_formulas
 from quotemill.operators.bars import BAR_KEY, MEASURES, current_bars, since
+from quotemill.operators.joins import split_by_months
 from quotemill.sources.store import NotStoredError, StoredTable, overlay
 
 # What makes one version of a bar newer than another, in this order. So a download beats any landed bar.
@@ -129,10 +130,10 @@ def newer_bars(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The current bars among the deliveries that ``stored`` lacks or holds in an older version.
 
     A download keeps the ``bar_id`` of the bar that it replaces. The stored keys are first narrowed to the
-    delivered ones, so a small update scans them but shuffles none.
+    delivered tickers and months, so an update scans them but shuffles only those.
     """
     key = list(BAR_KEY)
-    versions = stored.select(*key, F.struct(*VERSIONS).alias("_stored")).join(deliveries.select(key), key, "left_semi")
+    versions, _ = split_by_months(stored.select(*key, F.struct(*VERSIONS).alias("_stored")), deliveries)
     compared = versioned_bars(deliveries).join(versions, key, "left")
     newer = compared.where(F.col("_stored").isNull() | (F.struct(*VERSIONS) > F.col("_stored")))
     return newer.withColumn("bar_id", F.coalesce("bar_id", "_stored.bar_id")).drop("_stored")

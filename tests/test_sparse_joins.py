@@ -4,6 +4,7 @@ import pytest
 
 from quotemill.operators import joins
 from quotemill.plans.downloads import with_source
+from quotemill.plans.maintenance import newer_bars
 from quotemill.sources.store import overlay
 
 
@@ -45,3 +46,9 @@ def test_sources_are_looked_up_only_in_months_with_downloads(bars, changes, ware
     marked = with_source(bars, warehouse)
     assert narrows_by_bitmap(marked, capsys)
     assert dict(marked.groupBy("source").count().collect()) == {"download": 1, "stored": 2999}
+
+
+def test_versions_are_compared_only_in_delivered_months(bars, changes, capsys):
+    news = newer_bars(changes.drop("bar_id"), bars)
+    assert narrows_by_bitmap(news, capsys)
+    assert sorted(news.select("ticker", "bar_id", "line_id").collect()) == [("0", 0, 0), ("new", None, 1)]
