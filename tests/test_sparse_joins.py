@@ -52,3 +52,12 @@ def test_versions_are_compared_only_in_delivered_months(bars, changes, capsys):
     news = newer_bars(changes.drop("bar_id"), bars)
     assert narrows_by_bitmap(news, capsys)
     assert sorted(news.select("ticker", "bar_id", "line_id").collect()) == [("0", 0, 0), ("new", None, 1)]
+
+
+@pytest.mark.parametrize("buckets", [1, joins.TICKER_BUCKETS])
+def test_bars_before_their_start_are_dropped_whatever_the_collisions(spark, bars, monkeypatch, buckets):
+    monkeypatch.setattr(joins, "TICKER_BUCKETS", buckets)
+    starts = spark.sql("VALUES ('0', DATE '2001-10-27'), ('1', DATE '2001-01-11'), ('2', NULL) AS t(ticker, start)")
+    for listed, whole in ((starts, {"2": 300}), (starts.dropna(), {})):
+        found = joins.join_from_dates(bars, listed, "start").groupBy("ticker").count()
+        assert dict(found.collect()) == {"0": 1, "1": 290, **whole}
