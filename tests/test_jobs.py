@@ -139,3 +139,8 @@ def test_merging_the_same_downloads_again_changes_no_bar(spark, warehouse, odd_d
     assert_same_rows(merged.select(expected.column_names).toArrow(), expected)
     quarantine = downloads.quarantined_lines(downloads.parsed_lines(warehouse).read())
     assert_same_rows(quarantine.toArrow(), expected_rows("quarantined_lines", odd_dir))
+
+
+def test_the_feature_table_is_written_without_sorting_its_rows_into_folders(odd_warehouse):
+    files = odd_warehouse.feature_table.read().inputFiles()
+    assert len({path.rpartition("/")[0] for path in files}) == 1
