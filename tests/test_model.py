@@ -161,3 +161,8 @@ def test_every_grid_cell_is_the_forest_trained_with_its_settings(planted):
     matrix = tuning.precision_matrix(grid, sizes).orderBy("max_depth")
     assert matrix.columns == ["max_depth", "trees_4", "trees_10", "trees_22"]
     assert [row.trees_10 for row in matrix.collect()] == [cells[2, 10].precision, cells[5, 10].precision]
+
+
+def test_features_are_packed_before_the_tickers_are_joined(model, planted, capsys):
+    model.encoder.compact(planted).explain()
+    assert "growth_1d" not in capsys.readouterr().out.partition("BroadcastHashJoin")[0]
