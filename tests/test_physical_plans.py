@@ -7,6 +7,7 @@ import pytest
 from quotemill.operators import joins
 from quotemill.operators.features import with_technical_features
 from quotemill.queries import candles, exploration, indicators, modelling, panels, ranking
+from quotemill.statistics import correlation
 
 
 @pytest.fixture
@@ -98,3 +99,12 @@ def test_a_single_pass_computes_the_indicators_once_and_stores_no_bars(spark, sm
     rows = query(spark, small_dir)
     assert plan_of(rows).count("ArrowEvalPython") == 1
     assert not any("calendar_year=" in path for path in rows.inputFiles())
+
+
+def test_a_stored_wide_table_is_correlated_in_columnar_scans(spark, warehouse, plan_of):
+    table = warehouse.table("wide")
+    table.replace(spark.range(50).selectExpr(*(f"id * {(-1) ** number} AS c{number}" for number in range(120))))
+    found = correlation.feature_correlations(table.read(), table.read().columns, ["c0"], stored=True)
+    assert set(re.findall(r"Batched: (\w+)", plan_of(found))) == {"true"}
+    expected = {f"c{number}": (-1) ** number for number in range(120)}
+    assert {row.feature: row.r for row in found.collect()} == pytest.approx(expected, abs=1e-12)
