@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from quotemill.indicators import smoothed, standard_indicators, windowed, with_indicators
 from quotemill.indicators.lockstep import with_recurrences
 from quotemill.indicators.panel import output_columns
-from quotemill.indicators.recurrences import Exponential, Smoothing
+from quotemill.indicators.recurrences import Derivation, Exponential, Smoothing
 from quotemill.operators.per_ticker import apply_per_ticker
 from tests.comparison import assert_same_rows
 from tests.samples import closes
@@ -158,6 +158,14 @@ def test_recurrences_do_not_depend_on_where_batches_and_blocks_end(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_short_histories_are_not_padded_to_the_length_of_their_long_neighbours(spark):
+    lengths = {"A": 40, "B": 3, "C": 40, "D": 3, "E": 3, "F": 3}
+    bars = closes(spark, {ticker: [1] * length for ticker, length in lengths.items()})
+    height = Derivation(("height",), lambda close: close * len(close), ("close",))
+    found = with_recurrences(bars, [height], max_cells=100).select("ticker", "height").collect()
+    assert dict(found) == lengths
+
+
 def test_a_series_function_gets_one_ordered_history_and_may_return_any_shape(spark):
     def deepest_fall(history):
         fall = (history.close / history.close.cummax()).min()

@@ -8,12 +8,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from quotemill import cli
-from quotemill.ml.forest import ForestSettings
+from quotemill.ml.forest import BuyModel, ForestSettings
 from quotemill.plans import downloads, refresh, research
 from quotemill.queries import modelling
 from quotemill.sources.folders import Folder
 from quotemill.sources.landed import BARS_SCHEMA, LandedData
 from quotemill.sources.provider_csv import land_lines
+from quotemill.sources.store import StoredTable
 from quotemill.streaming import jobs, views
 from quotemill.streaming.inbox import replay
 from tests.comparison import assert_same_rows, expected_rows
@@ -41,6 +42,13 @@ def test_every_bar_is_scored_and_ranked_within_its_date(scores, odd_dir):
     assert fitted.score.corr(fitted.label) > 0.3
 
 
+def test_the_daily_run_scores_without_pairing_every_bar_with_the_trees(scores, odd_warehouse, monkeypatch, capsys):
+    monkeypatch.setattr(StoredTable, "replace", lambda _, rows: rows.explain())
+    refresh.refresh_scores(odd_warehouse, BuyModel.load(odd_warehouse.model))
+    plan = capsys.readouterr().out
+    assert "NestedLoop" not in plan and plan.count("MapInArrow") == 1
+
+
 def test_the_picks_are_the_tail_of_the_full_ranking(scores, odd_warehouse):
     picks = refresh.latest_picks(odd_warehouse).orderBy("position").toPandas()
     latest_count = (scores.date == scores.date.max()).sum()
